@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxlens.functions.stats import VALID_RULE_MEASURES, valid_reading
+from boxlens.functions.stats import VALID_RULE_MEASURES, readings, valid_reading
 
 # Relative standard deviation of the HyperLogLog++ estimate; about 3 sigma stays inside 5%.
 DISTINCT_RSD = 0.015
@@ -27,28 +27,17 @@ def approx_distinct_devices(df: DataFrame) -> DataFrame:
 
 
 def approx_distinct_per_column(df: DataFrame, columns=IDENTIFIER_COLUMNS) -> DataFrame:
-    aggs = [
-        F.struct(F.lit(c).alias("column_name"), F.approx_count_distinct(F.col(c).cast("string"), DISTINCT_RSD).alias("approx_distinct")).alias(f"_d{i}")
-        for i, c in enumerate(columns)
-    ]
-    return df.agg(*aggs).select(F.inline(F.array(*[F.col(f"_d{i}") for i in range(len(columns))])))
+    """Estimated distinct non-NULL values (as text) per column, one sketch per column."""
+    stacked = df.select(readings([(c, F.col(c).cast("string")) for c in columns]))
+    return stacked.groupBy("column_name").agg(F.approx_count_distinct("v", DISTINCT_RSD).alias("approx_distinct"))
 
 
 def approx_measure_quantiles(df: DataFrame, measures=VALID_RULE_MEASURES) -> DataFrame:
-    aggs = []
-    for i, m in enumerate(measures):
-        v = valid_reading(m)
-        q = F.percentile_approx(v, [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-        aggs.append(
-            F.struct(
-                F.lit(m).alias("column_name"),
-                F.count(v).alias("n"),
-                q.getItem(0).alias("p50"),
-                q.getItem(1).alias("p90"),
-                q.getItem(2).alias("p99"),
-            ).alias(f"_q{i}")
-        )
-    return df.agg(*aggs).select(F.inline(F.array(*[F.col(f"_q{i}") for i in range(len(measures))])))
+    """Exact valid counts and approximate 50th, 90th and 99th percentiles per measure."""
+    stacked = df.select(readings([(m, valid_reading(m)) for m in measures]))
+    q = F.percentile_approx("v", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
+    out = stacked.groupBy("column_name").agg(F.count("v").alias("n"), q.alias("_q"))
+    return out.select("column_name", "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(("p50", "p90", "p99"))])
 
 
 def approx_top_channels(df: DataFrame, k: int = 20) -> DataFrame:

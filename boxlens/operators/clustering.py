@@ -77,7 +77,7 @@ def join_by_cluster(
         return big.join(F.broadcast(small), "cluster", how)
     salts = _salt_count(big)
     salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*big.columns), F.lit(salts)))
-    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).cast("long"))
+    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
     return salted_big.join(salted_small, ["cluster", "_salt"], how).drop("_salt")
 
 

@@ -1,10 +1,12 @@
 """Numeric summaries that skip in-band sentinels, and category frequency tables.
 
-Every summary is one global (or grouped) aggregation over masked values:
-``when(rule, value)`` is NULL for readings the rule rejects, so a measure
-with no valid reading still yields a row with ``n = 0``. All rules of a
-profile share one scan and one aggregation; the per-measure structs are then
-stacked into rows with a generator, without another pass over the data.
+Every summary is one aggregation over masked values: ``when(rule, value)``
+is NULL for readings the rule rejects, so a measure with no valid reading
+still yields a row with ``n = 0``. Each input row is stacked into one
+(column_name, reading) row per rule inside the scan's pipeline, and the
+readings are aggregated by column name (and group), combined partially on
+every task before the shuffle: one scan and a few small aggregation
+buffers, whatever the number of measures.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from boxlens.functions.stats import (
     ALWAYS_VALID_MEASURES,
     VALID_RULE_MEASURES,
-    stack_summaries,
+    readings,
     summary_aggregates,
     unfiltered_reading,
     valid_reading,
@@ -30,9 +32,8 @@ ACCOUNT_PLACEHOLDERS: tuple[str, ...] = ("-1", "N/A")
 
 
 def _summaries(df: DataFrame, rules, group_by: Sequence[str] = ()) -> DataFrame:
-    aggs = summary_aggregates(rules)
-    grouped = df.groupBy(*group_by).agg(*aggs) if group_by else df.agg(*aggs)
-    return grouped.select(*group_by, stack_summaries(len(rules)))
+    stacked = df.select(*group_by, readings(rules))
+    return stacked.groupBy(*group_by, "column_name").agg(*summary_aggregates())
 
 
 def numeric_profile(df: DataFrame, measures: Sequence[str] = ALWAYS_VALID_MEASURES) -> DataFrame:

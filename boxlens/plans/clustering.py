@@ -70,6 +70,18 @@ def _weights_sql(keys_sql: str, key_cols: Sequence[str], tag: str, k: int = K) -
 Q_SQL = _weights_sql("SELECT DISTINCT mac FROM stb_reports", ["mac"], "q")
 J_SQL = _weights_sql(ATTRIBUTE_VOCABULARY_SQL, ["attribute", "value"], "j")
 
+
+def joint_weights_sql(source: str) -> str:
+    """DuckDB: joint weights of every device and vocabulary pair of telemetry ``source``."""
+    q = _weights_sql(f"SELECT DISTINCT mac FROM {source}", ["mac"], "q")
+    vocab = f"SELECT DISTINCT attribute, value FROM ({_counts_sql(source)})"
+    j = _weights_sql(vocab, ["attribute", "value"], "j")
+    return f"""
+WITH q AS ({q}), j AS ({j})
+SELECT q.mac, CAST(q.cluster AS INTEGER) AS cluster, j.attribute, j.value, {sig('q.weight * j.weight')} AS weight
+FROM q JOIN j ON q.cluster = j.cluster
+"""
+
 DEVICE_WEIGHTS_SQL = f"SELECT mac, CAST(cluster AS INTEGER) AS cluster, {sig('weight')} AS weight FROM ({Q_SQL})"
 
 
@@ -97,11 +109,7 @@ def joint_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rounded(clustering.joint_weights(q, j), ["weight"])
 
 
-JOINT_WEIGHTS_SQL = f"""
-WITH q AS ({Q_SQL}), j AS ({J_SQL})
-SELECT q.mac, CAST(q.cluster AS INTEGER) AS cluster, j.attribute, j.value, {sig('q.weight * j.weight')} AS weight
-FROM q JOIN j ON q.cluster = j.cluster
-"""
+JOINT_WEIGHTS_SQL = joint_weights_sql("stb_reports")
 
 
 def device_value_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

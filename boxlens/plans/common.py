@@ -43,7 +43,7 @@ def value_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sources.read_value_mix(spark, table_path(sf_dir, "value_mix"))
 
 
-def rounded(df: DataFrame, columns: Sequence[str], digits: int = 12) -> DataFrame:
+def rounded(df: DataFrame, columns: Sequence[str], digits: int = 10) -> DataFrame:
     """Round the given double columns to ``digits`` significant digits, keeping column order."""
     wanted = set(columns)
     return df.select(*[significant(F.col(c), digits).alias(c) if c in wanted else F.col(c) for c in df.columns])

@@ -9,12 +9,18 @@ from boxlens import sinks, sources
 from boxlens.layout import CLUSTER_ATTRIBUTES, ORIGIN_COLUMNS, TELEMETRY_COLUMNS
 from boxlens.operators import delivery, devices, ingest
 from boxlens.operators.report import build_report
-from boxlens.plans.clustering import K, SEED, build_clustering_tables
+from boxlens.plans.clustering import K, SEED, build_clustering_tables, joint_weights_sql
+from boxlens.plans.reports import _report_sql
 from boxlens.plans.common import log_lines, log_telemetry, parsed_log, reports, rounded
+from boxlens.plans.oracle import parsed_log_sql
 from boxlens.session import run_folder, spread
 
 STATUS = "status"
 
+_COLUMNS = ", ".join(TELEMETRY_COLUMNS)
+# DuckDB: the valid typed rows of the log with their origin.
+VALID_LOG_SQL = f"(SELECT {_COLUMNS}, source_file, line_no, collected_at FROM {parsed_log_sql()} WHERE reason IS NULL)"
+
 
 def ingest_log_lines(lines: DataFrame, output: str) -> None:
     """Parse ``lines`` once and write the typed table and the quarantine in one pass.
@@ -45,6 +51,17 @@ def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(output).where(F.col(STATUS) == "malformed").select(*ORIGIN_COLUMNS, "line", ingest.REASON)
 
 
+def ingested_telemetry(spark: SparkSession, sf_dir: str, job: str) -> DataFrame:
+    """Ingest the log once into a fresh folder and return its typed rows.
+
+    Jobs that use the typed rows more than once read them from this written
+    table instead of re-parsing the raw lines for every use.
+    """
+    output = f"{run_folder(spark, job)}/telemetry"
+    ingest_log_lines(log_lines(spark, sf_dir), output)
+    return read_ingested(spark, output)
+
+
 def ingest_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the typed telemetry table and the quarantine; return the typed table."""
     output = run_folder(spark, "ingest_log")
@@ -52,6 +69,9 @@ def ingest_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_ingested(spark, output)
 
 
+INGEST_LOG_SQL = f"SELECT * FROM {VALID_LOG_SQL}"
+
+
 def ingest_log_strict(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the typed table only if every line is valid; otherwise fail naming a bad line."""
     output = run_folder(spark, "ingest_log_strict")
@@ -65,6 +85,9 @@ def parse_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ingest.malformed_rows(parsed_log(spark, sf_dir))
 
 
+PARSE_ERRORS_SQL = f"SELECT source_file, line_no, collected_at, line, reason FROM {parsed_log_sql()} WHERE reason IS NOT NULL"
+
+
 def parse_error_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per collector file: lines read, valid lines, malformed lines."""
     parsed = parsed_log(spark, sf_dir)
@@ -75,6 +98,13 @@ def parse_error_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+PARSE_ERROR_SUMMARY_SQL = f"""
+SELECT source_file, count(*) AS lines, count(*) FILTER (WHERE reason IS NULL) AS valid_lines,
+       count(reason) AS malformed_lines
+FROM {parsed_log_sql()} GROUP BY source_file
+"""
+
+
 def dedup_telemetry(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One typed row per distinct valid line, from its earliest delivery, with the delivery count."""
     parsed = parsed_log(spark, sf_dir)
@@ -82,6 +112,15 @@ def dedup_telemetry(spark: SparkSession, sf_dir: str) -> DataFrame:
     return delivery.dedup_lines(valid)
 
 
+DEDUP_TELEMETRY_SQL = f"""
+SELECT line, {_COLUMNS}, source_file, line_no, collected_at, deliveries FROM (
+  SELECT *, row_number() OVER (PARTITION BY line ORDER BY collected_at, source_file, line_no) AS rn,
+         count(*) OVER (PARTITION BY line) AS deliveries
+  FROM {parsed_log_sql()} WHERE reason IS NULL)
+WHERE rn = 1
+"""
+
+
 def duplicate_delivery_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per collector file: its lines and how many of them were delivered more than once."""
     return delivery.duplicate_delivery_report(log_lines(spark, sf_dir))
@@ -96,12 +135,18 @@ FROM stb_log_lines l JOIN c ON l.line = c.line GROUP BY 1
 
 def busiest_device_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write every valid row of the ten devices with the most valid lines to Parquet; return it."""
-    telemetry = log_telemetry(spark, sf_dir)
+    telemetry = ingested_telemetry(spark, sf_dir, "busiest_device_extract")
     folder = run_folder(spark, "busiest_device_extract")
     sinks.write_parquet(devices.top_entity_records(telemetry, "mac", 10), folder)
     return spark.read.schema(telemetry.schema).parquet(folder)
 
 
+BUSIEST_DEVICE_EXTRACT_SQL = f"""
+SELECT * FROM {VALID_LOG_SQL} v
+WHERE v.mac IN (SELECT mac FROM (SELECT mac, count(*) AS n FROM {VALID_LOG_SQL} GROUP BY mac ORDER BY n DESC, mac LIMIT 10))
+"""
+
+
 def write_partitioned_telemetry(telemetry: DataFrame, table: str) -> DataFrame:
     """Write typed rows partitioned by UTC event date, replacing only the dates present.
 
@@ -119,7 +164,10 @@ def write_partitioned_telemetry(telemetry: DataFrame, table: str) -> DataFrame:
 
 def partitioned_telemetry_write(spark: SparkSession, sf_dir: str) -> DataFrame:
     table = run_folder(spark, "partitioned_telemetry")
-    return write_partitioned_telemetry(log_telemetry(spark, sf_dir), table)
+    return write_partitioned_telemetry(ingested_telemetry(spark, sf_dir, "partitioned_telemetry_write"), table)
+
+
+PARTITIONED_TELEMETRY_WRITE_SQL = f"SELECT CAST(event_ts AS DATE) AS event_date, count(*) AS rows FROM {VALID_LOG_SQL} GROUP BY 1"
 
 
 def telemetry_unify(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -139,14 +187,23 @@ def sources_path(sf_dir: str) -> str:
 
 
 def write_log_statistics_report(spark: SparkSession, log_paths: list[str], location: str) -> str:
-    """Entry point: parse the log at ``log_paths`` and write its report under ``location``."""
+    """Entry point: parse the log at ``log_paths`` and write its report under ``location``.
+
+    The log is typed once into a fresh folder of the work folder; the
+    report's sections then read that table (only the columns they need).
+    """
     lines = sources.read_log_lines(spark, log_paths[0])
     for extra in log_paths[1:]:
         lines = lines.unionByName(sources.read_log_lines(spark, extra))
-    telemetry = ingest.valid_rows(ingest.parse_lines(spread(lines)))
+    typed = f"{run_folder(spark, 'log_statistics_report')}/telemetry"
+    ingest_log_lines(lines, typed)
+    telemetry = read_ingested(spark, typed)
     return sinks.write_snapshot(build_report(telemetry).coalesce(1), location)
 
 
+LOG_STATISTICS_REPORT_SQL = _report_sql(VALID_LOG_SQL)
+
+
 def clustering_init_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """From the raw log, store N, Q and J with their checks and return the joint weights."""
     output = run_folder(spark, "clustering_init_tables")
@@ -164,3 +221,12 @@ def ingest_text_folder(spark: SparkSession, folder: str) -> DataFrame:
     lines = sources.read_log_text(spark, folder)
     parsed = ingest.parse_lines(spread(lines), keep=("source_file",))
     return ingest.valid_rows(parsed, keep=("source_file",))
+
+
+CLUSTERING_INIT_TABLES_SQL = joint_weights_sql(VALID_LOG_SQL)
+
+# DuckDB: one row per distinct (source_file, line_no), as the folder stand-in holds them.
+INGEST_TEXT_FOLDER_SQL = f"""
+SELECT {_COLUMNS}, source_file FROM {parsed_log_sql("(SELECT DISTINCT ON (source_file, line_no) * FROM stb_log_lines)")}
+WHERE reason IS NULL
+"""

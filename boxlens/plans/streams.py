@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from boxlens import sources
 from boxlens.layout import ORIGIN_COLUMNS, TELEMETRY_COLUMNS
 from boxlens.operators import ingest
-from boxlens.plans.logs import read_ingested
+from boxlens.plans.logs import VALID_LOG_SQL, read_ingested
+from boxlens.plans.oracle import parsed_log_sql
 from boxlens.session import ensure_utc, run_folder, table_path
 from boxlens.streaming import operators as ops
 from boxlens.streaming.tables import read_changelog, run_until_caught_up, start_append_stream, start_update_stream
@@ -44,6 +45,9 @@ def incremental_log_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_ingested(spark, table)
 
 
+INCREMENTAL_LOG_INGEST_SQL = f"SELECT * FROM {VALID_LOG_SQL}"
+
+
 def run_msg_type_windows(lines: DataFrame, table: str, checkpoint: str) -> None:
     run_until_caught_up(start_update_stream(ops.msg_type_windows(lines), table, checkpoint))
 
@@ -54,6 +58,14 @@ def stream_msg_type_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_changelog(spark, table, ["window_start", "msg_type"]).select("window_start", "window_end", "msg_type", "n")
 
 
+STREAM_MSG_TYPE_WINDOWS_SQL = f"""
+SELECT time_bucket(INTERVAL '5 minutes', event_ts) AS window_start,
+       time_bucket(INTERVAL '5 minutes', event_ts) + INTERVAL '5 minutes' AS window_end, msg_type, count(*) AS n
+FROM {VALID_LOG_SQL} WHERE event_ts IS NOT NULL AND collected_at <= event_ts + INTERVAL '1 hour'
+GROUP BY 1, 2, 3
+"""
+
+
 def run_attribute_counts(lines: DataFrame, table: str, checkpoint: str) -> None:
     run_until_caught_up(start_update_stream(ops.attribute_count_updates(lines), table, checkpoint))
 
@@ -64,6 +76,15 @@ def stream_attribute_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_changelog(spark, table, ["mac", "attribute", "value"]).select("mac", "attribute", "value", "n")
 
 
+def _stream_counts_sql() -> str:
+    from boxlens.plans.clustering import _counts_sql
+
+    return _counts_sql(VALID_LOG_SQL)
+
+
+STREAM_ATTRIBUTE_COUNTS_SQL = _stream_counts_sql()
+
+
 def run_device_last_state(lines: DataFrame, table: str, checkpoint: str) -> None:
     run_until_caught_up(start_update_stream(ops.device_last_state(lines), table, checkpoint))
 
@@ -75,6 +96,15 @@ def stream_device_last_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_changelog(spark, table, ["mac"]).select(*cols)
 
 
+STREAM_DEVICE_LAST_STATE_SQL = f"""
+SELECT mac, event_ts, msg_type, stream_type, player_url, agent_version, collected_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY mac ORDER BY event_ts DESC NULLS LAST, collected_at DESC,
+                               source_file DESC, line_no DESC) AS rn
+  FROM {VALID_LOG_SQL})
+WHERE rn = 1
+"""
+
+
 def run_report_landing(reports: DataFrame, table: str, checkpoint: str) -> None:
     run_until_caught_up(start_append_stream(ops.landed_reports(reports), table, checkpoint))
 
@@ -86,6 +116,9 @@ def stream_report_landing(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.schema(stream.schema).parquet(table)
 
 
+STREAM_REPORT_LANDING_SQL = "SELECT DISTINCT * FROM stb_reports"
+
+
 def run_channel_viewers(reports: DataFrame, table: str, checkpoint: str) -> None:
     run_until_caught_up(start_update_stream(ops.channel_viewers(reports), table, checkpoint))
 
@@ -98,6 +131,15 @@ def stream_channel_viewers(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+STREAM_CHANNEL_VIEWERS_SQL = """
+SELECT channel_id, time_bucket(INTERVAL '5 minutes', event_ts) AS window_start,
+       time_bucket(INTERVAL '5 minutes', event_ts) + INTERVAL '5 minutes' AS window_end, count(DISTINCT mac) AS devices
+FROM stb_reports
+WHERE stream_type = 'M' AND channel_id >= 0 AND event_ts IS NOT NULL AND landed_at <= event_ts + INTERVAL '1 hour'
+GROUP BY 1, 2, 3
+"""
+
+
 def run_parse_error_rate(lines: DataFrame, table: str, checkpoint: str) -> None:
     run_until_caught_up(start_update_stream(ops.parse_error_rate(lines), table, checkpoint))
 
@@ -106,3 +148,9 @@ def stream_parse_error_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
     table, checkpoint = _folders(spark, "stream_parse_error_rate")
     run_parse_error_rate(_log_stream(spark, sf_dir), table, checkpoint)
     return read_changelog(spark, table, ["hour"]).select("hour", "lines", "malformed")
+
+
+STREAM_PARSE_ERROR_RATE_SQL = f"""
+SELECT date_trunc('hour', collected_at) AS hour, count(*) AS lines, count(reason) AS malformed
+FROM {parsed_log_sql()} GROUP BY 1
+"""

@@ -43,7 +43,7 @@ def work_dir(spark: SparkSession) -> str:
     session with no such setting gets a fresh private temporary folder.
     """
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    configured = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir")
     if configured:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
@@ -51,9 +51,8 @@ def work_dir(spark: SparkSession) -> str:
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running boxlens jobs")
     folder = tempfile.mkdtemp(prefix="boxlens-work-")
-    spark.conf.set("spark.checkpoint.dir", folder)
     sc.setCheckpointDir(folder)
-    return folder
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

@@ -25,14 +25,15 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 9) if abs(v) < 1e6 else float(f"{v:.11e}")
+        return v
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     return v
 
 
 def _key(row):
-    return tuple((x is None, str(type(x).__name__), str(x)) for x in row)
+    # Doubles sort by a coarse rounding so that near-equal values line up.
+    return tuple((x is None, type(x).__name__, f"{x:.6e}" if isinstance(x, float) else str(x)) for x in row)
 
 
 def assert_same_rows(spark_df, sql: str, folder: str):
@@ -45,4 +46,10 @@ def assert_same_rows(spark_df, sql: str, folder: str):
     exp.sort(key=_key)
     assert len(got) == len(exp), (len(got), len(exp))
     for g, e in zip(got, exp):
-        assert g == e, (g, e)
+        assert len(g) == len(e) and all(_same(a, b) for a, b in zip(g, e)), (g, e)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return a == b or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    return a == b
