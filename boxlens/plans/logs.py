@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from boxlens import sinks, sources
-from boxlens.layout import CLUSTER_ATTRIBUTES, ORIGIN_COLUMNS, TELEMETRY_COLUMNS
+from boxlens.layout import CLUSTER_ATTRIBUTES, ORIGIN_COLUMNS, ORIGIN_SCHEMA, TELEMETRY_COLUMNS, TELEMETRY_SCHEMA
 from boxlens.operators import delivery, devices, ingest
 from boxlens.operators.report import build_report
 from boxlens.plans.clustering import K, SEED, build_clustering_tables, joint_weights_sql
@@ -41,14 +42,21 @@ def ingest_log_lines(lines: DataFrame, output: str) -> None:
     sinks.write_parquet(out, output, partition_by=(STATUS,))
 
 
+INGESTED_SCHEMA = T.StructType(
+    list(TELEMETRY_SCHEMA.fields)
+    + list(ORIGIN_SCHEMA.fields)
+    + [T.StructField("line", T.StringType()), T.StructField(ingest.REASON, T.StringType()), T.StructField(STATUS, T.StringType())]
+)
+
+
 def read_ingested(spark: SparkSession, output: str) -> DataFrame:
     """The typed telemetry table written by :func:`ingest_log_lines`."""
-    return spark.read.parquet(output).where(F.col(STATUS) == "valid").select(*TELEMETRY_COLUMNS, *ORIGIN_COLUMNS)
+    return spark.read.schema(INGESTED_SCHEMA).parquet(output).where(F.col(STATUS) == "valid").select(*TELEMETRY_COLUMNS, *ORIGIN_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
     """The malformed lines written by :func:`ingest_log_lines`."""
-    return spark.read.parquet(output).where(F.col(STATUS) == "malformed").select(*ORIGIN_COLUMNS, "line", ingest.REASON)
+    return spark.read.schema(INGESTED_SCHEMA).parquet(output).where(F.col(STATUS) == "malformed").select(*ORIGIN_COLUMNS, "line", ingest.REASON)
 
 
 def ingested_telemetry(spark: SparkSession, sf_dir: str, job: str) -> DataFrame:
