@@ -13,12 +13,13 @@ which keeps both sum-to-one constraints. Steps repeat until no weight moves
 by more than a tolerance.
 
 Weights are held as arrays of K doubles per key. The count table is
-hash-partitioned by device once and checkpointed; Q keeps the same
-partitioning, so each step joins N with Q and sums per device without a
-shuffle. J (one row per vocabulary value) is broadcast after its size is
-counted. Each step's Q and J are checkpointed to the shared checkpoint
-folder, which cuts the lineage and lets a lost executor's work be recomputed
-from the last step only.
+hash-partitioned by device once and checkpointed, so each step only moves
+the device weights (one row per device) to it and sums per device without
+another shuffle of the counts. J (one row per vocabulary value) is broadcast
+after its size is counted. Each step's new Q and J, with how far each key
+moved, are written as one table in the shared work folder and read back:
+one job per step, a lineage that never grows, a lost executor costs at most
+the current step, and a stopped fit resumes from its newest round.
 """
 
 from __future__ import annotations
@@ -55,34 +56,104 @@ def _normalised(sums: list[Column]) -> Column:
 
 
 def _responsibilities(counts: DataFrame, q: DataFrame, j: DataFrame, entity: str) -> DataFrame:
-    """Per observed (entity, value): the count spread over clusters, as array ``r``."""
-    joined = counts.join(q, entity).join(F.broadcast(j), list(VALUE_KEYS))
+    """Per observed (entity, value): the count spread over clusters, as array ``r``.
+
+    Values join NULL-safely: a NULL attribute value is a value of its own.
+    """
+    jv = j.select(F.col("attribute").alias("_j_attribute"), F.col("value").alias("_j_value"), "ja")
+    with_q = counts.join(q, entity)
+    cond = (with_q["attribute"] == jv["_j_attribute"]) & with_q["value"].eqNullSafe(jv["_j_value"])
+    joined = with_q.join(F.broadcast(jv), cond)
     p = F.zip_with("qa", "ja", lambda x, y: x * y)
     total = F.aggregate(p, F.lit(0.0), lambda acc, x: acc + x)
     n = F.col("n").cast("double")
     spread = F.when(total > 0, F.transform(p, lambda x: n * x / total)).otherwise(F.transform("qa", lambda x: n * x))
-    return joined.select(entity, *VALUE_KEYS, spread.alias("r"))
+    return joined.select(entity, *VALUE_KEYS, "qa", "ja", spread.alias("r"))
+
+
+def _array_sums(k: int) -> Column:
+    return _normalised([F.sum(F.col("r")[i]) for i in range(k)])
+
+
+def _first_array(name: str, k: int) -> Column:
+    """The (per-key constant) previous weights, aggregated element-wise so hash aggregation applies."""
+    return F.array(*[F.first(F.col(name)[i]) for i in range(k)])
+
+
+def _moved(new: Column, old: Column) -> Column:
+    """Largest absolute difference between two weight arrays."""
+    return F.array_max(F.zip_with(new, old, lambda a, b: F.abs(a - b)))
 
 
 def update_devices(counts: DataFrame, q: DataFrame, j: DataFrame, k: int, entity: str = "mac") -> DataFrame:
-    """New device weights (entity, qa) from counts and current weights."""
+    """New device weights (entity, qa) and how far each moved (``_change``)."""
     r = _responsibilities(counts, q, j, entity)
-    return r.groupBy(entity).agg(_normalised([F.sum(F.col("r")[i]) for i in range(k)]).alias("qa"))
+    new = r.groupBy(entity).agg(_array_sums(k).alias("qa"), _first_array("qa", k).alias("_old"))
+    return new.select(entity, "qa", _moved(F.col("qa"), F.col("_old")).alias("_change"))
 
 
 def update_values(counts: DataFrame, q: DataFrame, j: DataFrame, k: int, entity: str = "mac") -> DataFrame:
-    """New value weights (attribute, value, ja) from counts and current weights."""
+    """New value weights (attribute, value, ja) and how far each moved (``_change``)."""
     r = _responsibilities(counts, q, j, entity)
-    return r.groupBy(*VALUE_KEYS).agg(_normalised([F.sum(F.col("r")[i]) for i in range(k)]).alias("ja"))
+    new = r.groupBy(*VALUE_KEYS).agg(_array_sums(k).alias("ja"), _first_array("ja", k).alias("_old"))
+    return new.select(*VALUE_KEYS, "ja", _moved(F.col("ja"), F.col("_old")).alias("_change"))
+
+
+def _round_rows(counts: DataFrame, q: DataFrame, j: DataFrame, k: int, entity: str, update_j: bool) -> DataFrame:
+    """One round as one table: new Q rows and new J rows, each with how far it moved.
+
+    The previous weights travel with the joined rows, so the change is
+    computed inside the same aggregations, without joining old and new.
+    """
+    rows = update_devices(counts, q, j, k, entity).select(
+        F.lit("q").alias("_table"),
+        F.col(entity).alias("_k1"),
+        F.lit(None).cast("string").alias("_k2"),
+        F.col("qa").alias("_w"),
+        F.coalesce("_change", F.lit(float("inf"))).alias("_change"),
+    )
+    if update_j:
+        new_j = update_values(counts, q, j, k, entity)
+    else:
+        new_j = j.select(*VALUE_KEYS, "ja", F.lit(0.0).alias("_change"))
+    return rows.unionByName(
+        new_j.select(
+            F.lit("j").alias("_table"),
+            F.col("attribute").alias("_k1"),
+            F.col("value").alias("_k2"),
+            F.col("ja").alias("_w"),
+            F.coalesce("_change", F.lit(float("inf"))).alias("_change"),
+        )
+    )
 
 
-def max_change(old: DataFrame, new: DataFrame, key_cols, name: str) -> float:
-    """Largest absolute change of any weight between two packed tables (same keys)."""
-    diff = old.join(new.withColumnRenamed(name, "_new"), list(key_cols)).select(
-        F.array_max(F.zip_with(name, "_new", lambda a, b: F.abs(a - b))).alias("d")
+def read_round(spark, folder: str, entity: str = "mac"):
+    """Packed Q and J, and the largest change, of a round written by :func:`fit`."""
+    saved = spark.read.parquet(folder)
+    q = saved.where(F.col("_table") == "q").select(F.col("_k1").alias(entity), F.col("_w").alias("qa"))
+    j = saved.where(F.col("_table") == "j").select(
+        F.col("_k1").alias("attribute"), F.col("_k2").alias("value"), F.col("_w").alias("ja")
     )
-    value = diff.agg(F.max("d")).first()[0]
-    return float(value) if value is not None else 0.0
+    return q, j, saved
+
+
+def latest_round(spark, rounds_dir: str) -> int | None:
+    """Number of the newest complete round under ``rounds_dir``, if any."""
+    from boxlens import sinks
+
+    if not sinks.path_exists(spark, rounds_dir):
+        return None
+    fs, root = sinks._fs(spark, rounds_dir)
+    done = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("round=") and sinks.path_exists(spark, f"{rounds_dir}/{name}/_SUCCESS"):
+            done.append(int(name.split("=", 1)[1]))
+    return max(done) if done else None
+
+
+def round_folder(rounds_dir: str, i: int) -> str:
+    return f"{rounds_dir.rstrip('/')}/round={i:05d}"
 
 
 @dataclass
@@ -109,36 +180,38 @@ def fit(
     max_iterations: int = 50,
     tolerance: float = 1e-6,
     update_j: bool = True,
-    on_round=None,
-    start_round: int = 0,
+    rounds_dir: str | None = None,
 ) -> FitResult:
     """Alternate device and value updates until no weight changes by more than ``tolerance``.
 
-    ``counts`` should come from :func:`prepare_counts`. ``q`` and ``j`` are
+    ``counts`` should come from :func:`prepare_counts`; ``q`` and ``j`` are
     packed tables. With ``update_j=False`` the value weights stay fixed (used
-    to place new devices against stored value weights). ``on_round(i, q, j)``
-    is called after every round, e.g. to write the weights durably.
+    to place new devices against stored value weights). Every round is
+    written to ``rounds_dir/round=<i>`` (a fresh work folder by default) and
+    the next round reads it back, so the lineage never grows. If
+    ``rounds_dir`` already holds rounds from a stopped run, fitting resumes
+    from the newest complete one and ``q`` and ``j`` are not used.
     """
+    spark = counts.sparkSession
+    if rounds_dir is None:
+        from boxlens.session import run_folder
+
+        rounds_dir = run_folder(spark, "fit")
     if j.count() > BROADCAST_ROWS:
         raise ValueError("the value weights are too large to broadcast; reduce the vocabulary")
-    q = q.repartition(entity).checkpoint(eager=True)
-    j = j.checkpoint(eager=True)
+    i = latest_round(spark, rounds_dir) or 0
     change = float("inf")
-    i = start_round
-    converged = False
-    while i < max_iterations:
-        new_q = update_devices(counts, q, j, k, entity).checkpoint(eager=True)
-        new_j = update_values(counts, q, j, k, entity).checkpoint(eager=True) if update_j else j
-        change = max_change(q, new_q, [entity], "qa")
-        if update_j:
-            change = max(change, max_change(j, new_j, list(VALUE_KEYS), "ja"))
-        q, j = new_q, new_j
+    if i:
+        q, j, saved = read_round(spark, round_folder(rounds_dir, i), entity)
+        change = float(saved.agg(F.max("_change")).first()[0] or 0.0)
+    converged = change <= tolerance
+    while not converged and i < max_iterations:
         i += 1
-        if on_round is not None:
-            on_round(i, q, j)
-        if change <= tolerance:
-            converged = True
-            break
+        folder = round_folder(rounds_dir, i)
+        _round_rows(counts, q, j, k, entity, update_j).write.mode("errorifexists").parquet(folder)
+        q, j, saved = read_round(spark, folder, entity)
+        change = float(saved.agg(F.max("_change")).first()[0] or 0.0)
+        converged = change <= tolerance
     return FitResult(q=q, j=j, iterations=i, converged=converged, last_change=change)
 
 
@@ -156,3 +229,37 @@ def clean_stored_weights(stored: DataFrame, key_cols, k: int, name: str) -> Data
     total = F.aggregate("_raw", F.lit(0.0), lambda acc, x: acc + F.greatest(x, F.lit(0.0)))
     scaled = F.transform("_raw", lambda x: F.greatest(x, F.lit(0.0)) / total)
     return packed.where(total > 0).select(*key_cols, scaled.alias(name))
+
+
+def fold_in(counts: DataFrame, j: DataFrame, k: int, entity: str = "mac", iterations: int = 300) -> DataFrame:
+    """Device weights for new devices against fixed value weights, all rounds in one pass.
+
+    With J fixed, each device's update depends only on its own counts, so a
+    device's observations (at most one per vocabulary value, however many
+    reports it sent) are gathered into one array next to the broadcast J
+    rows, and ``iterations`` update rounds run inside one expression per
+    device. Starting from equal weights, the rounds climb the device's
+    likelihood, which is concave in its weights, towards the single optimum.
+    Returns entity, qa.
+    """
+    jv = j.select(F.col("attribute").alias("_j_attribute"), F.col("value").alias("_j_value"), "ja")
+    cond = (counts["attribute"] == jv["_j_attribute"]) & counts["value"].eqNullSafe(jv["_j_value"])
+    observed = counts.join(F.broadcast(jv), cond).select(entity, F.struct(F.col("n").cast("double").alias("n"), "ja").alias("o"))
+    per_device = observed.groupBy(entity).agg(F.collect_list("o").alias("obs"))
+
+    def update(q: Column) -> Column:
+        def add(acc: Column, o: Column) -> Column:
+            p = F.zip_with(q, o["ja"], lambda a, b: a * b)
+            total = F.aggregate(p, F.lit(0.0), lambda s, z: s + z)
+            share = F.when(total > 0, F.transform(p, lambda x: o["n"] * x / total)).otherwise(
+                F.transform(q, lambda x: o["n"] * x)
+            )
+            return F.zip_with(acc, share, lambda x, y: x + y)
+
+        raw = F.aggregate("obs", F.array_repeat(F.lit(0.0), k), add)
+        norm = F.aggregate(raw, F.lit(0.0), lambda s, z: s + z)
+        return F.when(norm > 0, F.transform(raw, lambda x: x / norm)).otherwise(q)
+
+    start = F.array_repeat(F.lit(1.0 / k), k)
+    fitted = F.aggregate(F.sequence(F.lit(1), F.lit(iterations)), start, lambda q, _: update(q))
+    return per_device.select(entity, fitted.alias("qa"))

@@ -328,41 +328,16 @@ def resume_fit(
     max_iterations: int = 50,
     tolerance: float = 1e-6,
 ) -> fitting.FitResult:
-    """Continue fitting, writing ``<output>/round=<i>/{q,j}`` after every round.
+    """Continue fitting from stored weights, writing ``<output>/round=<i>`` after every round.
 
-    If ``output`` already holds completed rounds (an earlier run stopped),
-    fitting resumes from the newest one instead of from the stored weights.
+    Stored weights are cleaned first (repeats averaged, missing clusters and
+    NULL weights as 0, rescaled to sum to one); devices and values the store
+    lacks get freshly drawn weights. If ``output`` already holds completed
+    rounds (an earlier run stopped), fitting resumes from the newest one.
     """
     counts = fitting.prepare_counts(clustering.attribute_counts(telemetry, "mac", CLUSTER_ATTRIBUTES))
-    start_round = 0
-    latest = _latest_round(spark, output)
-    if latest is not None:
-        start_round = latest
-        q0 = spark.read.parquet(f"{output}/round={latest:05d}/q")
-        j0 = spark.read.parquet(f"{output}/round={latest:05d}/j")
-    else:
-        q0, j0 = _start_weights(counts, stored_q, stored_j)
-
-    def save(i: int, q: DataFrame, j: DataFrame) -> None:
-        folder = f"{output}/round={i:05d}"
-        sinks.write_parquet(j, f"{folder}/j")
-        sinks.write_parquet(q, f"{folder}/q")
-
-    return fitting.fit(
-        counts, q0, j0, K, max_iterations=max_iterations, tolerance=tolerance, on_round=save, start_round=start_round
-    )
-
-
-def _latest_round(spark: SparkSession, output: str) -> int | None:
-    if not sinks.path_exists(spark, output):
-        return None
-    fs, root = sinks._fs(spark, output)
-    rounds = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("round=") and sinks.path_exists(spark, f"{output}/{name}/q/_SUCCESS"):
-            rounds.append(int(name.split("=", 1)[1]))
-    return max(rounds) if rounds else None
+    q0, j0 = _start_weights(counts, stored_q, stored_j)
+    return fitting.fit(counts, q0, j0, K, max_iterations=max_iterations, tolerance=tolerance, rounds_dir=output)
 
 
 def resume_soft_cluster_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -372,14 +347,13 @@ def resume_soft_cluster_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _fit_output(result)
 
 
-def score_new_devices(spark: SparkSession, sf_dir: str, max_iterations: int = 50, tolerance: float = 1e-6) -> DataFrame:
-    """Cluster weights for devices the stored weights lack, with the stored value weights held fixed."""
-    work_dir(spark)
+def score_new_devices(spark: SparkSession, sf_dir: str, iterations: int = 300) -> DataFrame:
+    """Cluster weights for devices the stored weights lack, with the stored value weights held fixed.
+
+    Values the store lacks get freshly drawn weights. Returns mac, cluster, weight.
+    """
     counts = clustering.attribute_counts(reports(spark, sf_dir), "mac", CLUSTER_ATTRIBUTES)
     stored = device_mix(spark, sf_dir)
-    new_counts = fitting.prepare_counts(counts.join(stored.select("mac").distinct(), "mac", "left_anti"))
+    new_counts = counts.join(stored.select("mac").distinct(), "mac", "left_anti")
     _, j = _start_weights(new_counts, stored.limit(0), value_mix(spark, sf_dir))
-    uniform = F.array_repeat(F.lit(1.0 / K), K)
-    q0 = new_counts.select("mac").distinct().select("mac", uniform.alias("qa"))
-    result = fitting.fit(new_counts, q0, j, K, max_iterations=max_iterations, tolerance=tolerance, update_j=False)
-    return fitting.unpack(result.q, ["mac"], "qa")
+    return fitting.unpack(fitting.fold_in(new_counts, j, K, iterations=iterations), ["mac"], "qa")

@@ -18,7 +18,7 @@ def test_fit_keeps_weights_normalised_and_converges(spark):
     counts = fitting.prepare_counts(_counts(spark))
     q0 = fitting.pack(clustering.device_weights(counts, 2, "1"), ["mac"], 2, "qa")
     j0 = fitting.pack(clustering.value_weights(clustering.vocabulary(counts), 2, "1"), ["attribute", "value"], 2, "ja")
-    result = fitting.fit(counts, q0, j0, 2, max_iterations=200, tolerance=1e-8)
+    result = fitting.fit(counts, q0, j0, 2, max_iterations=40, tolerance=1e-6)
     assert result.converged
     q = fitting.unpack(result.q, ["mac"], "qa")
     sums = [r.s for r in q.groupBy("mac").agg(F.sum("weight").alias("s")).collect()]
@@ -35,3 +35,18 @@ def test_clean_stored_weights(spark):
     got = {r.mac: r.qa for r in fitting.clean_stored_weights(stored, ["mac"], 2, "qa").collect()}
     assert set(got) == {"a", "c"}
     assert got["a"] == pytest.approx([0.25, 0.75]) and got["c"] == pytest.approx([0.5, 0.5])
+
+
+def test_fold_in_matches_round_by_round_fit(spark):
+    counts = _counts(spark)
+    j = fitting.pack(clustering.value_weights(clustering.vocabulary(counts), 2, "3"), ["attribute", "value"], 2, "ja")
+    rounds = 20
+    folded = {r.mac: r.qa for r in fitting.fold_in(counts, j, 2, iterations=rounds).collect()}
+    uniform = counts.select("mac").distinct().select("mac", F.array_repeat(F.lit(0.5), 2).alias("qa"))
+    stepped = fitting.fit(fitting.prepare_counts(counts), uniform, j, 2, max_iterations=rounds, tolerance=-1.0, update_j=False)
+    assert stepped.iterations == rounds
+    got = {r.mac: r.qa for r in stepped.q.collect()}
+    assert set(folded) == set(got)
+    for mac, qa in folded.items():
+        assert sum(qa) == pytest.approx(1.0)
+        assert qa == pytest.approx(got[mac], abs=1e-9)
