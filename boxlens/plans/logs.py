@@ -232,9 +232,3 @@ def ingest_text_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CLUSTERING_INIT_TABLES_SQL = joint_weights_sql(VALID_LOG_SQL)
-
-# DuckDB: one row per distinct (source_file, line_no), as the folder stand-in holds them.
-INGEST_TEXT_FOLDER_SQL = f"""
-SELECT {_COLUMNS}, source_file FROM {parsed_log_sql("(SELECT DISTINCT ON (source_file, line_no) * FROM stb_log_lines)")}
-WHERE reason IS NULL
-"""

@@ -21,7 +21,7 @@ def _cases():
                     yield pytest.param(job, sql, id=f"{module.__name__.rsplit('.', 1)[1]}.{job.__name__}")
 
 
-CASES = [c for c in _cases() if c.id.split(".")[1] not in {"ingest_text_folder"}]
+CASES = list(_cases())
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
