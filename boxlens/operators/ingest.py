@@ -1,9 +1,10 @@
 """Positional report lines to the typed 47-field telemetry table.
 
-One ``split`` per line feeds every field; each field's typed value is NULL
-exactly when its token breaks the rule, and the first broken rule (in token
-order, after the token count) becomes the line's ``reason``. Nothing here is
-a Python UDF, so the whole parse runs inside whole-stage code generation.
+One ``split`` per line feeds every field and one anchored pattern checks the
+shape of the whole line; the typed values then catch what a pattern cannot
+(32-bit overflow, impossible dates). Lines that fail are checked token by
+token to name the first broken rule (in token order, after the token count)
+as the line's ``reason``. Nothing here is a Python UDF.
 """
 
 from __future__ import annotations
@@ -17,6 +18,25 @@ from boxlens.layout import MIN_TOKENS, ORIGIN_COLUMNS, TELEMETRY_COLUMNS, TELEME
 TOKENS = "_tokens"
 REASON = "reason"
 N_TOKENS = "_n_tokens"
+SHAPE_OK = "_shape_ok"
+
+
+def _value(field: Field, tokens: Column) -> Column:
+    """The field's value from a line whose shape already passed the whole-line pattern."""
+    tok = F.get(tokens, field.token)
+    if field.kind == "int":
+        value = parsing.int_value(tok)
+    elif field.kind == "int_x":
+        value = parsing.int_or_x_value(tok)
+    elif field.kind == "decimal":
+        value = parsing.decimal_value(tok)
+    elif field.kind == "datetime":
+        value = parsing.datetime_value(tok, F.get(tokens, field.token + 1))
+    elif field.kind == "duration":
+        value = parsing.duration_value(tok)
+    else:
+        value = tok
+    return value.cast(field.spark_type).alias(field.name)
 
 
 def _typed(field: Field, tokens: Column) -> Column:
@@ -37,15 +57,28 @@ def _typed(field: Field, tokens: Column) -> Column:
 
 
 def _reason(line: Column) -> Column:
-    """Label of the first rule the line breaks, or NULL for a valid line."""
+    """Label of the first rule the line breaks, or NULL for a valid line.
+
+    A line of the right shape whose typed values are all present is valid;
+    only other lines (a few percent) go through the token-by-token checks
+    that name the first broken rule.
+    """
     n_tokens = F.col(N_TOKENS)
-    checks = F.when(line == F.lit(""), F.lit("empty line")).when(
-        n_tokens < MIN_TOKENS, F.lit("fewer than 51 tokens")
+    typed_present = None
+    for field in TELEMETRY_FIELDS:
+        if field.kind != "text":
+            present = F.col(field.name).isNotNull()
+            typed_present = present if typed_present is None else typed_present & present
+    tokens = F.col(TOKENS)
+    checks = (
+        F.when(line == F.lit(""), F.lit("empty line"))
+        .when(n_tokens < MIN_TOKENS, F.lit("fewer than 51 tokens"))
+        .when(F.col(SHAPE_OK) & typed_present, F.lit(None).cast("string"))
     )
     for field in TELEMETRY_FIELDS:
         if field.kind != "text":
-            checks = checks.when(F.col(field.name).isNull(), F.lit(f"bad {field.name}"))
-    return checks
+            checks = checks.when(_typed(field, tokens).isNull(), F.lit(f"bad {field.name}"))
+    return checks.otherwise(F.lit("malformed"))
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] | None = None) -> DataFrame:
@@ -61,8 +94,13 @@ def parse_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...]
     # All fields are typed in one generator expression, so each token is typed
     # exactly once per line: a later filter on ``reason`` stays above the
     # generator instead of being pushed down and re-typing the line.
-    record = F.struct(F.size(tokens).alias(N_TOKENS), *[_typed(field, tokens) for field in TELEMETRY_FIELDS])
-    typed = tokenised.select(*keep, F.col(line_col), F.inline(F.array(record)))
+    shape = F.col(line_col).rlike(parsing.line_shape_pattern(TELEMETRY_FIELDS, MIN_TOKENS))
+    record = F.struct(
+        F.size(tokens).alias(N_TOKENS),
+        shape.alias(SHAPE_OK),
+        *[_value(field, tokens) for field in TELEMETRY_FIELDS],
+    )
+    typed = tokenised.select(*keep, F.col(line_col), F.col(TOKENS), F.inline(F.array(record)))
     with_reason = typed.withColumn(REASON, _reason(F.col(line_col)))
     return with_reason.select(*TELEMETRY_COLUMNS, *keep, line_col, REASON)
 

@@ -75,5 +75,7 @@ def spread(df):
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        # Hash on the row itself: deterministic on retry, and no sort as a
+        # round-robin repartition would need.
+        return df.repartition(cores, *df.columns)
     return df
