@@ -91,16 +91,21 @@ def parse_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...]
         keep = tuple(c for c in lines.columns if c != line_col)
     tokenised = lines.select(*keep, F.col(line_col), F.split(F.col(line_col), " ", -1).alias(TOKENS))
     tokens = F.col(TOKENS)
-    # All fields are typed in one generator expression, so each token is typed
-    # exactly once per line: a later filter on ``reason`` stays above the
-    # generator instead of being pushed down and re-typing the line.
     shape = F.col(line_col).rlike(parsing.line_shape_pattern(TELEMETRY_FIELDS, MIN_TOKENS))
-    record = F.struct(
+    values = tokenised.select(
+        *keep,
+        F.col(line_col),
+        tokens,
         F.size(tokens).alias(N_TOKENS),
         shape.alias(SHAPE_OK),
         *[_value(field, tokens) for field in TELEMETRY_FIELDS],
     )
-    typed = tokenised.select(*keep, F.col(line_col), F.col(TOKENS), F.inline(F.array(record)))
+    # The typed values pass through a generator (one output row per line), so
+    # a later filter on ``reason`` stays above it instead of being pushed down
+    # and re-typing every line inside the filter.
+    carried = [N_TOKENS, SHAPE_OK, *TELEMETRY_COLUMNS]
+    record = F.struct(*[F.col(c).alias(c) for c in carried])
+    typed = values.select(*keep, F.col(line_col), tokens, F.inline(F.array(record)))
     with_reason = typed.withColumn(REASON, _reason(F.col(line_col)))
     return with_reason.select(*TELEMETRY_COLUMNS, *keep, line_col, REASON)
 

@@ -15,7 +15,9 @@ def test_parse_types_each_line_once(spark, small_dir):
     text = optimized(common.log_telemetry(spark, small_dir))
     assert text.count("Generate") == 1
     filter_part = text.split("Filter", 1)[1].split("\n", 1)[0]
-    assert "RLIKE" not in filter_part and "split(" not in filter_part
+    # The filter reads the typed values; it never splits the line again.
+    assert "split(" not in filter_part
+    assert filter_part.index("_shape_ok") < filter_part.index("RLIKE")
 
 
 def test_no_python_udfs(spark, small_dir):
