@@ -231,35 +231,67 @@ def clean_stored_weights(stored: DataFrame, key_cols, k: int, name: str) -> Data
     return packed.where(total > 0).select(*key_cols, scaled.alias(name))
 
 
-def fold_in(counts: DataFrame, j: DataFrame, k: int, entity: str = "mac", iterations: int = 300) -> DataFrame:
+def fold_in(
+    counts: DataFrame, j: DataFrame, k: int, entity: str = "mac", iterations: int = 300, tolerance: float = 1e-9
+) -> DataFrame:
     """Device weights for new devices against fixed value weights, all rounds in one pass.
 
     With J fixed, each device's update depends only on its own counts, so a
     device's observations (at most one per vocabulary value, however many
-    reports it sent) are gathered into one array next to the broadcast J
-    rows, and ``iterations`` update rounds run inside one expression per
-    device. Starting from equal weights, the rounds climb the device's
-    likelihood, which is concave in its weights, towards the single optimum.
-    Returns entity, qa.
+    reports it sent) are gathered into one row next to the broadcast J rows,
+    and the update rounds run inside one task per partition of devices, as
+    array arithmetic over a block of devices at a time. Starting from equal
+    weights, the rounds climb each device's likelihood, which is concave in
+    its weights, towards the single optimum; a device stops once no weight
+    moves by more than ``tolerance``. Returns entity, qa.
     """
     jv = j.select(F.col("attribute").alias("_j_attribute"), F.col("value").alias("_j_value"), "ja")
     cond = (counts["attribute"] == jv["_j_attribute"]) & counts["value"].eqNullSafe(jv["_j_value"])
-    observed = counts.join(F.broadcast(jv), cond).select(entity, F.struct(F.col("n").cast("double").alias("n"), "ja").alias("o"))
-    per_device = observed.groupBy(entity).agg(F.collect_list("o").alias("obs"))
-
-    def update(q: Column) -> Column:
-        def add(acc: Column, o: Column) -> Column:
-            p = F.zip_with(q, o["ja"], lambda a, b: a * b)
-            total = F.aggregate(p, F.lit(0.0), lambda s, z: s + z)
-            share = F.when(total > 0, F.transform(p, lambda x: o["n"] * x / total)).otherwise(
-                F.transform(q, lambda x: o["n"] * x)
-            )
-            return F.zip_with(acc, share, lambda x, y: x + y)
-
-        raw = F.aggregate("obs", F.array_repeat(F.lit(0.0), k), add)
-        norm = F.aggregate(raw, F.lit(0.0), lambda s, z: s + z)
-        return F.when(norm > 0, F.transform(raw, lambda x: x / norm)).otherwise(q)
-
-    start = F.array_repeat(F.lit(1.0 / k), k)
-    fitted = F.aggregate(F.sequence(F.lit(1), F.lit(iterations)), start, lambda q, _: update(q))
-    return per_device.select(entity, fitted.alias("qa"))
+    observed = counts.join(F.broadcast(jv), cond).select(entity, F.col("n").cast("double").alias("n"), "ja")
+    per_device = observed.groupBy(entity).agg(F.collect_list("n").alias("ns"), F.collect_list("ja").alias("jas"))
+    schema = f"{entity} string, qa array<double>"
+
+    def fit_block(batches):
+        import numpy as np
+        import pandas as pd
+
+        for pdf in batches:
+            for start in range(0, len(pdf), FOLD_BLOCK):
+                block = pdf.iloc[start : start + FOLD_BLOCK]
+                yield pd.DataFrame(
+                    {entity: block[entity].to_numpy(), "qa": list(_fold_block(np, block["ns"], block["jas"], k, iterations, tolerance))}
+                )
+
+    return per_device.mapInPandas(fit_block, schema)
+
+
+# Devices folded in together as one block of array arithmetic.
+FOLD_BLOCK = 512
+
+
+def _fold_block(np, ns, jas, k: int, iterations: int, tolerance: float):
+    """Mixture weights per device of a block, by multiplicative updates (see :func:`fold_in`)."""
+    sizes = [len(x) for x in ns]
+    width = max(sizes) if sizes else 0
+    b = len(sizes)
+    n = np.zeros((b, width))
+    jw = np.ones((b, width, k))
+    for i, (counts, weights) in enumerate(zip(ns, jas)):
+        if sizes[i]:
+            n[i, : sizes[i]] = np.asarray(counts, dtype=float)
+            jw[i, : sizes[i], :] = np.stack([np.asarray(w, dtype=float) for w in weights])
+    q = np.full((b, k), 1.0 / k)
+    active = np.ones(b, dtype=bool)
+    for _ in range(iterations):
+        if not active.any():
+            break
+        p = jw * q[:, None, :]
+        total = p.sum(axis=2, keepdims=True)
+        share = np.where(total > 0, n[..., None] * p / np.where(total > 0, total, 1.0), n[..., None] * q[:, None, :])
+        raw = share.sum(axis=1)
+        norm = raw.sum(axis=1, keepdims=True)
+        moved = np.where(norm > 0, raw / np.where(norm > 0, norm, 1.0), q)
+        settled = np.abs(moved - q).max(axis=1) <= tolerance
+        q = np.where(active[:, None], moved, q)
+        active &= ~settled
+    return [row.tolist() for row in q]

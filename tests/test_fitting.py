@@ -41,7 +41,7 @@ def test_fold_in_matches_round_by_round_fit(spark):
     counts = _counts(spark)
     j = fitting.pack(clustering.value_weights(clustering.vocabulary(counts), 2, "3"), ["attribute", "value"], 2, "ja")
     rounds = 20
-    folded = {r.mac: r.qa for r in fitting.fold_in(counts, j, 2, iterations=rounds).collect()}
+    folded = {r.mac: r.qa for r in fitting.fold_in(counts, j, 2, iterations=rounds, tolerance=-1.0).collect()}
     uniform = counts.select("mac").distinct().select("mac", F.array_repeat(F.lit(0.5), 2).alias("qa"))
     stepped = fitting.fit(fitting.prepare_counts(counts), uniform, j, 2, max_iterations=rounds, tolerance=-1.0, update_j=False)
     assert stepped.iterations == rounds
