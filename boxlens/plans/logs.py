@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from boxlens import sinks, sources
-from boxlens.layout import CLUSTER_ATTRIBUTES, ORIGIN_COLUMNS, ORIGIN_SCHEMA, TELEMETRY_COLUMNS, TELEMETRY_SCHEMA
+from boxlens.layout import (
+    CLUSTER_ATTRIBUTES,
+    ORIGIN_COLUMNS,
+    ORIGIN_SCHEMA,
+    TELEMETRY_COLUMNS,
+    TELEMETRY_FIELDS,
+    TELEMETRY_SCHEMA,
+)
 from boxlens.operators import delivery, devices, ingest
 from boxlens.operators.report import build_report
 from boxlens.plans.clustering import K, SEED, build_clustering_tables, joint_weights_sql
@@ -17,6 +24,7 @@ from boxlens.plans.oracle import parsed_log_sql
 from boxlens.session import run_folder, spread
 
 STATUS = "status"
+MAC_TOKEN = next(f.token for f in TELEMETRY_FIELDS if f.name == "mac")
 
 _COLUMNS = ", ".join(TELEMETRY_COLUMNS)
 # DuckDB: the valid typed rows of the log with their origin.
@@ -59,17 +67,6 @@ def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(INGESTED_SCHEMA).parquet(output).where(F.col(STATUS) == "malformed").select(*ORIGIN_COLUMNS, "line", ingest.REASON)
 
 
-def ingested_telemetry(spark: SparkSession, sf_dir: str, job: str) -> DataFrame:
-    """Ingest the log once into a fresh folder and return its typed rows.
-
-    Jobs that use the typed rows more than once read them from this written
-    table instead of re-parsing the raw lines for every use.
-    """
-    output = f"{run_folder(spark, job)}/telemetry"
-    ingest_log_lines(log_lines(spark, sf_dir), output)
-    return read_ingested(spark, output)
-
-
 def ingest_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the typed telemetry table and the quarantine; return the typed table."""
     output = run_folder(spark, "ingest_log")
@@ -141,12 +138,27 @@ FROM stb_log_lines l JOIN c ON l.line = c.line GROUP BY 1
 """
 
 
+def extract_busiest_devices(lines: DataFrame, output: str, k: int = 10) -> None:
+    """Write every valid typed row of the ``k`` devices with the most valid lines to ``output``.
+
+    Two passes over the raw lines and no full typed copy: the first counts
+    valid lines per device and keeps the top ``k`` (a bounded list), the
+    second keeps only lines whose device token is on that list (a broadcast
+    semi-join) before typing them, so most lines are never parsed twice.
+    """
+    top = devices.top_entities(ingest.valid_rows(ingest.parse_lines(spread(lines))), "mac", k)
+    keyed = lines.withColumn("_mac_token", F.get(F.split(F.col("line"), " ", -1), MAC_TOKEN))
+    # At most k keys: broadcasting them is bounded.
+    candidates = keyed.join(F.broadcast(top.select("mac")), F.col("_mac_token") == F.col("mac"), "left_semi")
+    typed = ingest.valid_rows(ingest.parse_lines(spread(candidates.drop("_mac_token"))))
+    sinks.write_parquet(typed, output)
+
+
 def busiest_device_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write every valid row of the ten devices with the most valid lines to Parquet; return it."""
-    telemetry = ingested_telemetry(spark, sf_dir, "busiest_device_extract")
     folder = run_folder(spark, "busiest_device_extract")
-    sinks.write_parquet(devices.top_entity_records(telemetry, "mac", 10), folder)
-    return spark.read.schema(telemetry.schema).parquet(folder)
+    extract_busiest_devices(log_lines(spark, sf_dir), folder, 10)
+    return spark.read.schema(INGESTED_SCHEMA).parquet(folder).select(*TELEMETRY_COLUMNS, *ORIGIN_COLUMNS)
 
 
 BUSIEST_DEVICE_EXTRACT_SQL = f"""
@@ -158,21 +170,22 @@ WHERE v.mac IN (SELECT mac FROM (SELECT mac, count(*) AS n FROM {VALID_LOG_SQL}
 def write_partitioned_telemetry(telemetry: DataFrame, table: str) -> DataFrame:
     """Write typed rows partitioned by UTC event date, replacing only the dates present.
 
-    Returns one row per date written with its row count, computed from the
-    written partitions (re-reading only those dates).
+    Returns one row per date written with its row count, read from the
+    written date folders only (no second pass over the input).
     """
+    spark = telemetry.sparkSession
     dated = telemetry.withColumn("event_date", F.to_date("event_ts"))
-    sinks.write_date_partitions(dated, table, "event_date")
-    written = telemetry.sparkSession.read.parquet(table)
-    touched = dated.select("event_date").distinct()
-    return written.join(touched, written["event_date"].eqNullSafe(touched["event_date"]), "left_semi").groupBy(
-        "event_date"
-    ).agg(F.count(F.lit(1)).alias("rows"))
+    touched = sinks.write_date_partitions(dated, table, "event_date")
+    if not touched:
+        return spark.createDataFrame([], "event_date date, rows bigint")
+    paths = [f"{table.rstrip('/')}/{name}" for name in touched]
+    written = spark.read.option("basePath", table).parquet(*paths)
+    return written.groupBy("event_date").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def partitioned_telemetry_write(spark: SparkSession, sf_dir: str) -> DataFrame:
     table = run_folder(spark, "partitioned_telemetry")
-    return write_partitioned_telemetry(ingested_telemetry(spark, sf_dir, "partitioned_telemetry_write"), table)
+    return write_partitioned_telemetry(log_telemetry(spark, sf_dir), table)
 
 
 PARTITIONED_TELEMETRY_WRITE_SQL = f"SELECT CAST(event_ts AS DATE) AS event_date, count(*) AS rows FROM {VALID_LOG_SQL} GROUP BY 1"
@@ -197,15 +210,12 @@ def sources_path(sf_dir: str) -> str:
 def write_log_statistics_report(spark: SparkSession, log_paths: list[str], location: str) -> str:
     """Entry point: parse the log at ``log_paths`` and write its report under ``location``.
 
-    The log is typed once into a fresh folder of the work folder; the
-    report's sections then read that table (only the columns they need).
+    The report is one aggregation, so every line is read and typed once.
     """
     lines = sources.read_log_lines(spark, log_paths[0])
     for extra in log_paths[1:]:
         lines = lines.unionByName(sources.read_log_lines(spark, extra))
-    typed = f"{run_folder(spark, 'log_statistics_report')}/telemetry"
-    ingest_log_lines(lines, typed)
-    telemetry = read_ingested(spark, typed)
+    telemetry = ingest.valid_rows(ingest.parse_lines(spread(lines)))
     return sinks.write_snapshot(build_report(telemetry).coalesce(1), location)
 
 

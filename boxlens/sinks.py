@@ -34,19 +34,38 @@ def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
     writer.parquet(path)
 
 
-def write_date_partitions(df: DataFrame, path: str, date_col: str = "event_date") -> None:
+def write_date_partitions(df: DataFrame, path: str, date_col: str = "event_date") -> list[str]:
     """Write ``df`` partitioned by ``date_col``, replacing only the dates present in ``df``.
 
     Uses Spark's dynamic partition overwrite: every other date folder keeps
-    its files, so reruns and backfills of some dates are safe.
+    its files, so reruns and backfills of some dates are safe. Returns the
+    partition folder names (``date_col=value``) this write replaced or added,
+    found by comparing the folders' file lists before and after.
     """
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    before = partition_files(spark, path, date_col)
     try:
         df.write.mode("overwrite").partitionBy(date_col).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    after = partition_files(spark, path, date_col)
+    return sorted(name for name, files in after.items() if before.get(name) != files)
+
+
+def partition_files(spark: SparkSession, table: str, column: str) -> dict[str, frozenset[str]]:
+    """For each ``column=value`` folder of a partitioned table, the names of its data files."""
+    fs, root = _fs(spark, table)
+    if not fs.exists(root):
+        return {}
+    out = {}
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{column}="):
+            files = fs.listStatus(status.getPath())
+            out[name] = frozenset(f.getPath().getName() for f in files if not f.getPath().getName().startswith((".", "_")))
+    return out
 
 
 def commit_atomically(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
