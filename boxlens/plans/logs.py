@@ -146,11 +146,12 @@ def extract_busiest_devices(lines: DataFrame, output: str, k: int = 10) -> None:
     second keeps only lines whose device token is on that list (a broadcast
     semi-join) before typing them, so most lines are never parsed twice.
     """
-    top = devices.top_entities(ingest.valid_rows(ingest.parse_lines(spread(lines))), "mac", k)
-    keyed = lines.withColumn("_mac_token", F.get(F.split(F.col("line"), " ", -1), MAC_TOKEN))
+    spread_lines = spread(lines)
+    top = devices.top_entities(ingest.valid_rows(ingest.parse_lines(spread_lines)), "mac", k)
+    keyed = spread_lines.withColumn("_mac_token", F.get(F.split(F.col("line"), " ", -1), MAC_TOKEN))
     # At most k keys: broadcasting them is bounded.
     candidates = keyed.join(F.broadcast(top.select("mac")), F.col("_mac_token") == F.col("mac"), "left_semi")
-    typed = ingest.valid_rows(ingest.parse_lines(spread(candidates.drop("_mac_token"))))
+    typed = ingest.valid_rows(ingest.parse_lines(candidates.drop("_mac_token")))
     sinks.write_parquet(typed, output)
 
 
