@@ -6,7 +6,8 @@ sit in the same aggregation: Spark plans them in two levels, first shuffling
 by (group, item) and then by group, so a hot device or channel is spread by
 the item key instead of collecting one large set in one task.
 Ordered per-device sequences (reboots, message-type changes, zapping) use
-window functions partitioned by device; only the device's own rows meet.
+window functions over (device, hour), stitched across hours, so a hot device
+never lands whole in one task.
 """
 
 from __future__ import annotations
@@ -99,69 +100,84 @@ def play_session_summary(df: DataFrame) -> DataFrame:
     )
 
 
-def consecutive_pairs(
-    df: DataFrame,
-    partition: Sequence[str],
-    order: Sequence[str],
-    value: str,
-    bucket: Column,
-) -> DataFrame:
-    """Every pair of consecutive rows per ``partition``: (partition..., prev, value).
+BUCKET = "_bucket"
 
-    Rows are ordered by ``order``. A hot device may hold a third of all rows,
-    so the window never spans a whole device: rows are split by ``bucket``
-    (a coarse time bucket), pairs inside a bucket come from ``lag`` over the
-    (device, bucket) window, and each bucket's first row is paired with the
-    last row of the device's previous non-empty bucket from a small table of
-    one row per (device, bucket).
+
+def distinct_by_device_hour(df: DataFrame, partition: Sequence[str]) -> DataFrame:
+    """Exact distinct rows, tagged with their hour of event time and shuffled once by it.
+
+    Rows are hash-partitioned by (partition..., hour): identical rows meet
+    in one task, so the distinct needs no second shuffle, and a device that
+    sends a third of all rows is spread over its hours.
+    """
+    bucketed = df.withColumn(BUCKET, F.date_trunc("hour", F.col("event_ts")))
+    return bucketed.repartition(*partition, BUCKET).distinct()
+
+
+def consecutive_pairs(rows: DataFrame, partition: Sequence[str], order: Sequence[str], value: str):
+    """Every pair of consecutive rows per ``partition``, and a per-bucket summary.
+
+    ``rows`` come from :func:`distinct_by_device_hour`. Rows are ordered by
+    ``order``. The window never spans a whole device: pairs inside an hour
+    come from ``lag`` over the (device, hour) window, and each hour's first
+    row is paired with the last row of the device's previous non-empty hour
+    from a small table of one row per (device, hour). Both reuse the rows'
+    partitioning, so neither shuffles the rows again.
+
+    Returns (pairs, buckets): pairs has (partition..., prev, value);
+    buckets has (partition..., _bucket, _rows).
     """
-    keyed = df.select(*partition, bucket.alias("_bucket"), *order, value)
     ordering = F.struct(*order)
-    inner_w = Window.partitionBy(*partition, "_bucket").orderBy(*order)
-    inner = keyed.select(*partition, F.lag(value).over(inner_w).alias("prev"), F.col(value).alias("value"))
+    inner_w = Window.partitionBy(*partition, BUCKET).orderBy(*order)
+    inner = rows.select(*partition, F.lag(value).over(inner_w).alias("prev"), F.col(value).alias("value"))
     inside = inner.where(F.col("prev").isNotNull())
-    ends = keyed.groupBy(*partition, "_bucket").agg(
+    buckets = rows.groupBy(*partition, BUCKET).agg(
+        F.count(F.lit(1)).alias("_rows"),
         F.min_by(F.struct(F.col(value).alias("v")), ordering).alias("_first"),
         F.max_by(F.struct(F.col(value).alias("v")), ordering).alias("_last"),
     )
-    bucket_w = Window.partitionBy(*partition).orderBy("_bucket")
-    across = ends.select(
+    bucket_w = Window.partitionBy(*partition).orderBy(BUCKET)
+    across = buckets.select(
         *partition, F.lag("_last").over(bucket_w).alias("_prev_last"), F.col("_first")
     ).where(F.col("_prev_last").isNotNull())
     boundary = across.select(*partition, F.col("_prev_last.v").alias("prev"), F.col("_first.v").alias("value"))
-    return inside.unionByName(boundary)
-
-
-def _pairs_with_rows(df: DataFrame, partition, order, value) -> DataFrame:
-    return consecutive_pairs(df, partition, order, value, F.date_trunc("hour", F.col("event_ts")))
+    return inside.unionByName(boundary), buckets.select(*partition, BUCKET, "_rows")
 
 
 def reboot_counts(df: DataFrame) -> DataFrame:
     """Per device: rows used and how often uptime fell from one report to the next."""
-    rows = df.where(F.col("event_ts").isNotNull() & F.col("uptime").isNotNull()).distinct()
-    used = rows.groupBy("mac").agg(F.count(F.lit(1)).alias("reports"))
-    pairs = _pairs_with_rows(rows, ["mac"], ["event_ts", "counter", "uptime"], "uptime")
-    falls = pairs.groupBy("mac").agg(F.count(F.when(F.col("value") < F.col("prev"), 1)).alias("reboots"))
-    out = used.join(falls, "mac", "left")
-    return out.select("mac", "reports", F.coalesce("reboots", F.lit(0)).alias("reboots"))
+    usable = df.where(F.col("event_ts").isNotNull() & F.col("uptime").isNotNull())
+    rows = distinct_by_device_hour(usable, ["mac"])
+    pairs, buckets = consecutive_pairs(rows, ["mac"], ["event_ts", "counter", "uptime"], "uptime")
+    tally = buckets.select("mac", F.col("_rows").alias("rows"), F.lit(0).alias("falls")).unionByName(
+        pairs.select("mac", F.lit(0).cast("long").alias("rows"), F.when(F.col("value") < F.col("prev"), 1).otherwise(0).alias("falls"))
+    )
+    return tally.groupBy("mac").agg(
+        F.sum("rows").cast("long").alias("reports"), F.sum("falls").cast("long").alias("reboots")
+    )
 
 
 def msg_type_transitions(df: DataFrame) -> DataFrame:
-    rows = df.where(F.col("event_ts").isNotNull() & F.col("msg_type").isNotNull()).distinct()
-    pairs = _pairs_with_rows(rows, ["mac"], ["event_ts", "counter", "msg_type"], "msg_type")
+    usable = df.where(F.col("event_ts").isNotNull() & F.col("msg_type").isNotNull())
+    rows = distinct_by_device_hour(usable, ["mac"])
+    pairs, _ = consecutive_pairs(rows, ["mac"], ["event_ts", "counter", "msg_type"], "msg_type")
     return pairs.groupBy(F.col("prev").alias("from_type"), F.col("value").alias("to_type")).agg(
         F.count(F.lit(1)).alias("n")
     )
 
 
 def channel_zapping_daily(df: DataFrame) -> DataFrame:
-    rows = df.where(playing() & known_channel() & F.col("event_ts").isNotNull()).distinct()
-    rows = rows.withColumn("day", _day("event_ts"))
-    pairs = _pairs_with_rows(rows, ["mac", "day"], ["event_ts", "counter", "channel_id"], "channel_id")
-    switches = pairs.groupBy("mac", "day").agg(F.count(F.when(F.col("prev") != F.col("value"), 1)).alias("switches"))
-    channels = rows.groupBy("mac", "day").agg(F.count_distinct("channel_id").alias("channels"))
-    out = channels.join(switches, ["mac", "day"], "left")
-    return out.select("mac", "day", F.coalesce("switches", F.lit(0)).alias("switches"), "channels")
+    played = df.where(playing() & known_channel() & F.col("event_ts").isNotNull()).withColumn("day", _day("event_ts"))
+    rows = distinct_by_device_hour(played, ["mac", "day"])
+    pairs, _ = consecutive_pairs(rows, ["mac", "day"], ["event_ts", "counter", "channel_id"], "channel_id")
+    switches = pairs.select("mac", "day", F.when(F.col("prev") != F.col("value"), 1).otherwise(0).alias("switch"), F.lit(0).alias("channel"))
+    channels = rows.select("mac", "day", "channel_id").distinct().select(
+        "mac", "day", F.lit(0).alias("switch"), F.lit(1).alias("channel")
+    )
+    tally = switches.unionByName(channels)
+    return tally.groupBy("mac", "day").agg(
+        F.sum("switch").cast("long").alias("switches"), F.sum("channel").cast("long").alias("channels")
+    )
 
 
 def account_device_counts(df: DataFrame) -> DataFrame:
