@@ -223,3 +223,22 @@ def version_adoption_daily(df: DataFrame) -> DataFrame:
     return timed.groupBy("day", "agent_version").agg(
         F.count_distinct("mac").alias("devices"), F.count(F.lit(1)).alias("reports")
     )
+
+
+def playback_quality_hourly(df: DataFrame) -> DataFrame:
+    """Per channel and hour of playing reports: reports and the mean of key quality readings.
+
+    Means leave out unknown readings: media loss rate only where >= 0, bitrate
+    only where > 0; decode errors and buffer underruns count every non-NULL
+    value. One partially combined aggregation by (channel, hour).
+    """
+    played = df.where(playing() & known_channel() & F.col("event_ts").isNotNull())
+    mlr = F.col("mdi_mlr").cast("double")
+    bitrate = F.col("cur_bitrate").cast("double")
+    return played.groupBy("channel_id", _hour("event_ts").alias("hour")).agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.avg(F.col("vid_decode_errors").cast("double")).alias("mean_decode_errors"),
+        F.avg(F.col("buf_underruns").cast("double")).alias("mean_underruns"),
+        F.avg(F.when(mlr >= 0, mlr)).alias("mean_loss_rate"),
+        F.avg(F.when(bitrate > 0, bitrate)).alias("mean_bitrate"),
+    )

@@ -375,3 +375,19 @@ def approx_measure_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_top_channels(spark: SparkSession, sf_dir: str) -> DataFrame:
     return approx.approx_top_channels(reports(spark, sf_dir), 20)
+
+
+def playback_quality_hourly(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per channel and hour: playing reports and mean decode errors, underruns, loss rate and bitrate."""
+    means = ["mean_decode_errors", "mean_underruns", "mean_loss_rate", "mean_bitrate"]
+    return rounded(activity.playback_quality_hourly(reports(spark, sf_dir)), means)
+
+
+PLAYBACK_QUALITY_HOURLY_SQL = f"""
+SELECT channel_id, date_trunc('hour', event_ts) AS hour, count(*) AS reports,
+       {sig('avg(CAST(vid_decode_errors AS DOUBLE))')} AS mean_decode_errors,
+       {sig('avg(CAST(buf_underruns AS DOUBLE))')} AS mean_underruns,
+       {sig('avg(CASE WHEN mdi_mlr >= 0 THEN mdi_mlr END)')} AS mean_loss_rate,
+       {sig('avg(CASE WHEN cur_bitrate > 0 THEN CAST(cur_bitrate AS DOUBLE) END)')} AS mean_bitrate
+FROM stb_reports WHERE stream_type = 'M' AND channel_id >= 0 AND event_ts IS NOT NULL GROUP BY 1, 2
+"""

@@ -50,3 +50,55 @@ def test_fold_in_matches_round_by_round_fit(spark):
     for mac, qa in folded.items():
         assert sum(qa) == pytest.approx(1.0)
         assert qa == pytest.approx(got[mac], abs=1e-9)
+
+
+def _brute_force(counts, q, j, rounds):
+    """Plain-Python rounds of the same update, for comparison."""
+    k = len(next(iter(q.values())))
+    for _ in range(rounds):
+        dev = {d: [0.0] * k for d in q}
+        val = {v: [0.0] * k for v in j}
+        for (d, v), n in counts.items():
+            p = [q[d][c] * j[v][c] for c in range(k)]
+            total = sum(p)
+            share = [n * x / total for x in p] if total > 0 else [n * x for x in q[d]]
+            for c in range(k):
+                dev[d][c] += share[c]
+                val[v][c] += share[c]
+        q = {d: [x / sum(w) for x in w] for d, w in dev.items()}
+        j = {v: [x / sum(w) for x in w] for v, w in val.items()}
+    return q, j
+
+
+def test_fit_matches_brute_force_rounds(spark):
+    counts = _counts(spark)
+    q0 = fitting.pack(clustering.device_weights(counts, 3, "5"), ["mac"], 3, "qa")
+    j0 = fitting.pack(clustering.value_weights(clustering.vocabulary(counts), 3, "5"), ["attribute", "value"], 3, "ja")
+    result = fitting.fit(fitting.prepare_counts(counts), q0, j0, 3, max_iterations=4, tolerance=-1.0)
+    n = {(r.mac, (r.attribute, r.value)): r.n for r in counts.collect()}
+    q, j = _brute_force(
+        n, {r.mac: r.qa for r in q0.collect()}, {(r.attribute, r.value): r.ja for r in j0.collect()}, 4
+    )
+    got_q = {r.mac: r.qa for r in result.q.collect()}
+    got_j = {(r.attribute, r.value): r.ja for r in result.j.collect()}
+    assert set(got_q) == set(q) and set(got_j) == set(j)
+    for d in q:
+        assert got_q[d] == pytest.approx(q[d], abs=1e-12)
+    for v in j:
+        assert got_j[v] == pytest.approx(j[v], abs=1e-12)
+
+
+def test_stopped_fit_resumes_from_its_last_round(spark):
+    import tempfile
+
+    counts = fitting.prepare_counts(_counts(spark))
+    q0 = fitting.pack(clustering.device_weights(counts, 2, "9"), ["mac"], 2, "qa")
+    j0 = fitting.pack(clustering.value_weights(clustering.vocabulary(counts), 2, "9"), ["attribute", "value"], 2, "ja")
+    rounds = tempfile.mkdtemp(prefix="boxlens-rounds-")
+    first = fitting.fit(counts, q0, j0, 2, max_iterations=2, tolerance=-1.0, rounds_dir=rounds)
+    assert first.iterations == 2
+    # A restart with the same folder continues at round 3; the start weights passed are ignored.
+    resumed = fitting.fit(counts, q0.limit(0), j0, 2, max_iterations=4, tolerance=-1.0, rounds_dir=rounds)
+    straight = fitting.fit(counts, q0, j0, 2, max_iterations=4, tolerance=-1.0)
+    assert resumed.iterations == 4
+    assert {r.mac: r.qa for r in resumed.q.collect()} == {r.mac: r.qa for r in straight.q.collect()}
