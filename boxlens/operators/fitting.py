@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from boxlens.operators.clustering import BROADCAST_ROWS
@@ -208,9 +208,12 @@ def fit(
     while not converged and i < max_iterations:
         i += 1
         folder = round_folder(rounds_dir, i)
-        _round_rows(counts, q, j, k, entity, update_j).write.mode("errorifexists").parquet(folder)
-        q, j, saved = read_round(spark, folder, entity)
-        change = float(saved.agg(F.max("_change")).first()[0] or 0.0)
+        # The largest change is observed while the round is written: no extra job.
+        moved = Observation(f"round_{i}")
+        rows = _round_rows(counts, q, j, k, entity, update_j).observe(moved, F.max("_change").alias("change"))
+        rows.write.mode("errorifexists").parquet(folder)
+        q, j, _ = read_round(spark, folder, entity)
+        change = float(moved.get["change"] or 0.0)
         converged = change <= tolerance
     return FitResult(q=q, j=j, iterations=i, converged=converged, last_change=change)
 
