@@ -69,12 +69,17 @@ def join_by_cluster(
 ) -> DataFrame:
     """Join on ``cluster`` without hashing all rows of a cluster into one task.
 
-    The small side is counted first; when it fits it is broadcast, otherwise
+    The small side is counted first; when it fits it is broadcast (the join
+    is stated in SQL over the two frames, with a broadcast hint), otherwise
     each big row gets one of S salts and the small side is repeated once per
-    salt, so the join runs as K·S shuffle partitions.
+    salt, so the join runs as K·S shuffle partitions. ``how`` is ``inner`` or
+    ``left``.
     """
     if small.count() <= broadcast_rows:
-        return big.join(F.broadcast(small), "cluster", how)
+        kind = {"inner": "INNER", "left": "LEFT OUTER"}[how]
+        return big.sparkSession.sql(
+            f"SELECT /*+ BROADCAST(s) */ * FROM {{big}} b {kind} JOIN {{small}} s USING (cluster)", big=big, small=small
+        )
     salts = _salt_count(big)
     salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*big.columns), F.lit(salts)))
     salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
