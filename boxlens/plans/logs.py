@@ -77,12 +77,22 @@ def ingest_log(spark: SparkSession, sf_dir: str) -> DataFrame:
 INGEST_LOG_SQL = f"SELECT * FROM {VALID_LOG_SQL}"
 
 
+def ingest_log_strictly(lines: DataFrame, table: str) -> DataFrame:
+    """Replace the typed table at ``table`` if every line is valid; otherwise fail naming a bad line.
+
+    The check runs inside the write (one pass): a malformed line raises in
+    its task, the job fails, and the table keeps its previous snapshot.
+    Returns the new table.
+    """
+    spark = lines.sparkSession
+    guarded = ingest.fail_on_malformed(ingest.parse_lines(spread(lines)))
+    sinks.write_snapshot(guarded, table)
+    return sinks.read_snapshot(spark, table)
+
+
 def ingest_log_strict(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write the typed table only if every line is valid; otherwise fail naming a bad line."""
-    output = run_folder(spark, "ingest_log_strict")
-    guarded = ingest.fail_on_malformed(parsed_log(spark, sf_dir))
-    sinks.commit_atomically(guarded, output)
-    return spark.read.parquet(output)
+    """Parse the log as a whole or not at all: the typed table, or an error naming a malformed line."""
+    return ingest_log_strictly(log_lines(spark, sf_dir), run_folder(spark, "ingest_log_strict"))
 
 
 def parse_errors(spark: SparkSession, sf_dir: str) -> DataFrame:

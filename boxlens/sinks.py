@@ -1,8 +1,9 @@
 """Writers: plain Parquet tables, date-partitioned tables, atomic commits and report snapshots.
 
-Nothing here deletes a folder it did not create in the same call. Reports are
-replaced as a whole by writing a new snapshot folder and reading the newest
-complete one; a failed strict write leaves only its own staging folder.
+Nothing here deletes a folder it did not create in the same call. Reports and
+strictly validated tables are replaced as a whole by writing a new snapshot
+folder and reading the newest complete one; a failed write removes only its
+own staging folder.
 """
 
 from __future__ import annotations
@@ -94,13 +95,30 @@ def commit_atomically(df: DataFrame, path: str, partition_by: tuple[str, ...] =
 def write_snapshot(df: DataFrame, location: str) -> str:
     """Write ``df`` as a new snapshot under ``location`` and return its folder.
 
-    Snapshot names sort by write time; readers take the newest one with a
-    success marker, so a report is replaced as a whole or not at all.
+    The rows are written to a staging folder beside ``location`` and renamed
+    into ``location/snapshot=<time>-<id>`` only when the write succeeded, so
+    a failed write (for instance one that raises on a bad row) creates and
+    changes nothing in ``location``. Snapshot names sort by write time;
+    readers take the newest one, so a report or table is replaced as a whole
+    or not at all, and earlier snapshots are never touched.
     """
+    spark = df.sparkSession
+    root = location.rstrip("/")
     name = f"{SNAPSHOT_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    folder = f"{location.rstrip('/')}/{name}"
-    df.write.mode("errorifexists").parquet(folder)
-    return folder
+    staging = f"{root}.staging-{uuid.uuid4().hex}"
+    fs, jstaging = _fs(spark, staging)
+    try:
+        df.write.mode("errorifexists").parquet(staging)
+    except Exception:
+        if fs.exists(jstaging):
+            fs.delete(jstaging, True)
+        raise
+    _, jroot = _fs(spark, root)
+    fs.mkdirs(jroot)
+    _, jfinal = _fs(spark, f"{root}/{name}")
+    if not fs.rename(jstaging, jfinal):
+        raise OSError(f"could not move {staging} to {root}/{name}")
+    return f"{root}/{name}"
 
 
 def latest_snapshot(spark: SparkSession, location: str) -> str:

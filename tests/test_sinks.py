@@ -58,3 +58,20 @@ def test_text_folder_reader_relative_paths(spark):
         f.write(line(t0="5") + "\n")
     out = {(r.source_file, r.counter) for r in ingest_text_folder(spark, folder).collect()}
     assert out == {("col-1/a b.log", 42), ("col-1/a b.log", 9), ("top.log", 5)}
+
+
+def test_strict_ingest_keeps_previous_table_on_failure(spark):
+    from boxlens.plans.logs import ingest_log_strictly
+
+    table = os.path.join(tempfile.mkdtemp(prefix="boxlens-strict-"), "telemetry")
+    good = spark.createDataFrame(log_rows([line(), line(t0="8")], source="made-up/good.log"), LOG_LINE_SCHEMA)
+    assert ingest_log_strictly(good, table).count() == 2
+    before = sorted(os.listdir(table))
+    bad = spark.createDataFrame(log_rows([line(), "junk"], source="made-up/bad.log"), LOG_LINE_SCHEMA)
+    with pytest.raises(Exception, match="made-up/bad.log:2"):
+        ingest_log_strictly(bad, table)
+    assert sorted(os.listdir(table)) == before
+    assert not [p for p in os.listdir(os.path.dirname(table)) if "staging" in p]
+    assert sinks.read_snapshot(spark, table).count() == 2
+    replaced = spark.createDataFrame(log_rows([line(t0="9")], source="made-up/new.log"), LOG_LINE_SCHEMA)
+    assert [r.counter for r in ingest_log_strictly(replaced, table).collect()] == [9]
