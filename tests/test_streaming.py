@@ -80,3 +80,24 @@ def test_stream_jobs_match_batch_on_small_tables(spark, small_dir):
     assert counts == batch
     landed = streams.stream_report_landing(spark, small_dir)
     assert landed.count() == clustering.reports(spark, small_dir).distinct().count()
+
+
+def test_report_landing_drops_repeats_across_batches(spark):
+    from pyspark.sql import functions as F
+
+    from boxlens.layout import REPORT_SCHEMA
+    from boxlens.operators import ingest
+
+    work = tempfile.mkdtemp(prefix="boxlens-stream-")
+    landing, table, checkpoint = (os.path.join(work, d) for d in ("landing", "table", "checkpoint"))
+    os.makedirs(landing)
+    typed = ingest.telemetry(spark.createDataFrame(_rows(0, [line(), line(t0="5")], "made-up/1.log"), LOG_LINE_SCHEMA))
+    landed = typed.drop("source_file", "line_no").withColumnRenamed("collected_at", "landed_at").select(REPORT_SCHEMA.fieldNames())
+    landed.coalesce(1).write.parquet(os.path.join(landing, "part1"))
+    streams.run_report_landing(sources.stream_reports(spark, landing + "/*"), table, checkpoint)
+    # The same rows again in a later file, plus one new row.
+    extra = landed.unionByName(landed.where("counter = 5").withColumn("received", F.lit(1)))
+    extra.coalesce(1).write.parquet(os.path.join(landing, "part2"))
+    streams.run_report_landing(sources.stream_reports(spark, landing + "/*"), table, checkpoint)
+    out = spark.read.schema(REPORT_SCHEMA).parquet(table)
+    assert out.count() == 3
