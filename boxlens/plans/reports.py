@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from boxlens import sinks
 from boxlens.functions.stats import ALWAYS_VALID_MEASURES, VALID_RULE_MEASURES

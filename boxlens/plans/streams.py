@@ -7,11 +7,8 @@ it stopped; the ``(spark, folder)`` jobs use fresh folders under the work folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from boxlens import sources
-from boxlens.layout import ORIGIN_COLUMNS, TELEMETRY_COLUMNS
-from boxlens.operators import ingest
 from boxlens.plans.logs import VALID_LOG_SQL, read_ingested
 from boxlens.plans.oracle import parsed_log_sql
 from boxlens.session import ensure_utc, run_folder, table_path
