@@ -124,7 +124,8 @@ def consecutive_pairs(rows: DataFrame, partition: Sequence[str], order: Sequence
     from a small table of one row per (device, hour). Both reuse the rows'
     partitioning, so neither shuffles the rows again.
 
-    Returns (pairs, buckets): pairs has (partition..., prev, value);
+    Returns (pairs, buckets): pairs has (partition..., prev, value), where
+    the first row of each partition appears once with ``prev`` NULL;
     buckets has (partition..., _bucket, _rows).
     """
     ordering = F.struct(*order)
@@ -137,9 +138,7 @@ def consecutive_pairs(rows: DataFrame, partition: Sequence[str], order: Sequence
         F.max_by(F.struct(F.col(value).alias("v")), ordering).alias("_last"),
     )
     bucket_w = Window.partitionBy(*partition).orderBy(BUCKET)
-    across = buckets.select(
-        *partition, F.lag("_last").over(bucket_w).alias("_prev_last"), F.col("_first")
-    ).where(F.col("_prev_last").isNotNull())
+    across = buckets.select(*partition, F.lag("_last").over(bucket_w).alias("_prev_last"), F.col("_first"))
     boundary = across.select(*partition, F.col("_prev_last.v").alias("prev"), F.col("_first.v").alias("value"))
     return inside.unionByName(boundary), buckets.select(*partition, BUCKET, "_rows")
 
@@ -150,7 +149,11 @@ def reboot_counts(df: DataFrame) -> DataFrame:
     rows = distinct_by_device_hour(usable, ["mac"])
     pairs, buckets = consecutive_pairs(rows, ["mac"], ["event_ts", "counter", "uptime"], "uptime")
     tally = buckets.select("mac", F.col("_rows").alias("rows"), F.lit(0).alias("falls")).unionByName(
-        pairs.select("mac", F.lit(0).cast("long").alias("rows"), F.when(F.col("value") < F.col("prev"), 1).otherwise(0).alias("falls"))
+        pairs.select(
+            "mac",
+            F.lit(0).cast("long").alias("rows"),
+            F.when(F.col("prev").isNotNull() & (F.col("value") < F.col("prev")), 1).otherwise(0).alias("falls"),
+        )
     )
     return tally.groupBy("mac").agg(
         F.sum("rows").cast("long").alias("reports"), F.sum("falls").cast("long").alias("reboots")
@@ -161,7 +164,7 @@ def msg_type_transitions(df: DataFrame) -> DataFrame:
     usable = df.where(F.col("event_ts").isNotNull() & F.col("msg_type").isNotNull())
     rows = distinct_by_device_hour(usable, ["mac"])
     pairs, _ = consecutive_pairs(rows, ["mac"], ["event_ts", "counter", "msg_type"], "msg_type")
-    return pairs.groupBy(F.col("prev").alias("from_type"), F.col("value").alias("to_type")).agg(
+    return pairs.where(F.col("prev").isNotNull()).groupBy(F.col("prev").alias("from_type"), F.col("value").alias("to_type")).agg(
         F.count(F.lit(1)).alias("n")
     )
 
@@ -170,7 +173,8 @@ def channel_zapping_daily(df: DataFrame) -> DataFrame:
     played = df.where(playing() & known_channel() & F.col("event_ts").isNotNull()).withColumn("day", _day("event_ts"))
     rows = distinct_by_device_hour(played, ["mac", "day"])
     pairs, _ = consecutive_pairs(rows, ["mac", "day"], ["event_ts", "counter", "channel_id"], "channel_id")
-    switches = pairs.select("mac", "day", F.when(F.col("prev") != F.col("value"), 1).otherwise(0).alias("switch"), F.lit(0).alias("channel"))
+    changed = F.col("prev").isNotNull() & (F.col("prev") != F.col("value"))
+    switches = pairs.select("mac", "day", F.when(changed, 1).otherwise(0).alias("switch"), F.lit(0).alias("channel"))
     channels = rows.select("mac", "day", "channel_id").distinct().select(
         "mac", "day", F.lit(0).alias("switch"), F.lit(1).alias("channel")
     )
@@ -242,3 +246,35 @@ def playback_quality_hourly(df: DataFrame) -> DataFrame:
         F.avg(F.when(mlr >= 0, mlr)).alias("mean_loss_rate"),
         F.avg(F.when(bitrate > 0, bitrate)).alias("mean_bitrate"),
     )
+
+
+SPELL_GAP_SECONDS = 600.0
+
+
+def channel_viewing_spells(df: DataFrame, max_gap_s: float = SPELL_GAP_SECONDS) -> DataFrame:
+    """Per channel: viewing spells, their total length and mean length in seconds.
+
+    A spell is a run of a device's consecutive playing reports (exact repeats
+    counted once, ordered by event time, counter, channel) on one channel,
+    each at most ``max_gap_s`` after the previous one; its length runs from
+    its first to its last report. Built from consecutive pairs, so a busy
+    device is spread over its hours like the other sequence queries.
+    """
+    played = df.where(playing() & known_channel() & F.col("event_ts").isNotNull())
+    rows = distinct_by_device_hour(played, ["mac"]).withColumn("_v", F.struct("channel_id", "event_ts"))
+    pairs, _ = consecutive_pairs(rows, ["mac"], ["event_ts", "counter", "channel_id"], "_v")
+    gap = (F.unix_micros(F.col("value.event_ts")) - F.unix_micros(F.col("prev.event_ts"))) / F.lit(1_000_000.0)
+    starts = (
+        F.col("prev").isNull()
+        | (F.col("prev.channel_id") != F.col("value.channel_id"))
+        | (gap > F.lit(max_gap_s))
+    )
+    steps = pairs.select(
+        F.col("value.channel_id").alias("channel_id"),
+        F.when(starts, 1).otherwise(0).alias("start"),
+        F.when(starts, F.lit(0.0)).otherwise(gap).alias("seconds"),
+    )
+    totals = steps.groupBy("channel_id").agg(
+        F.sum("start").cast("long").alias("spells"), F.sum("seconds").alias("viewing_seconds")
+    )
+    return totals.select("channel_id", "spells", "viewing_seconds", (F.col("viewing_seconds") / F.col("spells")).alias("mean_spell_seconds"))

@@ -390,3 +390,28 @@ SELECT channel_id, date_trunc('hour', event_ts) AS hour, count(*) AS reports,
        {sig('avg(CASE WHEN cur_bitrate > 0 THEN CAST(cur_bitrate AS DOUBLE) END)')} AS mean_bitrate
 FROM stb_reports WHERE stream_type = 'M' AND channel_id >= 0 AND event_ts IS NOT NULL GROUP BY 1, 2
 """
+
+
+def channel_viewing_spells(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per channel: viewing spells (same channel, reports at most ten minutes apart) and their lengths."""
+    out = activity.channel_viewing_spells(reports(spark, sf_dir))
+    return rounded(out, ["viewing_seconds", "mean_spell_seconds"])
+
+
+_GAP = "(epoch_us(event_ts) - epoch_us(prev_ts)) / 1000000.0"
+CHANNEL_VIEWING_SPELLS_SQL = f"""
+WITH rows AS (SELECT DISTINCT * FROM stb_reports WHERE stream_type = 'M' AND channel_id >= 0 AND event_ts IS NOT NULL),
+seq AS (
+  SELECT channel_id, event_ts,
+         lag(channel_id) OVER w AS prev_channel, lag(event_ts) OVER w AS prev_ts
+  FROM rows WINDOW w AS (PARTITION BY mac ORDER BY event_ts, counter, channel_id)),
+steps AS (
+  SELECT channel_id,
+         (prev_channel IS NULL OR prev_channel <> channel_id OR {_GAP} > 600.0) AS start,
+         {_GAP} AS gap
+  FROM seq)
+SELECT channel_id, count(*) FILTER (WHERE start) AS spells,
+       {sig('sum(CASE WHEN start THEN 0.0 ELSE gap END)')} AS viewing_seconds,
+       {sig('sum(CASE WHEN start THEN 0.0 ELSE gap END) / count(*) FILTER (WHERE start)')} AS mean_spell_seconds
+FROM steps GROUP BY channel_id
+"""
