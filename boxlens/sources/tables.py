@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,12 +46,19 @@ def read_log_text(spark: SparkSession, folder: str) -> DataFrame:
     return text.select(F.url_decode(relative).alias("source_file"), F.col("value").alias("line"))
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isFile())
+
+
 def _stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None) -> DataFrame:
+    """A file stream over ``path``: a folder (or glob) of arriving files, or one file."""
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if os.path.isfile(path):
-        folder, name = os.path.split(path)
+    if "*" not in path and _is_file(spark, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
