@@ -48,3 +48,16 @@ def test_cluster_join_is_broadcast(spark, small_dir):
     text = plan(df)
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
     assert "SortMergeJoin" not in text
+
+
+def test_scans_do_not_grow_with_clusters(spark, small_dir):
+    from boxlens.operators import clustering as ops
+
+    df = common.reports(spark, small_dir)
+    for k in (2, 4, 8):
+        assert plan(ops.device_weights(df, k)).count("FileScan") == 1
+        assert plan(ops.value_weights(ops.vocabulary(ops.attribute_counts(df)), k)).count("FileScan") == 1
+
+
+def test_frequencies_are_one_scan(spark, small_dir):
+    assert plan(reports.category_frequencies(spark, small_dir)).count("FileScan") == 1
