@@ -13,13 +13,15 @@ which keeps both sum-to-one constraints. Steps repeat until no weight moves
 by more than a tolerance.
 
 Weights are held as arrays of K doubles per key. The count table is
-hash-partitioned by device once and checkpointed, so each step only moves
-the device weights (one row per device) to it and sums per device without
-another shuffle of the counts. J (one row per vocabulary value) is broadcast
-after its size is counted. Each step's new Q and J, with how far each key
-moved, are written as one table in the shared work folder and read back:
-one job per step, a lineage that never grows, a lost executor costs at most
-the current step, and a stopped fit resumes from its newest round.
+hash-partitioned by device once and checkpointed; each step reads it once,
+joins the device weights (one row per device) and the broadcast value
+weights (one row per vocabulary value, size counted first), and sums the
+spread counts per device and per value in one aggregation that combines
+partially on each task, so only per-key partial sums are shuffled, never
+the counts. Each step's new Q and J, with how far each key moved, are
+written as one table in the shared work folder and read back: one job per
+step, a lineage that never grows, a lost executor costs at most the current
+step, and a stopped fit resumes from its newest round.
 """
 
 from __future__ import annotations
@@ -85,46 +87,51 @@ def _moved(new: Column, old: Column) -> Column:
     return F.array_max(F.zip_with(new, old, lambda a, b: F.abs(a - b)))
 
 
-def update_devices(counts: DataFrame, q: DataFrame, j: DataFrame, k: int, entity: str = "mac") -> DataFrame:
-    """New device weights (entity, qa) and how far each moved (``_change``)."""
-    r = _responsibilities(counts, q, j, entity)
-    new = r.groupBy(entity).agg(_array_sums(k).alias("qa"), _first_array("qa", k).alias("_old"))
-    return new.select(entity, "qa", _moved(F.col("qa"), F.col("_old")).alias("_change"))
-
-
-def update_values(counts: DataFrame, q: DataFrame, j: DataFrame, k: int, entity: str = "mac") -> DataFrame:
-    """New value weights (attribute, value, ja) and how far each moved (``_change``)."""
-    r = _responsibilities(counts, q, j, entity)
-    new = r.groupBy(*VALUE_KEYS).agg(_array_sums(k).alias("ja"), _first_array("ja", k).alias("_old"))
-    return new.select(*VALUE_KEYS, "ja", _moved(F.col("ja"), F.col("_old")).alias("_change"))
-
-
 def _round_rows(counts: DataFrame, q: DataFrame, j: DataFrame, k: int, entity: str, update_j: bool) -> DataFrame:
     """One round as one table: new Q rows and new J rows, each with how far it moved.
 
-    The previous weights travel with the joined rows, so the change is
-    computed inside the same aggregations, without joining old and new.
+    The responsibilities are computed once: every joined count is stacked
+    into a device entry and a value entry, and a single aggregation (combined
+    partially on each task) sums both, so each round reads the count table
+    once. The previous weights travel with the joined rows, so the change is
+    computed in the same aggregation, without joining old and new weights.
     """
-    rows = update_devices(counts, q, j, k, entity).select(
-        F.lit("q").alias("_table"),
-        F.col(entity).alias("_k1"),
-        F.lit(None).cast("string").alias("_k2"),
-        F.col("qa").alias("_w"),
-        F.coalesce("_change", F.lit(float("inf"))).alias("_change"),
-    )
+    r = _responsibilities(counts, q, j, entity)
+    no_key = F.lit(None).cast("string")
+    entries = [
+        F.struct(
+            F.lit("q").alias("_table"),
+            F.col(entity).cast("string").alias("_k1"),
+            no_key.alias("_k2"),
+            F.col("r").alias("r"),
+            F.col("qa").alias("_prev"),
+        )
+    ]
     if update_j:
-        new_j = update_values(counts, q, j, k, entity)
-    else:
-        new_j = j.select(*VALUE_KEYS, "ja", F.lit(0.0).alias("_change"))
-    return rows.unionByName(
-        new_j.select(
+        entries.append(
+            F.struct(
+                F.lit("j").alias("_table"),
+                F.col("attribute").alias("_k1"),
+                F.col("value").alias("_k2"),
+                F.col("r").alias("r"),
+                F.col("ja").alias("_prev"),
+            )
+        )
+    stacked = r.select(F.inline(F.array(*entries)))
+    grouped = stacked.groupBy("_table", "_k1", "_k2").agg(_array_sums(k).alias("_w"), _first_array("_prev", k).alias("_old"))
+    rows = grouped.select(
+        "_table", "_k1", "_k2", "_w", F.coalesce(_moved(F.col("_w"), F.col("_old")), F.lit(float("inf"))).alias("_change")
+    )
+    if not update_j:
+        kept = j.select(
             F.lit("j").alias("_table"),
             F.col("attribute").alias("_k1"),
             F.col("value").alias("_k2"),
             F.col("ja").alias("_w"),
-            F.coalesce("_change", F.lit(float("inf"))).alias("_change"),
+            F.lit(0.0).alias("_change"),
         )
-    )
+        rows = rows.unionByName(kept)
+    return rows
 
 
 def read_round(spark, folder: str, entity: str = "mac"):
