@@ -52,7 +52,13 @@ def run_msg_type_windows(lines: DataFrame, table: str, checkpoint: str) -> None:
 def stream_msg_type_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     table, checkpoint = _folders(spark, "stream_msg_type_windows")
     run_msg_type_windows(_log_stream(spark, sf_dir), table, checkpoint)
-    return read_changelog(spark, table, ["window_start", "msg_type"]).select("window_start", "window_end", "msg_type", "n")
+    return read_msg_type_windows(spark, table)
+
+
+def read_msg_type_windows(spark: SparkSession, table: str) -> DataFrame:
+    """Current counts per (window, message type) of a table kept by :func:`run_msg_type_windows`."""
+    partial = read_changelog(spark, table, ["window_start", "msg_type", "seen_start"])
+    return ops.msg_type_window_totals(partial).select("window_start", "window_end", "msg_type", "n")
 
 
 STREAM_MSG_TYPE_WINDOWS_SQL = f"""

@@ -16,6 +16,7 @@ from boxlens.operators.clustering import attribute_counts
 
 LATE_AFTER = "1 hour"
 WINDOW = "5 minutes"
+WINDOW_SECONDS = 300
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
@@ -43,20 +44,32 @@ def msg_type_windows(lines: DataFrame) -> DataFrame:
     """Valid lines per 5-minute event-time window and message type, late lines dropped.
 
     A line counts only if it was collected at most an hour after its event
-    time. The event-time watermark trails by the same hour, so state for a
-    window is dropped once no line that could still count can arrive.
+    time. State is bounded by a watermark on ``seen``, the earlier of event
+    and collection time, trailing by the same hour: lines arrive in
+    collection order, so no line that still counts is ever behind it, and a
+    box whose clock runs ahead cannot push it forward. Counts are kept per
+    (window, message type, window of ``seen``); :func:`msg_type_window_totals`
+    adds up the partial counts of one window.
     """
     valid = ingest.valid_rows(parsed_lines(lines))
     timely = valid.where(F.col("event_ts").isNotNull() & _arrived_in_time("collected_at"))
-    counted = timely.withWatermark("event_ts", LATE_AFTER).groupBy(F.window("event_ts", WINDOW), "msg_type").count()
+    seen = timely.withColumn("_seen", F.least("event_ts", "collected_at")).withWatermark("_seen", LATE_AFTER)
+    start = F.timestamp_seconds(F.floor(F.unix_seconds("event_ts") / WINDOW_SECONDS) * WINDOW_SECONDS)
+    counted = seen.groupBy(start.alias("window_start"), "msg_type", F.window("_seen", WINDOW).alias("_seen_window")).count()
     return counted.select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
+        "window_start",
+        (F.col("window_start") + F.expr(f"INTERVAL {WINDOW}")).alias("window_end"),
         "msg_type",
+        F.col("_seen_window.start").alias("seen_start"),
         F.col("count").alias("n"),
     )
 
 
+def msg_type_window_totals(partial_counts: DataFrame) -> DataFrame:
+    """Totals per (window, message type) from the partial counts of :func:`msg_type_windows`."""
+    return partial_counts.groupBy("window_start", "window_end", "msg_type").agg(F.sum("n").cast("long").alias("n"))
+
+
 def attribute_count_updates(lines: DataFrame) -> DataFrame:
     """The count table N over valid lines, as a running aggregation (no row is dropped)."""
     valid = ingest.valid_rows(parsed_lines(lines))

@@ -54,10 +54,26 @@ def test_msg_type_windows_drop_late_lines_and_resume(spark):
     more = _rows(10, [line()], "made-up/3.log")
     _write_file(spark, landing, "part2", late + more)
     streams.run_msg_type_windows(sources.stream_log_lines(spark, landing + "/*"), table, checkpoint)
-    out = {(r.window_start, r.msg_type): r.n for r in read_changelog(spark, table, ["window_start", "msg_type"]).collect()}
+    out = {(r.window_start, r.msg_type): r.n for r in streams.read_msg_type_windows(spark, table).collect()}
     assert out == {(dt.datetime(2021, 9, 23, 10, 10), "K"): 2, (dt.datetime(2021, 9, 23, 10, 10), "Z"): 1}
 
 
+def test_msg_type_windows_count_boxes_with_fast_clocks(spark):
+    work = tempfile.mkdtemp(prefix="boxlens-stream-")
+    landing, table, checkpoint = (os.path.join(work, d) for d in ("landing", "table", "checkpoint"))
+    os.makedirs(landing)
+    # Made-up box whose clock runs a day ahead: it counts (collected before its event time) and
+    # must not advance the state bound past the other boxes' lines.
+    ahead = [("made-up/1.log", 1, dt.datetime(2021, 9, 23, 10, 12), line(t3="24/09/2021"))]
+    _write_file(spark, landing, "part1", ahead)
+    streams.run_msg_type_windows(sources.stream_log_lines(spark, landing + "/*"), table, checkpoint)
+    normal = _rows(1, [line(), line()], "made-up/2.log")
+    _write_file(spark, landing, "part2", normal)
+    streams.run_msg_type_windows(sources.stream_log_lines(spark, landing + "/*"), table, checkpoint)
+    out = {(r.window_start, r.msg_type): r.n for r in streams.read_msg_type_windows(spark, table).collect()}
+    assert out == {(dt.datetime(2021, 9, 24, 10, 10), "K"): 1, (dt.datetime(2021, 9, 23, 10, 10), "K"): 2}
+
+
 def test_device_last_state_keeps_latest_event(spark):
     work = tempfile.mkdtemp(prefix="boxlens-stream-")
     landing, table, checkpoint = (os.path.join(work, d) for d in ("landing", "table", "checkpoint"))
