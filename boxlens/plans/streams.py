@@ -129,9 +129,13 @@ def run_channel_viewers(reports: DataFrame, table: str, checkpoint: str) -> None
 def stream_channel_viewers(spark: SparkSession, sf_dir: str) -> DataFrame:
     table, checkpoint = _folders(spark, "stream_channel_viewers")
     run_channel_viewers(_report_stream(spark, sf_dir), table, checkpoint)
-    return read_changelog(spark, table, ["channel_id", "window_start"]).select(
-        "channel_id", "window_start", "window_end", "devices"
-    )
+    return read_channel_viewers(spark, table)
+
+
+def read_channel_viewers(spark: SparkSession, table: str) -> DataFrame:
+    """Current distinct devices per (channel, window) of a table kept by :func:`run_channel_viewers`."""
+    partial = read_changelog(spark, table, ["channel_id", "window_start", "seen_start"])
+    return ops.channel_viewer_totals(partial).select("channel_id", "window_start", "window_end", "devices")
 
 
 STREAM_CHANNEL_VIEWERS_SQL = """

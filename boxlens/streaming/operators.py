@@ -40,6 +40,11 @@ def _arrived_in_time(arrival: str) -> F.Column:
     return F.col(arrival) <= F.col("event_ts") + F.expr(f"INTERVAL {LATE_AFTER}")
 
 
+def _window_start(ts: str) -> F.Column:
+    """Start of the 5-minute window (aligned to 00:00 UTC) holding ``ts``."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / WINDOW_SECONDS) * WINDOW_SECONDS)
+
+
 def msg_type_windows(lines: DataFrame) -> DataFrame:
     """Valid lines per 5-minute event-time window and message type, late lines dropped.
 
@@ -54,8 +59,7 @@ def msg_type_windows(lines: DataFrame) -> DataFrame:
     valid = ingest.valid_rows(parsed_lines(lines))
     timely = valid.where(F.col("event_ts").isNotNull() & _arrived_in_time("collected_at"))
     seen = timely.withColumn("_seen", F.least("event_ts", "collected_at")).withWatermark("_seen", LATE_AFTER)
-    start = F.timestamp_seconds(F.floor(F.unix_seconds("event_ts") / WINDOW_SECONDS) * WINDOW_SECONDS)
-    counted = seen.groupBy(start.alias("window_start"), "msg_type", F.window("_seen", WINDOW).alias("_seen_window")).count()
+    counted = seen.groupBy(_window_start("event_ts").alias("window_start"), "msg_type", F.window("_seen", WINDOW).alias("_seen_window")).count()
     return counted.select(
         "window_start",
         (F.col("window_start") + F.expr(f"INTERVAL {WINDOW}")).alias("window_end"),
@@ -96,18 +100,36 @@ def landed_reports(reports: DataFrame, watermark: str = "1 hour") -> DataFrame:
 
 
 def channel_viewers(reports: DataFrame) -> DataFrame:
-    """Distinct devices playing each channel per 5-minute window, late reports dropped."""
+    """Devices playing each channel per 5-minute event-time window, late reports dropped.
+
+    A report counts only if it landed at most an hour after its event time.
+    As in :func:`msg_type_windows`, state is bounded by a watermark on the
+    earlier of event and landing time; each (channel, window, window of that
+    time) keeps its set of devices, and :func:`channel_viewer_totals` counts
+    the union of a window's sets.
+    """
     played = reports.where(
         (F.col("stream_type") == "M") & (F.col("channel_id") >= 0) & F.col("event_ts").isNotNull() & _arrived_in_time("landed_at")
     )
-    counted = played.withWatermark("event_ts", LATE_AFTER).groupBy(F.window("event_ts", WINDOW), "channel_id").agg(
-        F.size(F.collect_set("mac")).cast("long").alias("devices")
-    )
-    return counted.select(
-        "channel_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "devices"
+    seen = played.withColumn("_seen", F.least("event_ts", "landed_at")).withWatermark("_seen", LATE_AFTER)
+    grouped = seen.groupBy(
+        "channel_id", _window_start("event_ts").alias("window_start"), F.window("_seen", WINDOW).alias("_seen_window")
+    ).agg(F.collect_set("mac").alias("macs"))
+    return grouped.select(
+        "channel_id",
+        "window_start",
+        (F.col("window_start") + F.expr(f"INTERVAL {WINDOW}")).alias("window_end"),
+        F.col("_seen_window.start").alias("seen_start"),
+        "macs",
     )
 
 
+def channel_viewer_totals(partial_sets: DataFrame) -> DataFrame:
+    """Distinct devices per (channel, window) from the partial sets of :func:`channel_viewers`."""
+    macs = partial_sets.select("channel_id", "window_start", "window_end", F.explode("macs").alias("mac"))
+    return macs.groupBy("channel_id", "window_start", "window_end").agg(F.count_distinct("mac").alias("devices"))
+
+
 def parse_error_rate(lines: DataFrame) -> DataFrame:
     """Lines and malformed lines per hour of collection time."""
     parsed = parsed_lines(lines)

@@ -117,3 +117,26 @@ def test_report_landing_drops_repeats_across_batches(spark):
     streams.run_report_landing(sources.stream_reports(spark, landing + "/*"), table, checkpoint)
     out = spark.read.schema(REPORT_SCHEMA).parquet(table)
     assert out.count() == 3
+
+
+def test_channel_viewers_union_devices_across_partial_sets(spark):
+    from boxlens.layout import REPORT_SCHEMA
+    from boxlens.operators import ingest
+
+    work = tempfile.mkdtemp(prefix="boxlens-stream-")
+    landing, table, checkpoint = (os.path.join(work, d) for d in ("landing", "table", "checkpoint"))
+    os.makedirs(landing)
+
+    def reports_of(rows):
+        typed = ingest.telemetry(spark.createDataFrame(rows, LOG_LINE_SCHEMA))
+        return typed.drop("source_file", "line_no").withColumnRenamed("collected_at", "landed_at").select(REPORT_SCHEMA.fieldNames())
+
+    # Made-up box with a clock a day ahead, then two boxes on time; one box reports twice.
+    ahead = [("made-up/1.log", 1, dt.datetime(2021, 9, 23, 10, 12), line(t3="24/09/2021"))]
+    reports_of(ahead).coalesce(1).write.parquet(os.path.join(landing, "part1"))
+    streams.run_channel_viewers(sources.stream_reports(spark, landing + "/*"), table, checkpoint)
+    on_time = _rows(1, [line(), line(t6="02:00:00:00:00:02"), line(t0="9")], "made-up/2.log")
+    reports_of(on_time).coalesce(1).write.parquet(os.path.join(landing, "part2"))
+    streams.run_channel_viewers(sources.stream_reports(spark, landing + "/*"), table, checkpoint)
+    out = {(r.window_start, r.devices) for r in streams.read_channel_viewers(spark, table).collect()}
+    assert out == {(dt.datetime(2021, 9, 24, 10, 10), 1), (dt.datetime(2021, 9, 23, 10, 10), 2)}
