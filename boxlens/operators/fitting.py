@@ -258,7 +258,7 @@ def fold_in(
     jv = j.select(F.col("attribute").alias("_j_attribute"), F.col("value").alias("_j_value"), "ja")
     cond = (counts["attribute"] == jv["_j_attribute"]) & counts["value"].eqNullSafe(jv["_j_value"])
     observed = counts.join(F.broadcast(jv), cond).select(entity, F.col("n").cast("double").alias("n"), "ja")
-    per_device = observed.groupBy(entity).agg(F.collect_list("n").alias("ns"), F.collect_list("ja").alias("jas"))
+    per_device = observed.groupBy(entity).agg(F.collect_list(F.struct("n", "ja")).alias("obs"))
     schema = f"{entity} string, qa array<double>"
 
     def fit_block(batches):
@@ -268,9 +268,10 @@ def fold_in(
         for pdf in batches:
             for start in range(0, len(pdf), FOLD_BLOCK):
                 block = pdf.iloc[start : start + FOLD_BLOCK]
-                yield pd.DataFrame(
-                    {entity: block[entity].to_numpy(), "qa": list(_fold_block(np, block["ns"], block["jas"], k, iterations, tolerance))}
-                )
+                ns = [[o["n"] for o in obs] for obs in block["obs"]]
+                jas = [[o["ja"] for o in obs] for obs in block["obs"]]
+                weights = _fold_block(np, ns, jas, k, iterations, tolerance)
+                yield pd.DataFrame({entity: block[entity].to_numpy(), "qa": weights})
 
     return per_device.mapInPandas(fit_block, schema)
 
