@@ -40,6 +40,7 @@ def _value(field: Field, tokens: Column) -> Column:
 
 
 def _typed(field: Field, tokens: Column) -> Column:
+    """The field's value with its own token check: NULL exactly when the token breaks its rule."""
     tok = F.get(tokens, field.token)
     if field.kind == "int":
         value = parsing.int_token(tok)
@@ -128,8 +129,9 @@ def telemetry(lines: DataFrame) -> DataFrame:
 def fail_on_malformed(parsed: DataFrame, keep: tuple[str, ...] = ORIGIN_COLUMNS) -> DataFrame:
     """The typed table, raising a task error naming the first malformed line a task meets.
 
-    The check sits in the same projection as the output columns, so writing
-    the result fails the job, and no separate validation scan is needed.
+    The check is a filter in the same pass that produces the rows (a filter
+    cannot be pruned away like an unused column), so writing the result
+    fails the job and no separate validation scan is needed.
     """
     origin = F.concat_ws(":", *[F.coalesce(F.col(c).cast("string"), F.lit("?")) for c in keep[:2]])
     message = F.concat(F.lit("malformed log line "), origin, F.lit(" ("), F.col(REASON), F.lit(")"))
