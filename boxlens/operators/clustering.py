@@ -141,11 +141,21 @@ def weight_violations(
     return joined.where(bad).select(*[expected[c] for c in key_cols], n_rows, total)
 
 
-def assert_weights_sum_to_one(keys: DataFrame, weights: DataFrame, key_cols: Sequence[str], what: str) -> None:
-    """Raise ``ValueError`` naming a few offending keys unless every key's weights sum to one."""
-    bad = weight_violations(keys, weights, key_cols).limit(5).collect()
-    if bad:
-        raise ValueError(f"{what} weights do not sum to one for {len(bad)}+ keys, e.g. {[tuple(r) for r in bad]}")
+def assert_weights_sum_to_one(checks) -> None:
+    """Raise ``ValueError`` naming a few offending keys unless every key's weights sum to one.
+
+    ``checks`` lists (what, keys, weights, key_cols); all are checked in one
+    job, which stops after the first few violations.
+    """
+    found = None
+    for what, keys, weights, key_cols in checks:
+        bad = weight_violations(keys, weights, key_cols).select(
+            F.lit(what).alias("what"), F.to_json(F.struct(*key_cols)).alias("key"), "n_rows", "total"
+        )
+        found = bad if found is None else found.unionByName(bad)
+    rows = found.limit(5).collect() if found is not None else []
+    if rows:
+        raise ValueError(f"weights do not sum to one, e.g. {[tuple(r) for r in rows]}")
 
 
 def stored_joint_weights(device_mix: DataFrame, value_mix: DataFrame) -> DataFrame:

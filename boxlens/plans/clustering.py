@@ -283,8 +283,9 @@ def build_clustering_tables(
     sinks.write_parquet(j, f"{output}/value_weights")
     q = spark.read.parquet(f"{output}/device_weights")
     j = spark.read.parquet(f"{output}/value_weights")
-    clustering.assert_weights_sum_to_one(n.select("mac").distinct(), q, ["mac"], "device")
-    clustering.assert_weights_sum_to_one(vocab, j, ["attribute", "value"], "value")
+    clustering.assert_weights_sum_to_one(
+        [("device", n.select("mac").distinct(), q, ["mac"]), ("value", vocab, j, ["attribute", "value"])]
+    )
     sinks.write_parquet(clustering.joint_weights(q, j), f"{output}/joint_weights")
     return spark.read.parquet(f"{output}/joint_weights")
 

@@ -112,3 +112,12 @@ def test_attribute_counts_sum_to_rows(spark):
     assert totals == {"msg_type": 3, "stream_type": 3, "agent_version": 3, "player_url": 3}
     assert n.where("mac = 'm1' AND attribute = 'player_url' AND value = 'X'").first().n == 2
     assert n.where("attribute = 'agent_version' AND value IS NULL").count() == 1
+
+
+def test_sum_check_raises_with_examples(spark):
+    keys = spark.createDataFrame([("a",), ("b",)], "mac string")
+    good = spark.createDataFrame([("a", 1, 1.0), ("b", 1, 0.5), ("b", 2, 0.5)], "mac string, cluster int, weight double")
+    clustering.assert_weights_sum_to_one([("device", keys, good, ["mac"])])
+    bad = good.where("NOT (mac = 'b' AND cluster = 2)")
+    with pytest.raises(ValueError, match="other"):
+        clustering.assert_weights_sum_to_one([("device", keys, good, ["mac"]), ("other", keys, bad, ["mac"])])
