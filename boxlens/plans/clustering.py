@@ -171,6 +171,7 @@ FROM device_mix d LEFT JOIN value_mix v ON d.cluster = v.cluster
 
 
 def stored_device_value_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stored device weights times stored value weights, summed over clusters per (device, value)."""
     return rounded(
         clustering.stored_device_value_scores(device_mix(spark, sf_dir), value_mix(spark, sf_dir)), ["score"]
     )
@@ -197,6 +198,7 @@ WHERE rn = 1
 
 
 def cluster_sizes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per stored cluster: expected devices (sum of weights) and devices assigned to it."""
     return rounded(clustering.cluster_sizes(device_mix(spark, sf_dir)), ["expected_devices"])
 
 

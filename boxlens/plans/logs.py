@@ -195,6 +195,7 @@ def write_partitioned_telemetry(telemetry: DataFrame, table: str) -> DataFrame:
 
 
 def partitioned_telemetry_write(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write typed rows partitioned by event date (touched dates only); return rows per date."""
     table = run_folder(spark, "partitioned_telemetry")
     return write_partitioned_telemetry(log_telemetry(spark, sf_dir), table)
 

@@ -34,6 +34,7 @@ PROFILE_VALID_SQL = "\nUNION ALL\n".join(summary_select(m, valid_expr(m), "stb_r
 
 
 def profile_valid_by_region(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sentinel-aware summaries of the 20 measures for each region."""
     return rounded(profiling.valid_profile(reports(spark, sf_dir), group_by=["region_id"]), STATS)
 
 
@@ -43,6 +44,7 @@ PROFILE_VALID_BY_REGION_SQL = "\nUNION ALL\n".join(
 
 
 def profile_valid_by_version(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sentinel-aware summaries of the 20 measures for each agent version."""
     return rounded(profiling.valid_profile(reports(spark, sf_dir), group_by=["agent_version"]), STATS)
 
 
@@ -52,6 +54,7 @@ PROFILE_VALID_BY_VERSION_SQL = "\nUNION ALL\n".join(
 
 
 def profile_valid_by_device(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sentinel-aware summaries of the 20 measures for each device."""
     return rounded(profiling.valid_profile(reports(spark, sf_dir), group_by=["mac"]), STATS)
 
 
@@ -164,6 +167,7 @@ STATISTICS_REPORT_SQL = _report_sql("stb_reports")
 
 
 def distinct_devices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every distinct device (mac as written) that sent a typed report."""
     return devices.distinct_devices(reports(spark, sf_dir))
 
 
@@ -196,6 +200,7 @@ WHERE r.mac IN (SELECT mac FROM (SELECT mac, count(*) AS n FROM stb_reports GROU
 
 
 def hourly_msg_type_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Reports per UTC hour of device time and message type."""
     return activity.hourly_msg_type_counts(reports(spark, sf_dir))
 
 
@@ -206,6 +211,7 @@ FROM stb_reports WHERE event_ts IS NOT NULL GROUP BY 1, 2
 
 
 def daily_device_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per device and day: reports, playing reports, channels watched, first and last report time."""
     return activity.daily_device_activity(reports(spark, sf_dir))
 
 
@@ -219,6 +225,7 @@ FROM stb_reports WHERE event_ts IS NOT NULL GROUP BY 1, 2
 
 
 def channel_hourly_audience(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per channel and hour: distinct devices playing it and playing reports."""
     return activity.channel_hourly_audience(reports(spark, sf_dir))
 
 
@@ -229,6 +236,7 @@ FROM stb_reports WHERE stream_type = 'M' AND channel_id >= 0 AND event_ts IS NOT
 
 
 def clock_skew_by_device(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per device: count, min, max and mean of server time minus device time, in seconds."""
     return rounded(activity.clock_skew_by_device(reports(spark, sf_dir)), ["min_skew", "max_skew", "mean_skew"])
 
 
@@ -241,6 +249,7 @@ FROM stb_reports WHERE event_ts IS NOT NULL AND server_ts IS NOT NULL GROUP BY m
 
 
 def device_identity_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Devices seen with more than one account number, address or region."""
     return activity.device_identity_conflicts(reports(spark, sf_dir))
 
 
@@ -254,6 +263,7 @@ WHERE accounts > 1 OR ips > 1 OR regions > 1
 
 
 def play_session_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per device and play session: reports, time span, channels and decoding errors."""
     return activity.play_session_summary(reports(spark, sf_dir))
 
 
@@ -266,6 +276,7 @@ FROM stb_reports WHERE play_session >= 0 GROUP BY 1, 2
 
 
 def reboot_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per device: reports used and how often uptime fell between consecutive reports."""
     return activity.reboot_counts(reports(spark, sf_dir))
 
 
@@ -277,6 +288,7 @@ SELECT mac, count(*) AS reports, count(*) FILTER (WHERE uptime < prev) AS reboot
 
 
 def msg_type_transitions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Counts of consecutive message-type pairs per device, over all devices."""
     return activity.msg_type_transitions(reports(spark, sf_dir))
 
 
@@ -288,6 +300,7 @@ SELECT prev AS from_type, msg_type AS to_type, count(*) AS n FROM seq WHERE prev
 
 
 def channel_zapping_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per device and day: channel switches between consecutive playing reports, and channels."""
     return activity.channel_zapping_daily(reports(spark, sf_dir))
 
 
@@ -303,6 +316,7 @@ FROM seq GROUP BY 1, 2
 
 
 def account_device_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per service account: distinct devices and reports."""
     return activity.account_device_counts(reports(spark, sf_dir))
 
 
@@ -313,6 +327,7 @@ FROM stb_reports WHERE service_account_number IS NOT NULL AND service_account_nu
 
 
 def channel_error_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per channel: playing reports, decode, data and buffer errors, and mean known bitrate."""
     return rounded(activity.channel_error_totals(reports(spark, sf_dir)), ["mean_bitrate"])
 
 
@@ -327,6 +342,7 @@ FROM stb_reports WHERE stream_type = 'M' AND channel_id >= 0 GROUP BY 1
 
 
 def late_arrival_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per day of device time: reports, reports landing over an hour late, longest delay."""
     return rounded(activity.late_arrival_profile(reports(spark, sf_dir)), ["max_delay"])
 
 
@@ -339,6 +355,7 @@ FROM stb_reports WHERE event_ts IS NOT NULL GROUP BY 1
 
 
 def region_device_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per region: distinct devices, reports and playing reports."""
     return activity.region_device_counts(reports(spark, sf_dir))
 
 
@@ -350,6 +367,7 @@ FROM stb_reports GROUP BY 1
 
 
 def version_adoption_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per day and agent version: distinct devices and reports."""
     return activity.version_adoption_daily(reports(spark, sf_dir))
 
 
@@ -365,14 +383,17 @@ def approx_distinct_devices(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_distinct_per_column(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Estimated distinct values of each identifier column (HyperLogLog++)."""
     return approx.approx_distinct_per_column(reports(spark, sf_dir))
 
 
 def approx_measure_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Valid-reading counts and approximate 50th, 90th and 99th percentiles of the 20 measures."""
     return approx.approx_measure_quantiles(reports(spark, sf_dir))
 
 
 def approx_top_channels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The twenty channels with the most playing reports, in one partially aggregated pass."""
     return approx.approx_top_channels(reports(spark, sf_dir), 20)
 
 

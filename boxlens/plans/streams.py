@@ -37,6 +37,7 @@ def run_incremental_ingest(lines: DataFrame, table: str, checkpoint: str) -> Non
 
 
 def incremental_log_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ingest the log as a restartable stream; return the typed rows appended."""
     table, checkpoint = _folders(spark, "incremental_log_ingest")
     run_incremental_ingest(_log_stream(spark, sf_dir), table, checkpoint)
     return read_ingested(spark, table)
@@ -50,6 +51,7 @@ def run_msg_type_windows(lines: DataFrame, table: str, checkpoint: str) -> None:
 
 
 def stream_msg_type_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Valid lines per five-minute window and message type, lines over an hour late dropped."""
     table, checkpoint = _folders(spark, "stream_msg_type_windows")
     run_msg_type_windows(_log_stream(spark, sf_dir), table, checkpoint)
     return read_msg_type_windows(spark, table)
@@ -74,6 +76,7 @@ def run_attribute_counts(lines: DataFrame, table: str, checkpoint: str) -> None:
 
 
 def stream_attribute_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The count table N kept current as log lines stream in."""
     table, checkpoint = _folders(spark, "stream_attribute_counts")
     run_attribute_counts(_log_stream(spark, sf_dir), table, checkpoint)
     return read_changelog(spark, table, ["mac", "attribute", "value"]).select("mac", "attribute", "value", "n")
@@ -93,6 +96,7 @@ def run_device_last_state(lines: DataFrame, table: str, checkpoint: str) -> None
 
 
 def stream_device_last_state(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each device's latest report, upserted as log lines stream in."""
     table, checkpoint = _folders(spark, "stream_device_last_state")
     run_device_last_state(_log_stream(spark, sf_dir), table, checkpoint)
     cols = ["mac", "event_ts", "msg_type", "stream_type", "player_url", "agent_version", "collected_at"]
@@ -113,6 +117,7 @@ def run_report_landing(reports: DataFrame, table: str, checkpoint: str) -> None:
 
 
 def stream_report_landing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Typed reports landed as a stream with exact repeats dropped."""
     table, checkpoint = _folders(spark, "stream_report_landing")
     stream = _report_stream(spark, sf_dir)
     run_report_landing(stream, table, checkpoint)
@@ -127,6 +132,7 @@ def run_channel_viewers(reports: DataFrame, table: str, checkpoint: str) -> None
 
 
 def stream_channel_viewers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Distinct devices playing each channel per five-minute window, late reports dropped."""
     table, checkpoint = _folders(spark, "stream_channel_viewers")
     run_channel_viewers(_report_stream(spark, sf_dir), table, checkpoint)
     return read_channel_viewers(spark, table)
@@ -152,6 +158,7 @@ def run_parse_error_rate(lines: DataFrame, table: str, checkpoint: str) -> None:
 
 
 def stream_parse_error_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Lines and malformed lines per hour of collection time, as the log streams in."""
     table, checkpoint = _folders(spark, "stream_parse_error_rate")
     run_parse_error_rate(_log_stream(spark, sf_dir), table, checkpoint)
     return read_changelog(spark, table, ["hour"]).select("hour", "lines", "malformed")
