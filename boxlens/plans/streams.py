@@ -128,7 +128,8 @@ STREAM_REPORT_LANDING_SQL = "SELECT DISTINCT * FROM stb_reports"
 
 
 def run_channel_viewers(reports: DataFrame, table: str, checkpoint: str) -> None:
-    run_until_caught_up(start_update_stream(ops.channel_viewers(reports), table, checkpoint))
+    """Append the (channel, window, device) rows of a report stream to ``table``."""
+    run_until_caught_up(start_append_stream(ops.channel_viewers(reports), table, checkpoint))
 
 
 def stream_channel_viewers(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -140,8 +141,9 @@ def stream_channel_viewers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def read_channel_viewers(spark: SparkSession, table: str) -> DataFrame:
     """Current distinct devices per (channel, window) of a table kept by :func:`run_channel_viewers`."""
-    partial = read_changelog(spark, table, ["channel_id", "window_start", "seen_start"])
-    return ops.channel_viewer_totals(partial).select("channel_id", "window_start", "window_end", "devices")
+    schema = "channel_id int, window_start timestamp, window_end timestamp, mac string"
+    rows = spark.read.schema(schema).parquet(table)
+    return ops.channel_viewer_totals(rows).select("channel_id", "window_start", "window_end", "devices")
 
 
 STREAM_CHANNEL_VIEWERS_SQL = """

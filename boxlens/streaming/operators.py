@@ -100,34 +100,34 @@ def landed_reports(reports: DataFrame, watermark: str = "1 hour") -> DataFrame:
 
 
 def channel_viewers(reports: DataFrame) -> DataFrame:
-    """Devices playing each channel per 5-minute event-time window, late reports dropped.
+    """Distinct (channel, 5-minute event-time window, device) rows, late reports dropped.
 
     A report counts only if it landed at most an hour after its event time.
-    As in :func:`msg_type_windows`, state is bounded by a watermark on the
-    earlier of event and landing time; each (channel, window, window of that
-    time) keeps its set of devices, and :func:`channel_viewer_totals` counts
-    the union of a window's sets.
+    Repeats of a device in a window are dropped within a watermark on the
+    earlier of event and landing time (so a box with a fast clock cannot
+    push on-time reports out), keeping state to one small row per
+    (channel, window, device) for an hour. :func:`channel_viewer_totals`
+    counts the distinct devices per window from these rows, which stays
+    exact even if a repeat arrives after its state was dropped.
     """
     played = reports.where(
         (F.col("stream_type") == "M") & (F.col("channel_id") >= 0) & F.col("event_ts").isNotNull() & _arrived_in_time("landed_at")
     )
     seen = played.withColumn("_seen", F.least("event_ts", "landed_at")).withWatermark("_seen", LATE_AFTER)
-    grouped = seen.groupBy(
-        "channel_id", _window_start("event_ts").alias("window_start"), F.window("_seen", WINDOW).alias("_seen_window")
-    ).agg(F.collect_set("mac").alias("macs"))
-    return grouped.select(
-        "channel_id",
-        "window_start",
-        (F.col("window_start") + F.expr(f"INTERVAL {WINDOW}")).alias("window_end"),
-        F.col("_seen_window.start").alias("seen_start"),
-        "macs",
+    keyed = seen.select("channel_id", _window_start("event_ts").alias("window_start"), "mac", "_seen")
+    firsts = keyed.dropDuplicatesWithinWatermark(["channel_id", "window_start", "mac"])
+    return firsts.select(
+        "channel_id", "window_start", (F.col("window_start") + F.expr(f"INTERVAL {WINDOW}")).alias("window_end"), "mac"
     )
 
 
-def channel_viewer_totals(partial_sets: DataFrame) -> DataFrame:
-    """Distinct devices per (channel, window) from the partial sets of :func:`channel_viewers`."""
-    macs = partial_sets.select("channel_id", "window_start", "window_end", F.explode("macs").alias("mac"))
-    return macs.groupBy("channel_id", "window_start", "window_end").agg(F.count_distinct("mac").alias("devices"))
+def channel_viewer_totals(viewers: DataFrame) -> DataFrame:
+    """Distinct devices per (channel, window) from the rows of :func:`channel_viewers`.
+
+    Exact distinct counting is planned in two levels (by device first), so a
+    popular channel's window is spread over many tasks.
+    """
+    return viewers.groupBy("channel_id", "window_start", "window_end").agg(F.count_distinct("mac").alias("devices"))
 
 
 def parse_error_rate(lines: DataFrame) -> DataFrame:
