@@ -6,8 +6,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boxlens.llm.licenses import license_notices
 from boxlens.llm.minhash import near_duplicates
+from boxlens.llm.nearest import nearest_neighbours
 from boxlens.llm.packing import pack_documents
+from boxlens.llm.quality import quality_scores
+from boxlens.llm.training_order import training_order
+from boxlens.llm.vector_links import linked_vectors
 from boxlens.session import table_path
 
 
@@ -28,3 +33,28 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token pieces packed into sequences of at most 1024 tokens."""
     return pack_documents(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.tiktoken"))
+
+
+def training_order_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as packed sequences in random order, written to shards and read back."""
+    return training_order(spark, _table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.tiktoken"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    return nearest_neighbours(_table(spark, folder, "embeddings"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.95, with each one's number of links."""
+    return linked_vectors(_table(spark, folder, "embeddings"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in every document, exact and with a few edits."""
+    return license_notices(_table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learned from the labelled ones."""
+    return quality_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))

@@ -26,11 +26,18 @@ WINDOW = 1024
 PIECES = "start long, length int, ids_crc32 long, doc_tokens long, part int, nth long"
 
 
-def token_pieces(documents: DataFrame, ranks: str, window: int = WINDOW, end_id: int = 0, keep_ids: bool = False) -> DataFrame:
+def token_pieces(
+    documents: DataFrame,
+    ranks: str,
+    window: int = WINDOW,
+    end_id: int = 0,
+    keep_ids: bool = False,
+    id_type: str = "<u4",
+) -> DataFrame:
     """Encode whole texts, end each with ``end_id`` and cut them into pieces of at most ``window`` ids.
 
     ``part`` and ``nth`` number the pieces of one length within a task. ``keep_ids``
-    adds ``ids``: the piece's ids as little-endian unsigned 32-bit numbers.
+    adds ``ids``: the piece's ids as numbers of ``id_type``.
     """
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -44,7 +51,7 @@ def token_pieces(documents: DataFrame, ranks: str, window: int = WINDOW, end_id:
                     piece = ids[start : start + step]
                     length = len(piece) // 4
                     row = (doc_id, start // 4, length, zlib.crc32(piece), len(ids) // 4, part, seen[length])
-                    rows.append((*row, piece) if keep_ids else row)
+                    rows.append((*row, np.frombuffer(piece, "<u4").astype(id_type).tobytes()) if keep_ids else row)
                     seen[length] += 1
                 size += len(ids)
                 if size > 1 << 24:
@@ -92,8 +99,8 @@ class OpenWindows:
         return capacity, *self._ranges[capacity].pop()
 
 
-def best_fit_decreasing(counts: dict[int, int], window: int = WINDOW) -> pd.DataFrame:
-    """Where the pieces go, given how many there are of each length.
+def best_fit_decreasing(counts: dict[int, int], window: int = WINDOW) -> tuple[pd.DataFrame, int]:
+    """Where the pieces go, given how many there are of each length, and how many windows they take.
 
     Each row places a run of pieces of one ``length``, from number ``first_piece`` on:
     ``stacked`` of them in each window from ``first_window``, starting at ``offset``.
@@ -120,11 +127,11 @@ def best_fit_decreasing(counts: dict[int, int], window: int = WINDOW) -> pd.Data
                     tree.add(capacity - rest * length, first + full, 1)
                     done, full = total, full + 1
                 tree.add(capacity, first + full, count - full)
-    return pd.DataFrame(placed, columns=["length", "first_piece", "first_window", "stacked", "offset"])
+    return pd.DataFrame(placed, columns=["length", "first_piece", "first_window", "stacked", "offset"]), windows
 
 
-def assign_windows(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to stored ``token_pieces``.
+def assign_windows(pieces: DataFrame, window: int = WINDOW) -> tuple[DataFrame, int]:
+    """Add ``sequence_id`` and ``offset`` to stored ``token_pieces``; also return the number of sequences.
 
     Sequences are filled from offset 0 without gaps and numbered from 0. The driver
     holds one count for each length and the placement runs that follow from them.
@@ -135,7 +142,7 @@ def assign_windows(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
         counted.select("length", "part", F.coalesce(F.sum("n").over(numbers), F.lit(0)).alias("before")), "packing-numbers"
     )
     totals = {row["length"]: row["n"] for row in counted.groupBy("length").agg(F.sum("n").alias("n")).collect()}
-    plan = best_fit_decreasing(totals, window)
+    plan, windows = best_fit_decreasing(totals, window)
     keys = plan["length"].to_numpy() * (1 << 48) + plan["first_piece"].to_numpy()
     order = np.argsort(keys)
     keys, columns = keys[order], {name: plan[name].to_numpy()[order] for name in plan}
@@ -153,7 +160,7 @@ def assign_windows(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
 
     joined = pieces.join(before, ["length", "part"]).drop("part")
     kept = [f"{c} {t}" for c, t in joined.dtypes if c not in ("before", "nth")]
-    return joined.mapInPandas(place, ", ".join([*kept, "sequence_id long", "offset long"]))
+    return joined.mapInPandas(place, ", ".join([*kept, "sequence_id long", "offset long"])), windows
 
 
 def pack_documents(documents: DataFrame, ranks: str, window: int = WINDOW) -> DataFrame:
@@ -166,6 +173,7 @@ def pack_documents(documents: DataFrame, ranks: str, window: int = WINDOW) -> Da
     ``sequence_id`` and ``offset`` (its place in the sequence).
     """
     pieces = stored(token_pieces(documents, ranks, window), "packing-pieces")
-    return assign_windows(pieces, window).select(
+    placed, _ = assign_windows(pieces, window)
+    return placed.select(
         "doc_id", "start", F.col("length").cast("long").alias("length"), "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from boxlens.session import run_folder
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` as a new table in the shared work folder and read it back.
 
     Later steps then start from files that every executor can read, so a lost
@@ -19,7 +19,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     keys adaptive execution can split.
     """
     folder = run_folder(df.sparkSession, name)
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

@@ -40,9 +40,13 @@ class Encoder(dict):
         super().__init__()
         bpe = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(path), special_tokens={})
         self._encode = bpe.encode_ordinary
+        self._marks = {mark: array("I", self._encode(mark)).tobytes() for mark in ",."}
 
     def __missing__(self, piece: str) -> bytes:
-        ids = array("I", self._encode(" " + piece)).tobytes()
+        if piece[-1:] in self._marks and piece[:-1].isalpha():  # a word and its mark are encoded apart
+            ids = self[piece[:-1]] + self._marks[piece[-1]]
+        else:
+            ids = array("I", self._encode(" " + piece)).tobytes()
         if len(piece) <= KEPT_CHARS:
             self[piece] = ids
         return ids
