@@ -5,15 +5,19 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from boxlens.llm.byte_bpe import token_digests
 from boxlens.llm.licenses import license_notices
 from boxlens.llm.minhash import near_duplicates
 from boxlens.llm.nearest import nearest_neighbours
 from boxlens.llm.packing import pack_documents
 from boxlens.llm.quality import quality_scores
+from boxlens.llm.toxicity import toxicity_scores
 from boxlens.llm.training_order import training_order
 from boxlens.llm.vector_links import linked_vectors
-from boxlens.session import table_path
+from boxlens.llm.warc import look_up, url_key, write_archives
+from boxlens.session import run_folder, table_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,3 +62,21 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document, learned from the labelled ones."""
     return quality_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned from confirmed and unlabelled ones."""
+    return toxicity_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded by byte-level BPE and decoded again, as checksums."""
+    return token_digests(_table(spark, folder, "documents"), _tokenizer("byte_bpe_multi_50k.tiktoken"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to WARC archives and read back through their capture index."""
+    pages, archive_folder = _table(spark, folder, "pages"), run_folder(spark, "archives")
+    archives = write_archives(pages, archive_folder)
+    captures = look_up(archives, archive_folder, pages.select(url_key(F.col("url")).alias("key")))
+    return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxlens.llm.tables import map_texts, stored
-from boxlens.llm.tokens import Encoder
+from boxlens.llm.tokens import encoder
 
 WINDOW = 1024
 PIECES = "start long, length int, ids_crc32 long, doc_tokens long, part int, nth long"
@@ -41,11 +41,11 @@ def token_pieces(
     """
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, step, last = Encoder(ranks), 4 * window, np.array([end_id], "<u4").tobytes()
+        step, last = 4 * window, np.array([end_id], "<u4").tobytes()
         part, seen = TaskContext.get().partitionId(), [0] * (window + 1)
         for frame in frames:
             rows, size = [], 0
-            for doc_id, ids in zip(frame["doc_id"], encoder.encode(frame["text"])):
+            for doc_id, ids in zip(frame["doc_id"], encoder(ranks).encode(frame["text"])):
                 ids += last
                 for start in range(0, len(ids), step):
                     piece = ids[start : start + step]

@@ -6,6 +6,7 @@ import base64
 import re
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 #: The split pattern of byte-level BPE: each match is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -58,3 +59,9 @@ class Encoder(dict):
                 self.clear()
             first, *rest = pieces(text or "")
             yield array("I", self._encode(first)).tobytes() + b"".join(map(self.__getitem__, rest))
+
+
+@lru_cache(maxsize=1)
+def encoder(path: str) -> Encoder:
+    """The worker's own encoder, kept from task to task."""
+    return Encoder(path)
