@@ -23,16 +23,18 @@ from boxlens.llm.tables import stored
 
 #: Confirmed toxic documents used at most, and unlabelled ones that the classifier sees.
 CONFIRMED, UNLABELLED = 20_000, 20_000
-#: Confirmed documents that must hold a word beginning before it gets a weight: so many, and
-#: so large a share of them, since the words of one much copied document are no sign of others.
-SUPPORT, SUPPORT_SHARE = 5, 0.03
+#: Share of the confirmed documents that must hold a word beginning before it gets a weight,
+#: since the words of one much copied document are no sign of others.
+SUPPORT_SHARE = 0.03
+#: Standard deviations that counts are moved by, so that a weight is hardly ever due to chance.
+CAUTION = 1.65
 THRESHOLD = 0.3
 FOLDS, HELD_FOLD = 4, 2
 #: Bytes of a word that make a beginning, and hashed names for beginnings.
 LENGTHS = (4, 5, 6, 8)
 NAMES = 1 << 22
 #: Features count the words whose weight reaches each level.
-LEVELS = (1.0, 2.0, 3.0, 4.0)
+LEVELS = (1.0, 1.5, 2.0, 2.5)
 WIDTH = len(LEVELS) + 2
 
 _LETTERS = np.array([0x41 <= b <= 0x5A or 0x61 <= b <= 0x7A or b >= 0x80 for b in range(256)])
@@ -142,11 +144,13 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> Column:
     )
     counts = texts.select("confirmed", "text").mapInPandas(_count, "name long, confirmed long, others long")
     totals = texts.agg(F.count_if("confirmed"), F.count_if(~F.col("confirmed"))).first()
-    ratio = F.log((F.col("confirmed") + 0.5) / (totals[0] + 1)) - F.log((F.col("others") + 0.5) / (totals[1] + 1))
+    confirmed, others = F.col("confirmed"), F.col("others")
+    surely = (confirmed - CAUTION * F.sqrt("confirmed")) / (totals[0] + 1)
+    ratio = F.log(surely / ((others + CAUTION * F.sqrt("others") + 1) / (totals[1] + 1)))
     strong = (
         counts.groupBy("name")
         .agg(F.sum("confirmed").alias("confirmed"), F.sum("others").alias("others"))
-        .where(F.col("confirmed") >= max(SUPPORT, SUPPORT_SHARE * totals[0]))
+        .where((confirmed >= SUPPORT_SHARE * totals[0]) & (surely > 0))
         .select("name", ratio.alias("weight"))
         .where(F.col("weight") >= LEVELS[0])
         .toPandas()
