@@ -21,8 +21,10 @@ from pyspark.sql import DataFrame
 from boxlens.llm.tables import map_texts
 from boxlens.llm.tokens import SPLIT_PATTERN, pieces, read_ranks
 
-#: Words of one query, texts encoded together, tokens decoded together, and pieces kept.
-WORDS, TEXTS, TOKENS, KEPT_PIECES = 20_000, 200, 500_000, 600_000
+#: Words of one query, texts encoded together and tokens decoded together.
+WORDS, TEXTS, TOKENS = 20_000, 200, 500_000
+#: Encoded pieces and words that a worker keeps.
+KEPT_PIECES, KEPT_WORDS = 500_000, 500_000
 #: Words of more bytes go to the tokenizer library: the recursion takes a step for each merge.
 LONG_WORD = 1000
 
@@ -34,10 +36,10 @@ WITH RECURSIVE state(word, pos, id, done) AS (
       SELECT word, pos, id, lead(id) OVER beside AS next, lag(pos) OVER beside AS before
       FROM state WHERE NOT done WINDOW beside AS (PARTITION BY word ORDER BY pos)
     ), pairs AS (
-      SELECT near.*, merges.id * 4294967296 + pos AS pair
+      SELECT near.*, merges.id::BIGINT * 4294967296 + pos AS pair
       FROM near LEFT JOIN merges ON merges.first = near.id AND merges.second = near.next
     ), lowest AS (SELECT word, min(pair) AS pair FROM pairs GROUP BY word)
-    SELECT word, pos, CASE WHEN pairs.pair = lowest.pair THEN lowest.pair // 4294967296 ELSE id END, lowest.pair IS NULL
+    SELECT word, pos, CASE WHEN pairs.pair = lowest.pair THEN (lowest.pair // 4294967296)::INTEGER ELSE id END, lowest.pair IS NULL
     FROM pairs JOIN lowest USING (word)
     WHERE lowest.pair IS NULL OR before IS NULL OR before <> lowest.pair % 4294967296
   )
@@ -62,8 +64,9 @@ class BytePairs:
         ranks = read_ranks(path)
         self._arrow, self._split = pa.table, regex.compile(SPLIT_PATTERN).findall
         self._long = tiktoken.Encoding("ranks", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
-        self._bytes = np.array([ranks[bytes([value])] for value in range(256)])
+        self._bytes = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
         self._known: dict[str, bytes] = {}
+        self._words: dict[str, bytes] = {}
         self._db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
         merges = [
             (ranks[token[:cut]], ranks[token[cut:]], rank)
@@ -71,7 +74,7 @@ class BytePairs:
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         ]
-        self._table("merges", dict(zip(("first", "second", "id"), np.array(merges).reshape(-1, 3).T)))
+        self._table("merges", dict(zip(("first", "second", "id"), np.array(merges, np.int32).reshape(-1, 3).T)))
         self._table("tokens", {"id": list(ranks.values()), "hexes": [token.hex() for token in ranks]})
 
     def _table(self, name: str, columns: dict) -> None:
@@ -90,7 +93,11 @@ class BytePairs:
             raw = [word.encode("utf-8") for word in words[begin : begin + WORDS]]
             sizes = [len(word) if len(word) <= LONG_WORD else 0 for word in raw]
             data = np.frombuffer(b"".join(word for word, size in zip(raw, sizes) if size), np.uint8)
-            rows = {"word": np.repeat(np.arange(len(raw)), sizes), "pos": np.arange(len(data)), "id": self._bytes[data]}
+            rows = {
+                "word": np.repeat(np.arange(len(raw), dtype=np.int32), sizes),
+                "pos": np.arange(len(data), dtype=np.int32),
+                "id": self._bytes[data],
+            }
             found = self._query(ENCODE_WORDS, "bytes_given", rows)
             ids = np.asarray(found["id"]).astype("<u4")
             ends = np.searchsorted(np.asarray(found["word"]), np.arange(len(raw)), "right").tolist()
@@ -99,8 +106,11 @@ class BytePairs:
 
     def _encode_pieces(self, texts: Sequence[str]) -> list[bytes]:
         split = [self._split(text) for text in texts]
-        words = list({word for found in split for word in found})
-        ids = dict(zip(words, self._encode_words(words)))
+        if len(self._words) > KEPT_WORDS:
+            self._words = {}
+        ids = self._words
+        words = [word for word in {word for found in split for word in found} if word not in ids]
+        ids.update(zip(words, self._encode_words(words)))
         return [b"".join(map(ids.__getitem__, found)) for found in split]
 
     def encode(self, texts: Sequence[str | None]) -> Iterator[np.ndarray]:
