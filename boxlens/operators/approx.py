@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxlens.functions.stats import VALID_RULE_MEASURES, readings, valid_reading
+from boxlens.functions.stats import VALID_RULE_MEASURES, readings, valid_reading, with_every_name
 
 # Relative standard deviation of the HyperLogLog++ estimate; about 3 sigma stays inside 5%.
 DISTINCT_RSD = 0.015
@@ -29,12 +29,14 @@ def approx_distinct_devices(df: DataFrame) -> DataFrame:
 def approx_distinct_per_column(df: DataFrame, columns=IDENTIFIER_COLUMNS) -> DataFrame:
     """Estimated distinct non-NULL values (as text) per column, one sketch per column."""
     stacked = df.select(readings([(c, F.col(c).cast("string")) for c in columns]))
+    stacked = with_every_name(stacked, columns)
     return stacked.groupBy("column_name").agg(F.approx_count_distinct("v", DISTINCT_RSD).alias("approx_distinct"))
 
 
 def approx_measure_quantiles(df: DataFrame, measures=VALID_RULE_MEASURES) -> DataFrame:
     """Exact valid counts and approximate 50th, 90th and 99th percentiles per measure."""
     stacked = df.select(readings([(m, valid_reading(m)) for m in measures]))
+    stacked = with_every_name(stacked, measures)
     q = F.percentile_approx("v", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     out = stacked.groupBy("column_name").agg(F.count("v").alias("n"), q.alias("_q"))
     return out.select("column_name", "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(("p50", "p90", "p99"))])

@@ -32,15 +32,14 @@ def dedup_lines(parsed_valid: DataFrame) -> DataFrame:
 def duplicate_delivery_report(lines: DataFrame) -> DataFrame:
     """Per source_file: its rows, and how many of them carry a line text seen in more than one row.
 
-    Copies per text come from a partially aggregated count; joining it back
-    by text is an equi-join that adaptive execution splits when one text
-    (an empty line, say) is very common.
+    Rows are counted per file and text first, so a very common text (an empty
+    line, say) brings one row for each file to the join, however often it occurs.
     """
-    keyed = lines.select("source_file", "line")
-    copies = keyed.groupBy("line").agg(F.count(F.lit(1)).alias("_copies"))
-    tagged = keyed.join(copies, "line")
+    per_file = lines.groupBy("source_file", "line").agg(F.count(F.lit(1)).alias("_n"))
+    repeated = per_file.groupBy("line").agg(F.sum("_n").alias("_copies")).where(F.col("_copies") > 1)
+    tagged = per_file.join(repeated, per_file["line"].eqNullSafe(repeated["line"]), "left")
     return tagged.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("lines"), F.count(F.when(F.col("_copies") > 1, 1)).alias("repeated")
+        F.sum("_n").alias("lines"), F.coalesce(F.sum(F.when(F.col("_copies") > 1, F.col("_n"))), F.lit(0)).alias("repeated")
     )
 
 

@@ -2,8 +2,11 @@
 
 Model: a device d has cluster weights Q[d, c] (summing to one over c) and an
 attribute value v has cluster weights J[v, c] (also summing to one over c).
-For each observed count n[d, v] the responsibility of cluster c is
-proportional to Q[d, c] * J[v, c]. One step spreads every count over the
+J says how a value's reports divide over clusters, not how likely the value is
+within one; that is J[v, c] * n[v] / M[a, c], where n[v] is the value's total count
+and M[a, c] the sum of J * n over the values of its attribute. For each observed
+count n[d, v] the responsibility of cluster c is therefore proportional to
+Q[d, c] * J[v, c] / M[a, c]; without M, one cluster holding everything would fit best. One step spreads every count over the
 clusters by these responsibilities and sets
 
     Q[d, c] = sum_v n[d, v] r[d, v, c] / sum_v n[d, v]
@@ -26,12 +29,12 @@ step, and a stopped fit resumes from its newest round.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from boxlens.operators.clustering import BROADCAST_ROWS
 from boxlens.session import work_dir
 
 VALUE_KEYS = ("attribute", "value")
@@ -62,17 +65,37 @@ def _responsibilities(counts: DataFrame, q: DataFrame, j: DataFrame, entity: str
 
     Values join NULL-safely: a NULL attribute value is a value of its own.
     """
-    jv = j.select(F.col("attribute").alias("_j_attribute"), F.col("value").alias("_j_value"), "ja")
+    jv = j.select(F.col("attribute").alias("_j_attribute"), F.col("value").alias("_j_value"), "ja", "la")
     with_q = counts.join(q, entity)
     cond = (with_q["attribute"] == jv["_j_attribute"]) & with_q["value"].eqNullSafe(jv["_j_value"])
-    joined = with_q.join(F.broadcast(jv), cond)
-    p = F.zip_with("qa", "ja", lambda x, y: x * y)
+    joined = with_q.join(jv, cond)
+    p = F.zip_with("qa", "la", lambda x, y: x * y)
     total = F.aggregate(p, F.lit(0.0), lambda acc, x: acc + x)
     n = F.col("n").cast("double")
     spread = F.when(total > 0, F.transform(p, lambda x: n * x / total)).otherwise(F.transform("qa", lambda x: n * x))
     return joined.select(entity, *VALUE_KEYS, "qa", "ja", spread.alias("r"))
 
 
+def value_likelihoods(j: DataFrame, totals: DataFrame, k: int) -> DataFrame:
+    """Add ``la``: the value weights divided by their cluster's total for the attribute.
+
+    ``totals`` has the count ``n`` of each value; values without one are left out. Only
+    the ratios of a value's entries matter, so the value's own count is not multiplied in.
+    """
+    known = totals.select(F.col("attribute").alias("_a"), F.col("value").alias("_v"), "n")
+    counted = j.join(known, (F.col("attribute") == F.col("_a")) & F.col("value").eqNullSafe(F.col("_v")))
+    sums = [F.sum(F.col("ja")[c] * F.col("n")) for c in range(k)]
+    masses = counted.groupBy(F.col("attribute").alias("_m")).agg(F.array(*sums).alias("mass"))
+    scaled = F.zip_with("ja", "mass", lambda x, m: F.when(m > 0, x / m).otherwise(0.0))
+    rows = counted.join(masses, F.col("attribute") == F.col("_m"))
+    return rows.select("attribute", "value", "ja", scaled.alias("la"))
+
+
+def value_totals(counts: DataFrame) -> DataFrame:
+    """How often each attribute value was counted, over all entities."""
+    return counts.groupBy(*VALUE_KEYS).agg(F.sum("n").alias("n"))
+
+
 def _array_sums(k: int) -> Column:
     return _normalised([F.sum(F.col("r")[i]) for i in range(k)])
 
@@ -144,23 +167,24 @@ def read_round(spark, folder: str, entity: str = "mac"):
     return q, j, saved
 
 
-def latest_round(spark, rounds_dir: str) -> int | None:
-    """Number of the newest complete round under ``rounds_dir``, if any."""
+def latest_round(spark, rounds_dir: str) -> tuple[int, str | None]:
+    """Number and folder of the newest complete round under ``rounds_dir``, or 0 and None."""
     from boxlens import sinks
 
     if not sinks.path_exists(spark, rounds_dir):
-        return None
+        return 0, None
     fs, root = sinks._fs(spark, rounds_dir)
     done = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
         if name.startswith("round=") and sinks.path_exists(spark, f"{rounds_dir}/{name}/_SUCCESS"):
-            done.append(int(name.split("=", 1)[1]))
-    return max(done) if done else None
+            done.append((int(name.split("=", 1)[1].split("-")[0]), f"{rounds_dir}/{name}"))
+    return max(done, default=(0, None))
 
 
 def round_folder(rounds_dir: str, i: int) -> str:
-    return f"{rounds_dir.rstrip('/')}/round={i:05d}"
+    """A new folder for an attempt at round ``i``; one left unfinished is never in the way."""
+    return f"{rounds_dir.rstrip('/')}/round={i:05d}-{uuid.uuid4().hex[:8]}"
 
 
 @dataclass
@@ -204,12 +228,11 @@ def fit(
         from boxlens.session import run_folder
 
         rounds_dir = run_folder(spark, "fit")
-    if j.count() > BROADCAST_ROWS:
-        raise ValueError("the value weights are too large to broadcast; reduce the vocabulary")
-    i = latest_round(spark, rounds_dir) or 0
+    totals = value_totals(counts).checkpoint(eager=True)
+    i, newest = latest_round(spark, rounds_dir)
     change = float("inf")
-    if i:
-        q, j, saved = read_round(spark, round_folder(rounds_dir, i), entity)
+    if newest:
+        q, j, saved = read_round(spark, newest, entity)
         change = float(saved.agg(F.max("_change")).first()[0] or 0.0)
     converged = change <= tolerance
     while not converged and i < max_iterations:
@@ -217,7 +240,7 @@ def fit(
         folder = round_folder(rounds_dir, i)
         # The largest change is observed while the round is written: no extra job.
         moved = Observation(f"round_{i}")
-        rows = _round_rows(counts, q, j, k, entity, update_j).observe(moved, F.max("_change").alias("change"))
+        rows = _round_rows(counts, q, value_likelihoods(j, totals, k), k, entity, update_j).observe(moved, F.max("_change").alias("change"))
         rows.write.mode("errorifexists").parquet(folder)
         q, j, _ = read_round(spark, folder, entity)
         change = float(moved.get["change"] or 0.0)
@@ -242,7 +265,7 @@ def clean_stored_weights(stored: DataFrame, key_cols, k: int, name: str) -> Data
 
 
 def fold_in(
-    counts: DataFrame, j: DataFrame, k: int, entity: str = "mac", iterations: int = 300, tolerance: float = 1e-9
+    counts: DataFrame, likelihoods: DataFrame, k: int, entity: str = "mac", iterations: int = 300, tolerance: float = 1e-9
 ) -> DataFrame:
     """Device weights for new devices against fixed value weights, all rounds in one pass.
 
@@ -253,12 +276,17 @@ def fold_in(
     array arithmetic over a block of devices at a time. Starting from equal
     weights, the rounds climb each device's likelihood, which is concave in
     its weights, towards the single optimum; a device stops once no weight
-    moves by more than ``tolerance``. Returns entity, qa.
+    moves by more than ``tolerance``. ``likelihoods`` comes from
+    :func:`value_likelihoods`; values it lacks are left out, and a device with
+    none of its values keeps equal weights. Returns entity, qa.
     """
-    jv = j.select(F.col("attribute").alias("_j_attribute"), F.col("value").alias("_j_value"), "ja")
+    jv = likelihoods.select(
+        F.col("attribute").alias("_j_attribute"), F.col("value").alias("_j_value"), F.col("la").alias("ja")
+    )
     cond = (counts["attribute"] == jv["_j_attribute"]) & counts["value"].eqNullSafe(jv["_j_value"])
-    observed = counts.join(F.broadcast(jv), cond).select(entity, F.col("n").cast("double").alias("n"), "ja")
-    per_device = observed.groupBy(entity).agg(F.collect_list(F.struct("n", "ja")).alias("obs"))
+    observed = counts.join(jv, cond, "left").select(entity, F.col("n").cast("double").alias("n"), "ja")
+    known = F.when(F.col("ja").isNotNull(), F.struct("n", "ja"))
+    per_device = observed.groupBy(entity).agg(F.collect_list(known).alias("obs"))
     schema = f"{entity} string, qa array<double>"
 
     def fit_block(batches):
@@ -266,8 +294,14 @@ def fold_in(
         import pandas as pd
 
         for pdf in batches:
-            for start in range(0, len(pdf), FOLD_BLOCK):
-                block = pdf.iloc[start : start + FOLD_BLOCK]
+            pdf = pdf.iloc[pdf["obs"].map(len).argsort()]  # devices of like size share a block
+            start = 0
+            while start < len(pdf):
+                size = FOLD_BLOCK
+                while size > 1 and size * len(pdf["obs"].iloc[min(start + size, len(pdf)) - 1]) > FOLD_CELLS:
+                    size //= 2
+                block = pdf.iloc[start : start + size]
+                start += size
                 ns = [[o["n"] for o in obs] for obs in block["obs"]]
                 jas = [[o["ja"] for o in obs] for obs in block["obs"]]
                 weights = _fold_block(np, ns, jas, k, iterations, tolerance)
@@ -276,8 +310,8 @@ def fold_in(
     return per_device.mapInPandas(fit_block, schema)
 
 
-# Devices folded in together as one block of array arithmetic.
-FOLD_BLOCK = 512
+# Devices folded in together as one block of array arithmetic, and the values they may hold.
+FOLD_BLOCK, FOLD_CELLS = 512, 200_000
 
 
 def _fold_block(np, ns, jas, k: int, iterations: int, tolerance: float):

@@ -23,6 +23,7 @@ from boxlens.functions.stats import (
     summary_aggregates,
     unfiltered_reading,
     valid_reading,
+    with_every_name,
 )
 
 CATEGORY_COLUMNS: tuple[str, ...] = ("msg_type", "stream_type", "lost_overflow", "plc", "agent_version")
@@ -33,6 +34,8 @@ ACCOUNT_PLACEHOLDERS: tuple[str, ...] = ("-1", "N/A")
 
 def _summaries(df: DataFrame, rules, group_by: Sequence[str] = ()) -> DataFrame:
     stacked = df.select(*group_by, readings(rules))
+    if not group_by:
+        stacked = with_every_name(stacked, [name for name, _ in rules])
     return stacked.groupBy(*group_by, "column_name").agg(*summary_aggregates())
 
 

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from boxlens import sinks
 from boxlens.layout import CLUSTER_ATTRIBUTES
 from boxlens.operators import clustering, fitting
-from boxlens.plans.common import device_mix, reports, rounded, value_mix
-from boxlens.plans.oracle import sig
+from boxlens.plans.common import device_mix, reports, value_mix
 from boxlens.session import run_folder
 
 K = 4
@@ -43,7 +42,7 @@ ATTRIBUTE_VOCABULARY_SQL = f"SELECT DISTINCT attribute, value FROM ({ATTRIBUTE_C
 
 def device_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Q: K = 4 reproducible random weights per device (seed 42), summing to one."""
-    return rounded(clustering.device_weights(reports(spark, sf_dir), K, SEED), ["weight"])
+    return clustering.device_weights(reports(spark, sf_dir), K, SEED)
 
 
 def _escaped(col: str) -> str:
@@ -78,21 +77,21 @@ def joint_weights_sql(source: str) -> str:
     j = _weights_sql(vocab, ["attribute", "value"], "j")
     return f"""
 WITH q AS ({q}), j AS ({j})
-SELECT q.mac, CAST(q.cluster AS INTEGER) AS cluster, j.attribute, j.value, {sig('q.weight * j.weight')} AS weight
+SELECT q.mac, CAST(q.cluster AS INTEGER) AS cluster, j.attribute, j.value, q.weight * j.weight AS weight
 FROM q JOIN j ON q.cluster = j.cluster
 """
 
-DEVICE_WEIGHTS_SQL = f"SELECT mac, CAST(cluster AS INTEGER) AS cluster, {sig('weight')} AS weight FROM ({Q_SQL})"
+DEVICE_WEIGHTS_SQL = f"SELECT mac, CAST(cluster AS INTEGER) AS cluster, weight AS weight FROM ({Q_SQL})"
 
 
 def value_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     """J: K = 4 reproducible random weights per vocabulary pair, summing to one over clusters."""
     vocab = clustering.vocabulary(clustering.attribute_counts(reports(spark, sf_dir)))
-    return rounded(clustering.value_weights(vocab, K, SEED), ["weight"])
+    return clustering.value_weights(vocab, K, SEED)
 
 
 VALUE_WEIGHTS_SQL = (
-    f"SELECT attribute, value, CAST(cluster AS INTEGER) AS cluster, {sig('weight')} AS weight FROM ({J_SQL})"
+    f"SELECT attribute, value, CAST(cluster AS INTEGER) AS cluster, weight AS weight FROM ({J_SQL})"
 )
 
 
@@ -106,7 +105,7 @@ def _q_and_j(spark: SparkSession, sf_dir: str):
 def joint_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     """H: Q weight times J weight for every device, cluster and vocabulary pair."""
     q, j = _q_and_j(spark, sf_dir)
-    return rounded(clustering.joint_weights(q, j), ["weight"])
+    return clustering.joint_weights(q, j)
 
 
 JOINT_WEIGHTS_SQL = joint_weights_sql("stb_reports")
@@ -115,12 +114,12 @@ JOINT_WEIGHTS_SQL = joint_weights_sql("stb_reports")
 def device_value_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score of every device for every vocabulary pair: joint weights summed over clusters."""
     q, j = _q_and_j(spark, sf_dir)
-    return rounded(clustering.device_value_scores(q, j), ["score"])
+    return clustering.device_value_scores(q, j)
 
 
 DEVICE_VALUE_SCORES_SQL = f"""
 WITH q AS ({Q_SQL}), j AS ({J_SQL})
-SELECT q.mac, j.attribute, j.value, {sig('sum(q.weight * j.weight)')} AS score
+SELECT q.mac, j.attribute, j.value, sum(q.weight * j.weight) AS score
 FROM q JOIN j ON q.cluster = j.cluster GROUP BY 1, 2, 3
 """
 
@@ -128,14 +127,14 @@ FROM q JOIN j ON q.cluster = j.cluster GROUP BY 1, 2, 3
 def device_mix_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Devices whose stored weights are missing, contain NULL or do not sum to one."""
     keys = reports(spark, sf_dir).select("mac")
-    return rounded(clustering.weight_violations(keys, device_mix(spark, sf_dir), ["mac"]), ["total"])
+    return clustering.weight_violations(keys, device_mix(spark, sf_dir), ["mac"])
 
 
 DEVICE_MIX_VIOLATIONS_SQL = f"""
 WITH keys AS (SELECT mac FROM stb_reports UNION SELECT mac FROM device_mix),
 t AS (SELECT mac, count(*) AS n_rows, sum(weight) AS total, count(*) FILTER (WHERE weight IS NULL) AS nulls
       FROM device_mix GROUP BY mac)
-SELECT k.mac, coalesce(t.n_rows, 0) AS n_rows, {sig('t.total')} AS total
+SELECT k.mac, coalesce(t.n_rows, 0) AS n_rows, t.total AS total
 FROM keys k LEFT JOIN t ON k.mac = t.mac
 WHERE t.n_rows IS NULL OR t.nulls > 0 OR t.total IS NULL OR abs(t.total - 1.0) > 1e-9
 """
@@ -144,16 +143,14 @@ WHERE t.n_rows IS NULL OR t.nulls > 0 OR t.total IS NULL OR abs(t.total - 1.0) >
 def value_mix_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Vocabulary pairs whose stored weights are missing, contain NULL or do not sum to one."""
     vocab = clustering.vocabulary(clustering.attribute_counts(reports(spark, sf_dir)))
-    return rounded(
-        clustering.weight_violations(vocab, value_mix(spark, sf_dir), ["attribute", "value"]), ["total"]
-    )
+    return clustering.weight_violations(vocab, value_mix(spark, sf_dir), ["attribute", "value"])
 
 
 VALUE_MIX_VIOLATIONS_SQL = f"""
 WITH keys AS (SELECT attribute, value FROM ({ATTRIBUTE_VOCABULARY_SQL}) UNION SELECT attribute, value FROM value_mix),
 t AS (SELECT attribute, value, count(*) AS n_rows, sum(weight) AS total, count(*) FILTER (WHERE weight IS NULL) AS nulls
       FROM value_mix GROUP BY attribute, value)
-SELECT k.attribute, k.value, coalesce(t.n_rows, 0) AS n_rows, {sig('t.total')} AS total
+SELECT k.attribute, k.value, coalesce(t.n_rows, 0) AS n_rows, t.total AS total
 FROM keys k LEFT JOIN t ON k.attribute IS NOT DISTINCT FROM t.attribute AND k.value IS NOT DISTINCT FROM t.value
 WHERE t.n_rows IS NULL OR t.nulls > 0 OR t.total IS NULL OR abs(t.total - 1.0) > 1e-9
 """
@@ -161,24 +158,22 @@ WHERE t.n_rows IS NULL OR t.nulls > 0 OR t.total IS NULL OR abs(t.total - 1.0) >
 
 def stored_joint_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stored device weights times stored value weights per cluster, unmatched device rows kept."""
-    return rounded(clustering.stored_joint_weights(device_mix(spark, sf_dir), value_mix(spark, sf_dir)), ["weight"])
+    return clustering.stored_joint_weights(device_mix(spark, sf_dir), value_mix(spark, sf_dir))
 
 
 STORED_JOINT_WEIGHTS_SQL = f"""
-SELECT d.mac, d.cluster, v.attribute, v.value, {sig('d.weight * v.weight')} AS weight
+SELECT d.mac, d.cluster, v.attribute, v.value, d.weight * v.weight AS weight
 FROM device_mix d LEFT JOIN value_mix v ON d.cluster = v.cluster
 """
 
 
 def stored_device_value_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stored device weights times stored value weights, summed over clusters per (device, value)."""
-    return rounded(
-        clustering.stored_device_value_scores(device_mix(spark, sf_dir), value_mix(spark, sf_dir)), ["score"]
-    )
+    return clustering.stored_device_value_scores(device_mix(spark, sf_dir), value_mix(spark, sf_dir))
 
 
 STORED_DEVICE_VALUE_SCORES_SQL = f"""
-SELECT d.mac, v.attribute, v.value, {sig('sum(d.weight * v.weight)')} AS score
+SELECT d.mac, v.attribute, v.value, sum(d.weight * v.weight) AS score
 FROM device_mix d JOIN value_mix v ON d.cluster = v.cluster
 WHERE v.attribute IS NOT NULL GROUP BY 1, 2, 3
 """
@@ -199,12 +194,12 @@ WHERE rn = 1
 
 def cluster_sizes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per stored cluster: expected devices (sum of weights) and devices assigned to it."""
-    return rounded(clustering.cluster_sizes(device_mix(spark, sf_dir)), ["expected_devices"])
+    return clustering.cluster_sizes(device_mix(spark, sf_dir))
 
 
 CLUSTER_SIZES_SQL = f"""
 WITH a AS ({CLUSTER_ASSIGNMENT_SQL})
-SELECT c.cluster, {sig('c.expected')} AS expected_devices, coalesce(n.assigned, 0) AS assigned_devices
+SELECT c.cluster, c.expected AS expected_devices, coalesce(n.assigned, 0) AS assigned_devices
 FROM (SELECT cluster, coalesce(sum(weight), 0.0) AS expected FROM device_mix GROUP BY cluster) c
 LEFT JOIN (SELECT cluster, count(*) AS assigned FROM a GROUP BY cluster) n ON c.cluster = n.cluster
 """
@@ -227,7 +222,7 @@ WHERE rank <= 5
 
 def device_top_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per device and attribute, the value it scores highest from the stored weights."""
-    return rounded(clustering.device_top_values(device_mix(spark, sf_dir), value_mix(spark, sf_dir)), ["score"])
+    return clustering.device_top_values(device_mix(spark, sf_dir), value_mix(spark, sf_dir))
 
 
 DEVICE_TOP_VALUES_SQL = f"""
@@ -235,7 +230,7 @@ WITH s AS (
   SELECT d.mac, v.attribute, v.value, sum(d.weight * v.weight) AS score
   FROM device_mix d JOIN value_mix v ON d.cluster = v.cluster
   WHERE v.attribute IS NOT NULL GROUP BY 1, 2, 3)
-SELECT mac, attribute, value, {sig('score')} AS score FROM (
+SELECT mac, attribute, value, score AS score FROM (
   SELECT *, row_number() OVER (PARTITION BY mac, attribute ORDER BY score DESC, value ASC) AS rn
   FROM s WHERE score IS NOT NULL AND value IS NOT NULL)
 WHERE rn = 1
@@ -245,7 +240,7 @@ WHERE rn = 1
 def weight_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far stored device weights moved from the freshly drawn starting weights."""
     q = clustering.device_weights(reports(spark, sf_dir), K, SEED)
-    return rounded(clustering.weight_drift(q, device_mix(spark, sf_dir), K), ["drift"])
+    return clustering.weight_drift(q, device_mix(spark, sf_dir), K)
 
 
 WEIGHT_DRIFT_SQL = f"""
@@ -253,7 +248,7 @@ WITH q AS ({Q_SQL}),
 s AS (SELECT mac, cluster, coalesce(sum(weight), 0.0) AS w FROM device_mix GROUP BY mac, cluster),
 both_macs AS (SELECT DISTINCT q.mac FROM q JOIN s ON q.mac = s.mac),
 grid AS (SELECT b.mac, c.cluster FROM both_macs b, (SELECT unnest(range(1, {K + 1})) AS cluster) c)
-SELECT g.mac, {sig('sum(abs(coalesce(q.weight, 0.0) - coalesce(s.w, 0.0)))')} AS drift,
+SELECT g.mac, sum(abs(coalesce(q.weight, 0.0) - coalesce(s.w, 0.0))) AS drift,
        (SELECT count(DISTINCT cluster) FROM device_mix m WHERE m.mac = g.mac) AS clusters
 FROM grid g LEFT JOIN q ON q.mac = g.mac AND q.cluster = g.cluster
 LEFT JOIN s ON s.mac = g.mac AND s.cluster = g.cluster
@@ -296,11 +291,17 @@ def build_clustering_tables(
 
 
 def _fit_output(result: fitting.FitResult) -> DataFrame:
-    return fitting.unpack(result.q, ["mac"], "qa").withColumn("iterations", F.lit(result.iterations))
+    return fitting.unpack(result.q, ["mac"], "qa").withColumns(
+        {"iterations": F.lit(result.iterations), "converged": F.lit(result.converged)}
+    )
+
 
+def fit_soft_clusters(spark: SparkSession, sf_dir: str, max_iterations: int = 60, tolerance: float = 1e-2) -> DataFrame:
+    """Fit device and value weights from the drawn start; returns device weights.
 
-def fit_soft_clusters(spark: SparkSession, sf_dir: str, max_iterations: int = 50, tolerance: float = 1e-6) -> DataFrame:
-    """Fit device and value weights from the drawn start until converged; returns device weights."""
+    Stops when no weight moves by more than ``tolerance``; ``converged`` is false if
+    ``max_iterations`` came first.
+    """
     df = reports(spark, sf_dir)
     counts = fitting.prepare_counts(clustering.attribute_counts(df, "mac", CLUSTER_ATTRIBUTES))
     q0 = fitting.pack(clustering.device_weights(counts, K, SEED), ["mac"], K, "qa")
@@ -309,15 +310,20 @@ def fit_soft_clusters(spark: SparkSession, sf_dir: str, max_iterations: int = 50
     return _fit_output(result)
 
 
+def _same_value(a: DataFrame, b: DataFrame):
+    """NULL is a value of its own."""
+    return (a["attribute"] == b["attribute"]) & a["value"].eqNullSafe(b["value"])
+
+
 def _start_weights(counts: DataFrame, stored_q: DataFrame, stored_j: DataFrame):
     """Packed start weights: cleaned stored rows, drawn weights for keys the store lacks."""
     devices = counts.select("mac").distinct()
     vocab = clustering.vocabulary(counts)
     clean_q = fitting.clean_stored_weights(stored_q, ["mac"], K, "qa").join(devices, "mac", "left_semi")
     clean_j = fitting.clean_stored_weights(stored_j, ["attribute", "value"], K, "ja")
-    clean_j = clean_j.join(vocab, ["attribute", "value"], "left_semi")
+    clean_j = clean_j.join(vocab, _same_value(clean_j, vocab), "left_semi")
     drawn_q = fitting.pack(clustering.device_weights(devices.join(clean_q, "mac", "left_anti"), K, SEED), ["mac"], K, "qa")
-    missing_vocab = vocab.join(clean_j, ["attribute", "value"], "left_anti")
+    missing_vocab = vocab.join(clean_j, _same_value(vocab, clean_j), "left_anti")
     drawn_j = fitting.pack(clustering.value_weights(missing_vocab, K, SEED), ["attribute", "value"], K, "ja")
     return clean_q.unionByName(drawn_q), clean_j.unionByName(drawn_j)
 
@@ -328,8 +334,8 @@ def resume_fit(
     stored_q: DataFrame,
     stored_j: DataFrame,
     output: str,
-    max_iterations: int = 50,
-    tolerance: float = 1e-6,
+    max_iterations: int = 60,
+    tolerance: float = 1e-2,
 ) -> fitting.FitResult:
     """Continue fitting from stored weights, writing ``<output>/round=<i>`` after every round.
 
@@ -353,10 +359,11 @@ def resume_soft_cluster_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
 def score_new_devices(spark: SparkSession, sf_dir: str, iterations: int = 300) -> DataFrame:
     """Cluster weights for devices the stored weights lack, with the stored value weights held fixed.
 
-    Values the store lacks get freshly drawn weights. Returns mac, cluster, weight.
+    Values the store lacks are left out, and a device with no other values gets equal
+    weights. Returns mac, cluster, weight.
     """
-    counts = clustering.attribute_counts(reports(spark, sf_dir), "mac", CLUSTER_ATTRIBUTES)
-    stored = device_mix(spark, sf_dir)
-    new_counts = counts.join(stored.select("mac").distinct(), "mac", "left_anti")
-    _, j = _start_weights(new_counts, stored.limit(0), value_mix(spark, sf_dir))
-    return fitting.unpack(fitting.fold_in(new_counts, j, K, iterations=iterations), ["mac"], "qa")
+    counts = fitting.prepare_counts(clustering.attribute_counts(reports(spark, sf_dir), "mac", CLUSTER_ATTRIBUTES))
+    new_counts = counts.join(device_mix(spark, sf_dir).select("mac").distinct(), "mac", "left_anti")
+    j = fitting.clean_stored_weights(value_mix(spark, sf_dir), ["attribute", "value"], K, "ja")
+    likelihoods = fitting.value_likelihoods(j, fitting.value_totals(counts), K)
+    return fitting.unpack(fitting.fold_in(new_counts, likelihoods, K, iterations=iterations), ["mac"], "qa")

@@ -1,16 +1,12 @@
-"""Shared helpers of the jobs: table readers and result rounding."""
+"""Shared helpers of the jobs: table readers."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from boxlens import sources
-from boxlens.functions.stats import significant
 from boxlens.operators import ingest
-from boxlens.session import ensure_utc, spread, table_path
+from boxlens.session import ensure_utc, table_path
 
 
 def reports(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -25,7 +21,7 @@ def log_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def parsed_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every log line typed, with origin, line and reason (NULL when valid)."""
-    return ingest.parse_lines(spread(log_lines(spark, sf_dir)))
+    return ingest.parse_lines(log_lines(spark, sf_dir))
 
 
 def log_telemetry(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -41,9 +37,3 @@ def device_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def value_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     ensure_utc(spark)
     return sources.read_value_mix(spark, table_path(sf_dir, "value_mix"))
-
-
-def rounded(df: DataFrame, columns: Sequence[str], digits: int = 10) -> DataFrame:
-    """Round the given double columns to ``digits`` significant digits, keeping column order."""
-    wanted = set(columns)
-    return df.select(*[significant(F.col(c), digits).alias(c) if c in wanted else F.col(c) for c in df.columns])

@@ -19,9 +19,9 @@ from boxlens.operators import delivery, devices, ingest
 from boxlens.operators.report import build_report
 from boxlens.plans.clustering import K, SEED, build_clustering_tables, joint_weights_sql
 from boxlens.plans.reports import _report_sql
-from boxlens.plans.common import log_lines, log_telemetry, parsed_log, reports, rounded
+from boxlens.plans.common import log_lines, log_telemetry, parsed_log, reports
 from boxlens.plans.oracle import parsed_log_sql
-from boxlens.session import run_folder, spread
+from boxlens.session import run_folder
 
 STATUS = "status"
 MAC_TOKEN = next(f.token for f in TELEMETRY_FIELDS if f.name == "mac")
@@ -38,7 +38,7 @@ def ingest_log_lines(lines: DataFrame, output: str) -> None:
     rows, ``status=malformed`` the rejected lines with their reason. Each
     line is read and typed exactly once.
     """
-    parsed = ingest.parse_lines(spread(lines), keep=ORIGIN_COLUMNS)
+    parsed = ingest.parse_lines(lines, keep=ORIGIN_COLUMNS)
     ok = F.col(ingest.REASON).isNull()
     out = parsed.select(
         *TELEMETRY_COLUMNS,
@@ -85,7 +85,7 @@ def ingest_log_strictly(lines: DataFrame, table: str) -> DataFrame:
     Returns the new table.
     """
     spark = lines.sparkSession
-    guarded = ingest.fail_on_malformed(ingest.parse_lines(spread(lines)))
+    guarded = ingest.fail_on_malformed(ingest.parse_lines(lines))
     sinks.write_snapshot(guarded, table)
     return sinks.read_snapshot(spark, table)
 
@@ -156,9 +156,8 @@ def extract_busiest_devices(lines: DataFrame, output: str, k: int = 10) -> None:
     second keeps only lines whose device token is on that list (a broadcast
     semi-join) before typing them, so most lines are never parsed twice.
     """
-    spread_lines = spread(lines)
-    top = devices.top_entities(ingest.valid_rows(ingest.parse_lines(spread_lines)), "mac", k)
-    keyed = spread_lines.withColumn("_mac_token", F.get(F.split(F.col("line"), " ", -1), MAC_TOKEN))
+    top = devices.top_entities(ingest.valid_rows(ingest.parse_lines(lines)), "mac", k)
+    keyed = lines.withColumn("_mac_token", F.get(F.split(F.col("line"), " ", -1), MAC_TOKEN))
     # At most k keys: broadcasting them is bounded.
     candidates = keyed.join(F.broadcast(top.select("mac")), F.col("_mac_token") == F.col("mac"), "left_semi")
     typed = ingest.valid_rows(ingest.parse_lines(candidates.drop("_mac_token")))
@@ -212,7 +211,7 @@ def log_statistics_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """From the raw log, write the full statistics report as a new snapshot and return it."""
     location = run_folder(spark, "log_statistics_report")
     write_log_statistics_report(spark, [sources_path(sf_dir)], location)
-    return rounded(sinks.read_snapshot(spark, location), ["metric_value"])
+    return sinks.read_snapshot(spark, location)
 
 
 def sources_path(sf_dir: str) -> str:
@@ -227,7 +226,7 @@ def write_log_statistics_report(spark: SparkSession, log_paths: list[str], locat
     lines = sources.read_log_lines(spark, log_paths[0])
     for extra in log_paths[1:]:
         lines = lines.unionByName(sources.read_log_lines(spark, extra))
-    telemetry = ingest.valid_rows(ingest.parse_lines(spread(lines)))
+    telemetry = ingest.valid_rows(ingest.parse_lines(lines))
     return sinks.write_snapshot(build_report(telemetry).coalesce(1), location)
 
 
@@ -238,7 +237,7 @@ def clustering_init_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """From the raw log, store N, Q and J with their checks and return the joint weights."""
     output = run_folder(spark, "clustering_init_tables")
     h = build_clustering_tables(spark, log_telemetry(spark, sf_dir), output, CLUSTER_ATTRIBUTES, K, SEED)
-    return rounded(h, ["weight"])
+    return h
 
 
 def ingest_text_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -249,7 +248,7 @@ def ingest_text_folder(spark: SparkSession, folder: str) -> DataFrame:
     see them.
     """
     lines = sources.read_log_text(spark, folder)
-    parsed = ingest.parse_lines(spread(lines), keep=("source_file",))
+    parsed = ingest.parse_lines(lines, keep=("source_file",))
     return ingest.valid_rows(parsed, keep=("source_file",))
 
 

@@ -1,8 +1,7 @@
 """Building blocks for reference SQL (DuckDB dialect) that states what a job returns.
 
 The statements read the input tables as views named after them
-(``stb_reports``, ``stb_log_lines``, ``device_mix``, ``value_mix``) and round
-computed doubles exactly like :func:`boxlens.plans.common.rounded`.
+(``stb_reports``, ``stb_log_lines``, ``device_mix``, ``value_mix``).
 """
 
 from __future__ import annotations
@@ -10,11 +9,6 @@ from __future__ import annotations
 from boxlens.functions.stats import NON_NEGATIVE_MEASURES, POSITIVE_MEASURES
 
 
-def sig(expr: str, digits: int = 10) -> str:
-    """Round a double expression to ``digits`` significant digits."""
-    return f"CAST(printf('%.{digits - 1}e', CAST({expr} AS DOUBLE)) AS DOUBLE)"
-
-
 def valid_expr(measure: str) -> str:
     """DuckDB expression: the measure as a double where its reading is valid, else NULL."""
     v = f"CAST({measure} AS DOUBLE)"
@@ -30,8 +24,8 @@ def summary_select(name: str, expr: str, source: str, group: str | None = None)
     keys = f"{group}, " if group else ""
     group_by = f" GROUP BY {group}" if group else ""
     return (
-        f"SELECT {keys}'{name}' AS column_name, count(v) AS n, {sig('avg(v)')} AS mean, "
-        f"{sig('stddev_pop(v)')} AS stddev, {sig('min(v)')} AS min_value, {sig('max(v)')} AS max_value "
+        f"SELECT {keys}'{name}' AS column_name, count(v) AS n, avg(v) AS mean, "
+        f"stddev_pop(v) AS stddev, min(v) AS min_value, max(v) AS max_value "
         f"FROM (SELECT {keys}{expr} AS v FROM {source}) s{group_by}"
     )
 

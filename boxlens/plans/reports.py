@@ -8,8 +8,8 @@ from boxlens import sinks
 from boxlens.functions.stats import ALWAYS_VALID_MEASURES, VALID_RULE_MEASURES
 from boxlens.operators import activity, approx, devices, profiling
 from boxlens.operators.report import build_report
-from boxlens.plans.common import reports, rounded
-from boxlens.plans.oracle import sig, summary_select, valid_expr
+from boxlens.plans.common import reports
+from boxlens.plans.oracle import summary_select, valid_expr
 from boxlens.session import run_folder
 
 STATS = ("mean", "stddev", "min_value", "max_value")
@@ -17,7 +17,7 @@ STATS = ("mean", "stddev", "min_value", "max_value")
 
 def profile_numeric(spark: SparkSession, sf_dir: str) -> DataFrame:
     """count, mean, population stddev, min and max of the 15 always-valid measures."""
-    return rounded(profiling.numeric_profile(reports(spark, sf_dir)), STATS)
+    return profiling.numeric_profile(reports(spark, sf_dir))
 
 
 PROFILE_NUMERIC_SQL = "\nUNION ALL\n".join(
@@ -27,7 +27,7 @@ PROFILE_NUMERIC_SQL = "\nUNION ALL\n".join(
 
 def profile_valid(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The same statistics for 20 measures over their valid readings only."""
-    return rounded(profiling.valid_profile(reports(spark, sf_dir)), STATS)
+    return profiling.valid_profile(reports(spark, sf_dir))
 
 
 PROFILE_VALID_SQL = "\nUNION ALL\n".join(summary_select(m, valid_expr(m), "stb_reports") for m in VALID_RULE_MEASURES)
@@ -35,7 +35,7 @@ PROFILE_VALID_SQL = "\nUNION ALL\n".join(summary_select(m, valid_expr(m), "stb_r
 
 def profile_valid_by_region(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sentinel-aware summaries of the 20 measures for each region."""
-    return rounded(profiling.valid_profile(reports(spark, sf_dir), group_by=["region_id"]), STATS)
+    return profiling.valid_profile(reports(spark, sf_dir), group_by=["region_id"])
 
 
 PROFILE_VALID_BY_REGION_SQL = "\nUNION ALL\n".join(
@@ -45,7 +45,7 @@ PROFILE_VALID_BY_REGION_SQL = "\nUNION ALL\n".join(
 
 def profile_valid_by_version(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sentinel-aware summaries of the 20 measures for each agent version."""
-    return rounded(profiling.valid_profile(reports(spark, sf_dir), group_by=["agent_version"]), STATS)
+    return profiling.valid_profile(reports(spark, sf_dir), group_by=["agent_version"])
 
 
 PROFILE_VALID_BY_VERSION_SQL = "\nUNION ALL\n".join(
@@ -55,7 +55,7 @@ PROFILE_VALID_BY_VERSION_SQL = "\nUNION ALL\n".join(
 
 def profile_valid_by_device(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sentinel-aware summaries of the 20 measures for each device."""
-    return rounded(profiling.valid_profile(reports(spark, sf_dir), group_by=["mac"]), STATS)
+    return profiling.valid_profile(reports(spark, sf_dir), group_by=["mac"])
 
 
 PROFILE_VALID_BY_DEVICE_SQL = "\nUNION ALL\n".join(
@@ -133,7 +133,7 @@ def statistics_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     location = run_folder(spark, "statistics_report")
     report = build_report(reports(spark, sf_dir)).coalesce(1)
     sinks.write_snapshot(report, location)
-    return rounded(sinks.read_snapshot(spark, location), ["metric_value"])
+    return sinks.read_snapshot(spark, location)
 
 
 def _report_sql(source: str) -> str:
@@ -156,7 +156,7 @@ items AS (
 urls AS (
   SELECT player_url AS item, CAST(count(*) AS DOUBLE) AS metric_value FROM {source}
   WHERE player_url IS NOT NULL AND player_url <> 'X' GROUP BY 1)
-SELECT section, column_name, iv.item AS item, {sig('iv.v')} AS metric_value FROM items
+SELECT section, column_name, iv.item AS item, iv.v AS metric_value FROM items
 UNION ALL {freq}
 UNION ALL SELECT 'url', 'player_url', item, metric_value FROM urls
 UNION ALL SELECT 'url', 'player_url', '*total*', coalesce(sum(metric_value), 0) FROM urls
@@ -237,13 +237,13 @@ FROM stb_reports WHERE stream_type = 'M' AND channel_id >= 0 AND event_ts IS NOT
 
 def clock_skew_by_device(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per device: count, min, max and mean of server time minus device time, in seconds."""
-    return rounded(activity.clock_skew_by_device(reports(spark, sf_dir)), ["min_skew", "max_skew", "mean_skew"])
+    return activity.clock_skew_by_device(reports(spark, sf_dir))
 
 
 _SKEW = "(epoch_us(server_ts) - epoch_us(event_ts)) / 1000000.0"
 CLOCK_SKEW_BY_DEVICE_SQL = f"""
-SELECT mac, count(*) AS n, {sig(f'min({_SKEW})')} AS min_skew, {sig(f'max({_SKEW})')} AS max_skew,
-       {sig(f'avg({_SKEW})')} AS mean_skew
+SELECT mac, count(*) AS n, min({_SKEW}) AS min_skew, max({_SKEW}) AS max_skew,
+       avg({_SKEW}) AS mean_skew
 FROM stb_reports WHERE event_ts IS NOT NULL AND server_ts IS NOT NULL GROUP BY mac
 """
 
@@ -328,7 +328,7 @@ FROM stb_reports WHERE service_account_number IS NOT NULL AND service_account_nu
 
 def channel_error_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per channel: playing reports, decode, data and buffer errors, and mean known bitrate."""
-    return rounded(activity.channel_error_totals(reports(spark, sf_dir)), ["mean_bitrate"])
+    return activity.channel_error_totals(reports(spark, sf_dir))
 
 
 CHANNEL_ERROR_TOTALS_SQL = f"""
@@ -336,20 +336,20 @@ SELECT channel_id, count(*) AS reports,
        CAST(coalesce(sum(vid_decode_errors), 0) AS BIGINT) AS decode_errors,
        CAST(coalesce(sum(vid_data_errors), 0) AS BIGINT) AS data_errors,
        CAST(coalesce(sum(buf_underruns), 0) AS BIGINT) AS underruns,
-       {sig('avg(CASE WHEN cur_bitrate > 0 THEN CAST(cur_bitrate AS DOUBLE) END)')} AS mean_bitrate
+       avg(CASE WHEN cur_bitrate > 0 THEN CAST(cur_bitrate AS DOUBLE) END) AS mean_bitrate
 FROM stb_reports WHERE stream_type = 'M' AND channel_id >= 0 GROUP BY 1
 """
 
 
 def late_arrival_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per day of device time: reports, reports landing over an hour late, longest delay."""
-    return rounded(activity.late_arrival_profile(reports(spark, sf_dir)), ["max_delay"])
+    return activity.late_arrival_profile(reports(spark, sf_dir))
 
 
 _DELAY = "(epoch_us(landed_at) - epoch_us(event_ts)) / 1000000.0"
 LATE_ARRIVAL_PROFILE_SQL = f"""
 SELECT CAST(event_ts AS DATE) AS day, count(*) AS reports, count(*) FILTER (WHERE {_DELAY} > 3600) AS late,
-       {sig(f'max({_DELAY})')} AS max_delay
+       max({_DELAY}) AS max_delay
 FROM stb_reports WHERE event_ts IS NOT NULL GROUP BY 1
 """
 
@@ -400,15 +400,15 @@ def approx_top_channels(spark: SparkSession, sf_dir: str) -> DataFrame:
 def playback_quality_hourly(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per channel and hour: playing reports and mean decode errors, underruns, loss rate and bitrate."""
     means = ["mean_decode_errors", "mean_underruns", "mean_loss_rate", "mean_bitrate"]
-    return rounded(activity.playback_quality_hourly(reports(spark, sf_dir)), means)
+    return activity.playback_quality_hourly(reports(spark, sf_dir))
 
 
 PLAYBACK_QUALITY_HOURLY_SQL = f"""
 SELECT channel_id, date_trunc('hour', event_ts) AS hour, count(*) AS reports,
-       {sig('avg(CAST(vid_decode_errors AS DOUBLE))')} AS mean_decode_errors,
-       {sig('avg(CAST(buf_underruns AS DOUBLE))')} AS mean_underruns,
-       {sig('avg(CASE WHEN mdi_mlr >= 0 THEN mdi_mlr END)')} AS mean_loss_rate,
-       {sig('avg(CASE WHEN cur_bitrate > 0 THEN CAST(cur_bitrate AS DOUBLE) END)')} AS mean_bitrate
+       avg(CAST(vid_decode_errors AS DOUBLE)) AS mean_decode_errors,
+       avg(CAST(buf_underruns AS DOUBLE)) AS mean_underruns,
+       avg(CASE WHEN mdi_mlr >= 0 THEN mdi_mlr END) AS mean_loss_rate,
+       avg(CASE WHEN cur_bitrate > 0 THEN CAST(cur_bitrate AS DOUBLE) END) AS mean_bitrate
 FROM stb_reports WHERE stream_type = 'M' AND channel_id >= 0 AND event_ts IS NOT NULL GROUP BY 1, 2
 """
 
@@ -416,7 +416,7 @@ FROM stb_reports WHERE stream_type = 'M' AND channel_id >= 0 AND event_ts IS NOT
 def channel_viewing_spells(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per channel: viewing spells (same channel, reports at most ten minutes apart) and their lengths."""
     out = activity.channel_viewing_spells(reports(spark, sf_dir))
-    return rounded(out, ["viewing_seconds", "mean_spell_seconds"])
+    return out
 
 
 _GAP = "(epoch_us(event_ts) - epoch_us(prev_ts)) / 1000000.0"
@@ -432,7 +432,7 @@ steps AS (
          {_GAP} AS gap
   FROM seq)
 SELECT channel_id, count(*) FILTER (WHERE start) AS spells,
-       {sig('sum(CASE WHEN start THEN 0.0 ELSE gap END)')} AS viewing_seconds,
-       {sig('sum(CASE WHEN start THEN 0.0 ELSE gap END) / count(*) FILTER (WHERE start)')} AS mean_spell_seconds
+       sum(CASE WHEN start THEN 0.0 ELSE gap END) AS viewing_seconds,
+       sum(CASE WHEN start THEN 0.0 ELSE gap END) / count(*) FILTER (WHERE start) AS mean_spell_seconds
 FROM steps GROUP BY channel_id
 """

@@ -63,19 +63,3 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def table_path(sf_dir: str, name: str) -> str:
     """Path of table ``name`` stored as ``<folder>/<name>.parquet``."""
     return os.path.join(sf_dir, f"{name}.parquet")
-
-
-def spread(df):
-    """Give a thinly partitioned scan at least one partition per core.
-
-    Small inputs (a few files) scan into fewer partitions than there are
-    cores; CPU-heavy parsing then runs on one or two threads. Large inputs
-    already scan into many partitions and are returned unchanged.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        # Hash on the row itself: deterministic on retry, and no sort as a
-        # round-robin repartition would need.
-        return df.repartition(cores, *df.columns)
-    return df

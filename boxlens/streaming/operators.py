@@ -95,7 +95,11 @@ def device_last_state(lines: DataFrame) -> DataFrame:
 
 
 def landed_reports(reports: DataFrame, watermark: str = "1 hour") -> DataFrame:
-    """Distinct typed reports; state for a landing time is kept for ``watermark`` after it."""
+    """Distinct typed reports; state for a landing time is kept for ``watermark`` after it.
+
+    Reports must arrive in landing order: one that landed earlier than the newest by more
+    than ``watermark`` is dropped, so backfills need a batch job.
+    """
     return reports.withWatermark("landed_at", watermark).dropDuplicates(reports.columns)
 
 
@@ -131,9 +135,13 @@ def channel_viewer_totals(viewers: DataFrame) -> DataFrame:
 
 
 def parse_error_rate(lines: DataFrame) -> DataFrame:
-    """Lines and malformed lines per hour of collection time."""
+    """Lines and malformed lines per hour of collection time.
+
+    No line is too late to count: a file may arrive days after its lines were
+    collected. State holds two counts for each hour.
+    """
     parsed = parsed_lines(lines)
-    counted = parsed.withWatermark("collected_at", LATE_AFTER).groupBy(F.window("collected_at", "1 hour")).agg(
+    counted = parsed.groupBy(F.window("collected_at", "1 hour")).agg(
         F.count(F.lit(1)).alias("lines"), F.count(F.col(ingest.REASON)).alias("malformed")
     )
     return counted.select(F.col("window.start").alias("hour"), "lines", "malformed")

@@ -1,3 +1,5 @@
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,6 +29,36 @@ def test_fit_keeps_weights_normalised_and_converges(spark):
     assert all(r.s == pytest.approx(1.0) for r in j.groupBy("attribute", "value").agg(F.sum("weight").alias("s")).collect())
 
 
+def _likelihood(counts, q, j):
+    """Log-likelihood of the counts, worked out in plain Python."""
+    k, values = len(next(iter(q.values()))), {}
+    for (_, v), n in counts.items():
+        values[v] = values.get(v, 0) + n
+    mass = {a: [sum(n * j[v][c] for v, n in values.items() if v[0] == a) for c in range(k)] for a, _ in values}
+    return sum(
+        n * math.log(sum(q[d][c] * j[v][c] * values[v] / mass[v[0]][c] for c in range(k) if mass[v[0]][c]))
+        for (d, v), n in counts.items()
+    )
+
+
+def test_fit_separates_groups_and_never_loses_likelihood(spark):
+    counts = fitting.prepare_counts(_counts(spark))
+    n = {(r.mac, (r.attribute, r.value)): r.n for r in counts.collect()}
+    q = fitting.pack(clustering.device_weights(counts, 2, "1"), ["mac"], 2, "qa")
+    j = fitting.pack(clustering.value_weights(clustering.vocabulary(counts), 2, "1"), ["attribute", "value"], 2, "ja")
+    before = -math.inf
+    for _ in range(8):
+        result = fitting.fit(counts, q, j, 2, max_iterations=2, tolerance=-1.0)
+        q, j = result.q, result.j
+        weights = {r.mac: r.qa for r in q.collect()}
+        now = _likelihood(n, weights, {(r.attribute, r.value): r.ja for r in j.collect()})
+        assert now >= before - 1e-9
+        before = now
+    cluster = {mac: w.index(max(w)) for mac, w in weights.items()}
+    assert len({cluster[f"d{d}"] for d in range(0, 12, 2)}) == 1
+    assert {cluster["d0"], cluster["d1"]} == {0, 1}
+
+
 def test_clean_stored_weights(spark):
     stored = spark.createDataFrame(
         [("a", 1, 0.2), ("a", 1, 0.2), ("a", 2, 0.6), ("b", 1, None), ("c", 1, 2.0), ("c", 2, 2.0)],
@@ -40,8 +72,9 @@ def test_clean_stored_weights(spark):
 def test_fold_in_matches_round_by_round_fit(spark):
     counts = _counts(spark)
     j = fitting.pack(clustering.value_weights(clustering.vocabulary(counts), 2, "3"), ["attribute", "value"], 2, "ja")
+    likelihoods = fitting.value_likelihoods(j, fitting.value_totals(counts), 2)
     rounds = 20
-    folded = {r.mac: r.qa for r in fitting.fold_in(counts, j, 2, iterations=rounds, tolerance=-1.0).collect()}
+    folded = {r.mac: r.qa for r in fitting.fold_in(counts, likelihoods, 2, iterations=rounds, tolerance=-1.0).collect()}
     uniform = counts.select("mac").distinct().select("mac", F.array_repeat(F.lit(0.5), 2).alias("qa"))
     stepped = fitting.fit(fitting.prepare_counts(counts), uniform, j, 2, max_iterations=rounds, tolerance=-1.0, update_j=False)
     assert stepped.iterations == rounds
@@ -58,8 +91,9 @@ def _brute_force(counts, q, j, rounds):
     for _ in range(rounds):
         dev = {d: [0.0] * k for d in q}
         val = {v: [0.0] * k for v in j}
+        mass = {a: [sum(n * j[v][c] for (_, v), n in counts.items() if v[0] == a) for c in range(k)] for a, _ in j}
         for (d, v), n in counts.items():
-            p = [q[d][c] * j[v][c] for c in range(k)]
+            p = [q[d][c] * j[v][c] / mass[v[0]][c] for c in range(k)]
             total = sum(p)
             share = [n * x / total for x in p] if total > 0 else [n * x for x in q[d]]
             for c in range(k):
