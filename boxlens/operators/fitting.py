@@ -17,8 +17,8 @@ by more than a tolerance.
 
 Weights are held as arrays of K doubles per key. The count table is
 hash-partitioned by device once and checkpointed; each step reads it once,
-joins the device weights (one row per device) and the broadcast value
-weights (one row per vocabulary value, size counted first), and sums the
+joins the device weights (one row per device) and the value
+weights (one row per vocabulary value), and sums the
 spread counts per device and per value in one aggregation that combines
 partially on each task, so only per-key partial sums are shuffled, never
 the counts. Each step's new Q and J, with how far each key moved, are
@@ -271,7 +271,7 @@ def fold_in(
 
     With J fixed, each device's update depends only on its own counts, so a
     device's observations (at most one per vocabulary value, however many
-    reports it sent) are gathered into one row next to the broadcast J rows,
+    reports it sent) are gathered into one row next to the J rows,
     and the update rounds run inside one task per partition of devices, as
     array arithmetic over a block of devices at a time. Starting from equal
     weights, the rounds climb each device's likelihood, which is concave in
