@@ -147,20 +147,22 @@ def assign_windows(pieces: DataFrame, window: int = WINDOW) -> tuple[DataFrame,
     order = np.argsort(keys)
     keys, columns = keys[order], {name: plan[name].to_numpy()[order] for name in plan}
 
-    def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            length = frame["length"].to_numpy().astype(np.int64)
-            number = frame.pop("before").to_numpy() + frame.pop("nth").to_numpy()
-            run = np.searchsorted(keys, length * (1 << 48) + number, "right") - 1
-            inside = number - columns["first_piece"][run]
-            stacked = columns["stacked"][run]
-            frame["sequence_id"] = columns["first_window"][run] + inside // stacked
-            frame["offset"] = columns["offset"][run] + inside % stacked * length
-            yield frame
-
-    joined = pieces.join(before, ["length", "part"]).drop("part")
-    kept = [f"{c} {t}" for c, t in joined.dtypes if c not in ("before", "nth")]
-    return joined.mapInPandas(place, ", ".join([*kept, "sequence_id long", "offset long"])), windows
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(lengths: pd.Series, numbers: pd.Series) -> pd.DataFrame:
+        length, number = lengths.to_numpy().astype(np.int64), numbers.to_numpy()
+        run = np.searchsorted(keys, length * (1 << 48) + number, "right") - 1
+        inside = number - columns["first_piece"][run]
+        stacked = columns["stacked"][run]
+        return pd.DataFrame(
+            {
+                "sequence_id": columns["first_window"][run] + inside // stacked,
+                "offset": columns["offset"][run] + inside % stacked * length,
+            }
+        )
+
+    joined = pieces.join(before, ["length", "part"])
+    placed = joined.withColumn("place", place("length", F.col("before") + F.col("nth")))
+    return placed.select("*", "place.*").drop("part", "nth", "before", "place"), windows
 
 
 def pack_documents(documents: DataFrame, ranks: str, window: int = WINDOW) -> DataFrame:

@@ -25,6 +25,8 @@ from boxlens.session import run_folder
 
 SHARD_SEQUENCES = 8192
 ROUNDS = 6
+#: Tasks that write shards, each a range of neighbouring ones; every shard has its own up to this number.
+MAX_TASKS = 20_000
 #: Ids are stored in two bytes; vocabularies of up to 65,536 tokens fit.
 ID_TYPE = "<u2"
 
@@ -57,14 +59,14 @@ def write_training_order(documents: DataFrame, ranks: str, folder: str, key: int
     table gives no shards and no rows. A retried task writes the same bytes again.
     """
     pieces = token_pieces(documents, ranks, window, keep_ids=True, id_type=ID_TYPE)
+    pieces = pieces.drop("start", "ids_crc32", "doc_tokens")
     placed, total = assign_windows(stored(pieces, "order-pieces", compression="zstd"), window)
     shards = -(-total // SHARD_SEQUENCES)
+    tasks = max(1, min(shards, MAX_TASKS))
 
-    def number(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            frame["slot"] = permute(frame["sequence_id"].to_numpy(), total, key)
-            frame["shard"] = frame["slot"] // SHARD_SEQUENCES
-            yield frame
+    @F.pandas_udf("long")
+    def slot_of(numbers: pd.Series) -> pd.Series:
+        return pd.Series(permute(numbers.to_numpy(), total, key))
 
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in groups(frames, "shard"):
@@ -80,13 +82,12 @@ def write_training_order(documents: DataFrame, ranks: str, folder: str, key: int
                 .assign(shard=shard)
             )
 
-    columns = "doc_id string, ids binary, length int, offset long, sequence_id long, slot long, shard long"
     rows = placed.select(F.col("doc_id").cast("string").alias("doc_id"), "ids", "length", "offset", "sequence_id")
-    ordered = (
-        rows.mapInPandas(number, columns)
-        .repartitionByRange(max(1, shards), "shard")
-        .sortWithinPartitions("shard", "slot", "offset")
-    )
+    rows = rows.withColumn("slot", slot_of("sequence_id"))
+    rows = rows.withColumn("shard", F.floor(F.col("slot") / SHARD_SEQUENCES))
+    ordered = rows.repartitionById(
+        tasks, F.floor(F.col("shard") * tasks / max(1, shards)).cast("int")
+    ).sortWithinPartitions("shard", "slot", "offset")
     written = ordered.mapInPandas(
         write, "slot long, shard long, sequence_id long, n_tokens long, doc_ids array<string>"
     )
