@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 from boxlens.session import run_folder
 
 
-def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write ``df`` as a new table in the shared work folder and read it back.
 
     Later steps then start from files that every executor can read, so a lost
     executor costs only its own tasks, and joins see a plain scan whose large
-    keys adaptive execution can split.
+    keys adaptive execution can split. ``options`` are those of Spark's Parquet writer.
     """
     folder = run_folder(df.sparkSession, name)
-    df.write.parquet(folder, compression=compression)
+    df.write.options(**options).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

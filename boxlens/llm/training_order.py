@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,9 @@ from boxlens.session import run_folder
 
 SHARD_SEQUENCES = 8192
 ROUNDS = 6
+#: The ids take most of the disk: once as stored pieces, once in the shuffle, once as shards.
+LEVEL = 9
+DENSE = {"compression": "zstd", "parquet.compression.codec.zstd.level": str(LEVEL)}
 #: Tasks that write shards, each a range of neighbouring ones; every shard has its own up to this number.
 MAX_TASKS = 20_000
 #: Ids are stored in two bytes; vocabularies of up to 65,536 tokens fit.
@@ -60,7 +64,7 @@ def write_training_order(documents: DataFrame, ranks: str, folder: str, key: int
     """
     pieces = token_pieces(documents, ranks, window, keep_ids=True, id_type=ID_TYPE)
     pieces = pieces.drop("start", "ids_crc32", "doc_tokens")
-    placed, total = assign_windows(stored(pieces, "order-pieces", compression="zstd"), window)
+    placed, total = assign_windows(stored(pieces, "order-pieces", **DENSE), window)
     shards = -(-total // SHARD_SEQUENCES)
     tasks = max(1, min(shards, MAX_TASKS))
 
@@ -71,9 +75,9 @@ def write_training_order(documents: DataFrame, ranks: str, folder: str, key: int
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in groups(frames, "shard"):
             shard, slots = rows["shard"].iloc[0], rows["slot"].to_numpy() % SHARD_SEQUENCES
-            ids = np.zeros((slots.max() + 1, window), ID_TYPE)
-            for slot, offset, piece in zip(slots, rows["offset"], rows["ids"]):
-                ids[slot, offset : offset + len(piece) // 2] = np.frombuffer(piece, ID_TYPE)
+            ids, expand = np.zeros((slots.max() + 1, window), ID_TYPE), zstandard.ZstdDecompressor().decompress
+            for slot, offset, length, piece in zip(slots, rows["offset"], rows["length"], rows["ids"]):
+                ids[slot, offset : offset + length] = np.frombuffer(expand(piece), ID_TYPE)
             write_whole(folder, f"shard-{shard:06d}.bin", ids)
             yield (
                 rows.groupby("slot", sort=True)
@@ -82,7 +86,13 @@ def write_training_order(documents: DataFrame, ranks: str, folder: str, key: int
                 .assign(shard=shard)
             )
 
-    rows = placed.select(F.col("doc_id").cast("string").alias("doc_id"), "ids", "length", "offset", "sequence_id")
+    @F.pandas_udf("binary")
+    def compressed(ids: pd.Series) -> pd.Series:
+        return ids.map(zstandard.ZstdCompressor(level=LEVEL, write_checksum=False).compress)
+
+    rows = placed.select(
+        F.col("doc_id").cast("string").alias("doc_id"), compressed("ids").alias("ids"), "length", "offset", "sequence_id"
+    )
     rows = rows.withColumn("slot", slot_of("sequence_id"))
     rows = rows.withColumn("shard", F.floor(F.col("slot") / SHARD_SEQUENCES))
     ordered = rows.repartitionById(
