@@ -278,3 +278,75 @@ def channel_viewing_spells(df: DataFrame, max_gap_s: float = SPELL_GAP_SECONDS)
         F.sum("start").cast("long").alias("spells"), F.sum("seconds").alias("viewing_seconds")
     )
     return totals.select("channel_id", "spells", "viewing_seconds", (F.col("viewing_seconds") / F.col("spells")).alias("mean_spell_seconds"))
+
+
+def region_outage_hours(df: DataFrame) -> DataFrame:
+    """Reporting devices of every region in every hour, against the number to expect.
+
+    Expected: the hour's devices times the region's, over all devices. An hour is an
+    outage if it falls short of that by more than three standard deviations of a
+    Poisson count. Regions are few, so an hour's counts fit one map, and hours
+    without a report from a region are filled in without a join.
+    """
+    known = df.where(F.col("event_ts").isNotNull() & (F.col("region_id") >= 0))
+    seen = known.groupBy("region_id", _hour("event_ts").alias("hour")).agg(F.count_distinct("mac").alias("devices"))
+    hours = seen.groupBy("hour").agg(
+        F.map_from_entries(F.collect_list(F.struct("region_id", "devices"))).alias("_seen"), F.sum("devices").alias("_hour")
+    )
+    regions = seen.groupBy("region_id").agg(F.sum("devices").alias("total"))
+    listed = regions.agg(F.collect_list(F.struct("region_id", "total")))
+    grid = hours.withColumn("_regions", listed.scalar()).select("hour", "_seen", "_hour", "_regions", F.explode("_regions").alias("_r"))
+    everything = F.aggregate("_regions", F.lit(0).cast("long"), lambda total, r: total + r["total"])
+    expected = F.try_divide(F.col("_hour").cast("double") * F.col("_r.total"), everything)
+    counted = grid.select(
+        "_r.region_id",
+        "hour",
+        F.coalesce(F.try_element_at("_seen", F.col("_r.region_id")), F.lit(0)).cast("long").alias("devices"),
+        F.coalesce(expected, F.lit(0.0)).alias("expected"),
+    )
+    return counted.withColumn("outage", F.col("expected") - F.col("devices") > 3 * F.sqrt("expected"))
+
+
+def device_identity_history(df: DataFrame) -> DataFrame:
+    """Per device, the periods in which it kept one account, address and region.
+
+    Runs of equal values are found within each hour of a device first; only one row
+    for each run is then put in order over the device's whole history.
+    """
+    held = ["service_account_number", "stb_ip", "region_id"]
+    known = df.dropna(subset=["event_ts", *held]).withColumn("_hour", _hour("event_ts"))
+
+    def numbered(rows: DataFrame, window, name: str) -> DataFrame:
+        values = F.struct(*held)
+        starts = F.coalesce(values != F.lag(values).over(window), F.lit(True)).cast("int")
+        return rows.withColumn("_starts", starts).withColumn(name, F.sum("_starts").over(window).cast("int"))
+
+    in_hour = Window.partitionBy("mac", "_hour").orderBy("event_ts", "landed_at", *held)
+    runs = numbered(known, in_hour, "_run")
+    runs = runs.groupBy("mac", "_hour", "_run", *held).agg(F.min("event_ts").alias("_from"), F.count(F.lit(1)).alias("_n"))
+    periods = numbered(runs, Window.partitionBy("mac").orderBy("_hour", "_run"), "period")
+    periods = periods.groupBy("mac", "period", *held).agg(F.min("_from").alias("valid_from"), F.sum("_n").alias("reports"))
+    ends = F.lead("valid_from").over(Window.partitionBy("mac").orderBy("period"))
+    return periods.select("mac", "period", *held, "valid_from", ends.alias("valid_to"), "reports")
+
+
+def channel_audience_overlap(df: DataFrame) -> DataFrame:
+    """For every two channels with a device in common: their audiences and how far they overlap.
+
+    A device's channels are at most all channels, however much it reports, and its
+    pairs are added up on each task before the shuffle. A channel paired with itself
+    counts its own audience.
+    """
+    played = df.where(playing() & known_channel() & F.col("mac").isNotNull())
+    channels = played.groupBy("mac").agg(F.sort_array(F.collect_set("channel_id")).alias("_all"))
+    firsts = channels.select("_all", F.posexplode("_all").alias("_at", "channel_a"))
+    rest = F.slice("_all", F.col("_at") + 1, F.size("_all"))
+    pairs = firsts.select("channel_a", F.explode(rest).alias("channel_b")).groupBy("channel_a", "channel_b").agg(
+        F.count(F.lit(1)).alias("shared")
+    )
+    own = pairs.where(F.col("channel_a") == F.col("channel_b"))
+    a = own.select("channel_a", F.col("shared").alias("devices_a"))
+    b = own.select("channel_b", F.col("shared").alias("devices_b"))
+    both = pairs.where(F.col("channel_a") < F.col("channel_b")).join(a, "channel_a").join(b, "channel_b")
+    overlap = F.col("shared") / (F.col("devices_a") + F.col("devices_b") - F.col("shared"))
+    return both.select("channel_a", "channel_b", "devices_a", "devices_b", "shared", overlap.alias("overlap"))

@@ -9,7 +9,7 @@
 Plus checks and read-outs of stored weights (violations, assignment, sizes,
 top values, drift). Weights are long tables keyed by cluster; joins on the
 cluster key (only K values) never shuffle by it: the value side is broadcast
-when its counted size allows, otherwise salted so that K·S tasks share the
+when its measured size allows, otherwise salted so that K·S tasks share the
 work.
 """
 
@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from boxlens.functions.weights import draws, stick_breaking
 from boxlens.layout import CLUSTER_ATTRIBUTES
+from boxlens.session import work_dir
 
-# Value-side tables up to this many rows are broadcast to every task.
-BROADCAST_ROWS = 2_000_000
+# Value-side tables up to this size are broadcast to every task.
+BROADCAST_BYTES = 256 << 20
 SUM_TOLERANCE = 1e-9
 
 
@@ -65,17 +66,21 @@ def _salt_count(df: DataFrame) -> int:
 
 
 def join_by_cluster(
-    big: DataFrame, small: DataFrame, how: str = "inner", broadcast_rows: int = BROADCAST_ROWS
+    big: DataFrame, small: DataFrame, how: str = "inner", broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """Join on ``cluster`` without hashing all rows of a cluster into one task.
 
-    The small side is counted first; when it fits it is broadcast (the join
+    The small side is stored and measured first; when it fits it is broadcast (the join
     is stated in SQL over the two frames, with a broadcast hint), otherwise
     each big row gets one of S salts and the small side is repeated once per
     salt, so the join runs as K·S shuffle partitions. ``how`` is ``inner`` or
     ``left``.
     """
-    if small.count() <= broadcast_rows:
+    work_dir(small.sparkSession)
+    small = small.checkpoint()
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in small.dtypes if kind == "string"]
+    row_bytes = sum(texts, F.lit(16 * len(small.columns)))
+    if (small.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes:
         kind = {"inner": "INNER", "left": "LEFT OUTER"}[how]
         return big.sparkSession.sql(
             f"SELECT /*+ BROADCAST(s) */ * FROM {{big}} b {kind} JOIN {{small}} s USING (cluster)", big=big, small=small
@@ -233,3 +238,16 @@ def weight_drift(q: DataFrame, device_mix: DataFrame, k: int = 4) -> DataFrame:
     )
     drift = F.aggregate(diffs, F.lit(0.0), lambda acc, x: acc + x)
     return both.select("mac", drift.alias("drift"), "clusters")
+
+
+def recommendations(q: DataFrame, shares: DataFrame, known: DataFrame, top: int = 5) -> DataFrame:
+    """Per device, the ``top`` values it lacks that its cluster weights make most likely.
+
+    ``shares`` has each value's share of every cluster (attribute, value, cluster,
+    weight); ``known`` lists the (mac, value) pairs to leave out. Ties go to the
+    smaller value.
+    """
+    expected = device_value_scores(q, shares).join(known, ["mac", "value"], "left_anti")
+    best = Window.partitionBy("mac").orderBy(F.desc("score"), F.asc("value"))
+    ranked = expected.withColumn("rank", F.row_number().over(best).cast("int"))
+    return ranked.where(F.col("rank") <= top).select("mac", "rank", "value", "score")

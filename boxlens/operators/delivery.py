@@ -6,27 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxlens.layout import TELEMETRY_COLUMNS
+from boxlens.operators import ingest
 
 
-def dedup_lines(parsed_valid: DataFrame) -> DataFrame:
-    """One row per distinct line text with its earliest delivery and the delivery count.
+def dedup_lines(lines: DataFrame) -> DataFrame:
+    """One typed row per distinct valid line text, with its earliest delivery and the delivery count.
 
-    Earliest = smallest (collected_at, source_file, line_no). A single
-    aggregation by line: partial aggregation merges a repeated line's copies
-    before the shuffle, so a line delivered many times costs little.
+    Earliest = smallest (collected_at, source_file, line_no). Copies are merged
+    as plain text, on each task before the shuffle, and only one of them is typed.
     """
-    earliest = F.struct("collected_at", "source_file", "line_no", *TELEMETRY_COLUMNS)
-    grouped = parsed_valid.groupBy("line").agg(
-        F.min(earliest).alias("_first"), F.count(F.lit(1)).alias("deliveries")
-    )
-    return grouped.select(
-        "line",
-        *[F.col(f"_first.{c}").alias(c) for c in TELEMETRY_COLUMNS],
-        F.col("_first.source_file").alias("source_file"),
-        F.col("_first.line_no").alias("line_no"),
-        F.col("_first.collected_at").alias("collected_at"),
-        "deliveries",
+    origin = ("source_file", "line_no", "collected_at")
+    merged = lines.groupBy("line").agg(
+        F.min(F.struct("collected_at", "source_file", "line_no")).alias("_first"), F.count(F.lit(1)).alias("deliveries")
     )
+    parsed = ingest.parse_lines(merged.select("line", "_first.*", "deliveries"))
+    valid = parsed.where(F.col(ingest.REASON).isNull())
+    return valid.select("line", *TELEMETRY_COLUMNS, *origin, "deliveries")
 
 
 def duplicate_delivery_report(lines: DataFrame) -> DataFrame:
@@ -43,20 +38,25 @@ def duplicate_delivery_report(lines: DataFrame) -> DataFrame:
     )
 
 
+IDENTITY = ("mac", "event_ts", "counter", "msg_type")
+
+
 def unify_telemetry(from_log: DataFrame, from_reports: DataFrame) -> DataFrame:
+    """One row per report from the log (``collected_at``) and the typed collector (``landed_at``)."""
+    log_rows = from_log.select(*TELEMETRY_COLUMNS, F.lit("log").alias("origin"), F.col("collected_at").alias("arrived_at"))
+    report_rows = from_reports.select(*TELEMETRY_COLUMNS, F.lit("reports").alias("origin"), F.col("landed_at").alias("arrived_at"))
+    return latest_arrivals(log_rows.unionByName(report_rows))
+
+
+def latest_arrivals(rows: DataFrame) -> DataFrame:
     """One row per report identity (mac, event_ts, counter, msg_type), from its latest arrival.
 
-    ``from_log`` carries ``collected_at``, ``from_reports`` carries ``landed_at``.
-    Ties in arrival go to the typed collector. One aggregation by identity
-    with ``max`` over (arrived_at, origin rank, row) picks the winner.
+    Ties in arrival go to the typed collector. Rows without a full identity are
+    left out. One aggregation by identity with ``max`` over (arrived_at, origin
+    rank, row) picks the winner, so merging results again changes nothing.
     """
-    identity = ["mac", "event_ts", "counter", "msg_type"]
-    log_rows = from_log.select(*TELEMETRY_COLUMNS, F.lit("log").alias("origin"), F.col("collected_at").alias("arrived_at"), F.lit(0).alias("_rank"))
-    report_rows = from_reports.select(*TELEMETRY_COLUMNS, F.lit("reports").alias("origin"), F.col("landed_at").alias("arrived_at"), F.lit(1).alias("_rank"))
-    both = log_rows.unionByName(report_rows)
-    both = both.where(F.col("mac").isNotNull() & F.col("event_ts").isNotNull() & F.col("counter").isNotNull() & F.col("msg_type").isNotNull())
-    rest = [c for c in TELEMETRY_COLUMNS if c not in identity]
-    best = both.groupBy(*identity).agg(
-        F.max(F.struct("arrived_at", "_rank", *rest, "origin")).alias("_w")
-    )
-    return best.select(*[F.col(c) if c in identity else F.col(f"_w.{c}").alias(c) for c in TELEMETRY_COLUMNS], F.col("_w.origin").alias("origin"), F.col("_w.arrived_at").alias("arrived_at"))
+    known = rows.dropna(subset=list(IDENTITY)).withColumn("_rank", (F.col("origin") == "reports").cast("int"))
+    rest = [c for c in TELEMETRY_COLUMNS if c not in IDENTITY]
+    best = known.groupBy(*IDENTITY).agg(F.max(F.struct("arrived_at", "_rank", *rest, "origin")).alias("_w"))
+    columns = [F.col(c) if c in IDENTITY else F.col(f"_w.{c}").alias(c) for c in TELEMETRY_COLUMNS]
+    return best.select(*columns, "_w.origin", "_w.arrived_at")

@@ -12,6 +12,7 @@ buffers, whatever the number of measures.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,6 +57,20 @@ def valid_profile(
     return _summaries(df, [(m, valid_reading(m)) for m in measures], group_by)
 
 
+class Rule(NamedTuple):
+    """A measure to summarise under ``name`` over the rows where ``condition`` (SQL) is true."""
+
+    name: str
+    measure: str
+    condition: str
+
+
+def profile_with_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The same statistics for each of the caller's rules: rule, n, mean, stddev, min_value, max_value."""
+    chosen = [(r.name, F.when(F.expr(r.condition), F.col(r.measure).cast("double"))) for r in rules]
+    return _summaries(df, chosen).withColumnRenamed("column_name", "rule")
+
+
 def frequencies(df: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
     """Rows per value of each column: column_name, value (text), n. NULL is a value of its own."""
     as_text = df.select(*[F.col(c).cast("string").alias(c) for c in columns])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -256,35 +257,39 @@ GROUP BY g.mac
 """
 
 
+class ClusteringTables(NamedTuple):
+    counts: DataFrame
+    device_weights: DataFrame
+    value_weights: DataFrame
+    joint_weights: DataFrame
+
+
 def build_clustering_tables(
-    spark: SparkSession,
     telemetry: DataFrame,
     output: str,
     attributes: Sequence[str] = CLUSTER_ATTRIBUTES,
     k: int = K,
     seed: str = SEED,
-) -> DataFrame:
-    """Build and store N, Q and J from typed telemetry, check Q and J, store and return H.
+) -> ClusteringTables:
+    """Build and store the counts and start weights of typed telemetry; join the weights (lazy).
 
-    Writes ``<output>/counts``, ``/device_weights``, ``/value_weights`` and
-    ``/joint_weights``. Raises ``ValueError`` if any device's or value's
+    Writes new snapshots of ``<output>/counts``, ``/device_weights`` and
+    ``/value_weights``. Raises ``ValueError`` if any device's or value's
     weights differ from one by more than 1e-9.
     """
-    counts = clustering.attribute_counts(telemetry, "mac", attributes)
-    sinks.write_parquet(counts, f"{output}/counts")
-    n = spark.read.parquet(f"{output}/counts")
+    spark = telemetry.sparkSession
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        return spark.read.parquet(sinks.write_snapshot(df, f"{output}/{name}"))
+
+    n = stored(clustering.attribute_counts(telemetry, "mac", attributes), "counts")
     vocab = clustering.vocabulary(n)
-    q = clustering.device_weights(n, k, seed)
-    j = clustering.value_weights(vocab, k, seed)
-    sinks.write_parquet(q, f"{output}/device_weights")
-    sinks.write_parquet(j, f"{output}/value_weights")
-    q = spark.read.parquet(f"{output}/device_weights")
-    j = spark.read.parquet(f"{output}/value_weights")
+    q = stored(clustering.device_weights(n, k, seed), "device_weights")
+    j = stored(clustering.value_weights(vocab, k, seed), "value_weights")
     clustering.assert_weights_sum_to_one(
         [("device", n.select("mac").distinct(), q, ["mac"]), ("value", vocab, j, ["attribute", "value"])]
     )
-    sinks.write_parquet(clustering.joint_weights(q, j), f"{output}/joint_weights")
-    return spark.read.parquet(f"{output}/joint_weights")
+    return ClusteringTables(n, q, j, clustering.joint_weights(q, j))
 
 
 # ---- fitting ---------------------------------------------------------------
@@ -367,3 +372,45 @@ def score_new_devices(spark: SparkSession, sf_dir: str, iterations: int = 300) -
     j = fitting.clean_stored_weights(value_mix(spark, sf_dir), ["attribute", "value"], K, "ja")
     likelihoods = fitting.value_likelihoods(j, fitting.value_totals(counts), K)
     return fitting.unpack(fitting.fold_in(new_counts, likelihoods, K, iterations=iterations), ["mac"], "qa")
+
+
+def channel_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each device, the five channels it has not played that its stored weights make most likely.
+
+    A channel's share of a cluster is its count, weighted by its stored weight there,
+    over that of all channels. Devices and channels without a positive stored weight
+    are left out.
+    """
+    df = reports(spark, sf_dir)
+    counts = clustering.attribute_counts(df, "mac", ["player_url"]).where(F.col("value") != "X")
+    totals = fitting.value_totals(counts)
+    stored_j = value_mix(spark, sf_dir).where(F.col("attribute") == "player_url")
+    j = fitting.clean_stored_weights(stored_j, ["attribute", "value"], K, "ja")
+    likelihoods = fitting.value_likelihoods(j, totals, K).join(totals, ["attribute", "value"])
+    shares = likelihoods.select("attribute", "value", F.transform("la", lambda x: x * F.col("n")).alias("sa"))
+    q = fitting.clean_stored_weights(device_mix(spark, sf_dir), ["mac"], K, "qa")
+    q = q.join(df.select("mac").distinct(), "mac", "left_semi")
+    best = clustering.recommendations(
+        fitting.unpack(q, ["mac"], "qa"), fitting.unpack(shares, ["attribute", "value"], "sa"), counts.select("mac", "value")
+    )
+    return best.select("mac", "rank", F.col("value").alias("player_url"), F.col("score").alias("share"))
+
+
+def _clean_weights_sql(key: str, table: str) -> str:
+    return f"""(
+  SELECT {key}, cluster, w / sum(w) OVER (PARTITION BY {key}) AS w
+  FROM (SELECT {key}, cluster, greatest(coalesce(avg(weight), 0), 0) AS w FROM {table} GROUP BY 1, 2)
+  QUALIFY sum(w) OVER (PARTITION BY {key}) > 0)"""
+
+
+CHANNEL_RECOMMENDATIONS_SQL = f"""
+WITH q AS {_clean_weights_sql("mac", f"(SELECT * FROM device_mix WHERE cluster BETWEEN 1 AND {K})")},
+j AS {_clean_weights_sql("value", f"(SELECT * FROM value_mix WHERE attribute = 'player_url' AND cluster BETWEEN 1 AND {K})")},
+n AS (SELECT player_url AS value, count(*) AS n FROM stb_reports WHERE player_url <> 'X' GROUP BY 1),
+c AS (SELECT value, cluster, n * w AS nw, sum(n * w) OVER (PARTITION BY cluster) AS m FROM j JOIN n USING (value)),
+s AS (SELECT q.mac, c.value, sum(q.w * c.nw / c.m) AS share FROM q JOIN c USING (cluster)
+      WHERE q.mac IN (SELECT mac FROM stb_reports) GROUP BY 1, 2)
+SELECT mac, CAST(row_number() OVER (PARTITION BY mac ORDER BY share DESC, value) AS INTEGER) AS rank, value AS player_url, share
+FROM s ANTI JOIN (SELECT DISTINCT mac, player_url AS value FROM stb_reports) p USING (mac, value)
+QUALIFY rank <= 5
+"""

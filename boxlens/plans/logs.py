@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,11 +20,11 @@ from boxlens.layout import (
 )
 from boxlens.operators import delivery, devices, ingest
 from boxlens.operators.report import build_report
-from boxlens.plans.clustering import K, SEED, build_clustering_tables, joint_weights_sql
+from boxlens.plans.clustering import K, SEED, ClusteringTables, build_clustering_tables, joint_weights_sql
 from boxlens.plans.reports import _report_sql
 from boxlens.plans.common import log_lines, log_telemetry, parsed_log, reports
 from boxlens.plans.oracle import parsed_log_sql
-from boxlens.session import run_folder
+from boxlens.session import ensure_utc, run_folder, table_path
 
 STATUS = "status"
 MAC_TOKEN = next(f.token for f in TELEMETRY_FIELDS if f.name == "mac")
@@ -122,9 +125,7 @@ FROM {parsed_log_sql()} GROUP BY source_file
 
 def dedup_telemetry(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One typed row per distinct valid line, from its earliest delivery, with the delivery count."""
-    parsed = parsed_log(spark, sf_dir)
-    valid = parsed.where(F.col(ingest.REASON).isNull()).drop(ingest.REASON)
-    return delivery.dedup_lines(valid)
+    return delivery.dedup_lines(log_lines(spark, sf_dir))
 
 
 DEDUP_TELEMETRY_SQL = f"""
@@ -202,42 +203,99 @@ def partitioned_telemetry_write(spark: SparkSession, sf_dir: str) -> DataFrame:
 PARTITIONED_TELEMETRY_WRITE_SQL = f"SELECT CAST(event_ts AS DATE) AS event_date, count(*) AS rows FROM {VALID_LOG_SQL} GROUP BY 1"
 
 
+def upsert_telemetry(arrivals: DataFrame, table: str) -> None:
+    """Merge ``arrivals`` (one row per report, with origin and arrived_at) into ``table`` by report identity.
+
+    The table is partitioned by UTC event date, which a report's identity fixes, so
+    only the dates that arrive are read, merged and replaced. Merging the same rows
+    again changes nothing. The merged rows are stored before any date is replaced.
+    """
+    spark = arrivals.sparkSession
+    merged = arrivals
+    if sinks.path_exists(spark, table):
+        dates = arrivals.select(F.to_date("event_ts").alias("event_date")).distinct()
+        stored = spark.read.parquet(table).join(dates, "event_date", "left_semi").drop("event_date")
+        merged = delivery.latest_arrivals(stored.unionByName(arrivals))
+    folder = run_folder(spark, "merged-telemetry")
+    sinks.write_parquet(merged.withColumn("event_date", F.to_date("event_ts")), folder)
+    sinks.write_date_partitions(spark.read.parquet(folder), table)
+
+
 def telemetry_unify(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One row per report identity from the log and the typed collector, latest arrival winning."""
-    return delivery.unify_telemetry(log_telemetry(spark, sf_dir), reports(spark, sf_dir))
+    """Merge the log and the typed collector into one table, latest arrival winning; return it."""
+    table = run_folder(spark, "telemetry")
+    upsert_telemetry(delivery.unify_telemetry(log_telemetry(spark, sf_dir), reports(spark, sf_dir)), table)
+    return spark.read.parquet(table).drop("event_date")
 
 
 def log_statistics_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """From the raw log, write the full statistics report as a new snapshot and return it."""
     location = run_folder(spark, "log_statistics_report")
-    write_log_statistics_report(spark, [sources_path(sf_dir)], location)
+    write_log_statistics_report(spark, [table_path(sf_dir, "stb_log_lines")], location, "parquet")
     return sinks.read_snapshot(spark, location)
 
 
-def sources_path(sf_dir: str) -> str:
-    return f"{sf_dir.rstrip('/')}/stb_log_lines.parquet"
+def telemetry_of_logs(spark: SparkSession, log_paths: Sequence[str], log_format: str) -> DataFrame:
+    """The valid typed rows of the logs at ``log_paths``, without their origin."""
+    ensure_utc(spark)
+    return ingest.valid_rows(ingest.parse_lines(sources.read_log(spark, log_paths, log_format)), keep=())
 
 
-def write_log_statistics_report(spark: SparkSession, log_paths: list[str], location: str) -> str:
-    """Entry point: parse the log at ``log_paths`` and write its report under ``location``.
+def write_log_statistics_report(
+    spark: SparkSession, log_paths: Sequence[str], location: str, log_format: str = "text"
+) -> str:
+    """Entry point: parse the logs at ``log_paths`` and write their report under ``location``.
 
     The report is one aggregation, so every line is read and typed once.
     """
-    lines = sources.read_log_lines(spark, log_paths[0])
-    for extra in log_paths[1:]:
-        lines = lines.unionByName(sources.read_log_lines(spark, extra))
-    telemetry = ingest.valid_rows(ingest.parse_lines(lines))
-    return sinks.write_snapshot(build_report(telemetry).coalesce(1), location)
+    return sinks.write_snapshot(build_report(telemetry_of_logs(spark, log_paths, log_format)), location)
 
 
 LOG_STATISTICS_REPORT_SQL = _report_sql(VALID_LOG_SQL)
 
 
+def run_logs(
+    spark: SparkSession,
+    log_paths: Sequence[str],
+    output: str,
+    attributes: Sequence[str] = CLUSTER_ATTRIBUTES,
+    k: int = K,
+    seed: str = SEED,
+    log_format: str = "text",
+) -> tuple[DataFrame, ClusteringTables]:
+    """Entry point: from raw logs, the statistics report and the clustering's starting tables.
+
+    ``log_paths`` are folders of text files, or line tables if ``log_format`` is
+    ``parquet``. Every line is parsed once: the typed rows are stored in the work
+    folder and all results read them. Stores the report, counts and both weight
+    tables under ``output``, each as a new snapshot that replaces the one before,
+    and fails if weights don't sum to one. The joint weights are left to the caller
+    to write, as they hold a row for each device, cluster and value.
+    """
+    folder = run_folder(spark, "typed-logs")
+    sinks.write_parquet(telemetry_of_logs(spark, log_paths, log_format), folder)
+    typed = spark.read.schema(TELEMETRY_SCHEMA).parquet(folder)
+    report = spark.read.parquet(sinks.write_snapshot(build_report(typed), f"{output}/report"))
+    return report, build_clustering_tables(typed, output, attributes, k, seed)
+
+
 def clustering_init_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """From the raw log, store N, Q and J with their checks and return the joint weights."""
+    """From the raw log, store counts and start weights with their checks; store and return the joint weights."""
     output = run_folder(spark, "clustering_init_tables")
-    h = build_clustering_tables(spark, log_telemetry(spark, sf_dir), output, CLUSTER_ATTRIBUTES, K, SEED)
-    return h
+    _, tables = run_logs(spark, [table_path(sf_dir, "stb_log_lines")], output, log_format="parquet")
+    return spark.read.parquet(sinks.write_snapshot(tables.joint_weights, f"{output}/joint_weights"))
+
+
+def log_run_summary(spark: SparkSession, log_paths: Sequence[str], output: str) -> DataFrame:
+    """Run :func:`run_logs` and return the report with the clustering tables' numbers of rows."""
+    report, tables = run_logs(spark, log_paths, output)
+    sizes = [
+        table.agg(F.count(F.lit(1)).cast("double").alias("metric_value")).select(
+            F.lit("clustering").alias("section"), F.lit(name).alias("column_name"), F.lit("count").alias("item"), "metric_value"
+        )
+        for name, table in zip("NQJH", tables)
+    ]
+    return reduce(DataFrame.unionByName, sizes, report)
 
 
 def ingest_text_folder(spark: SparkSession, folder: str) -> DataFrame:

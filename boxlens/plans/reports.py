@@ -436,3 +436,79 @@ SELECT channel_id, count(*) FILTER (WHERE start) AS spells,
        sum(CASE WHEN start THEN 0.0 ELSE gap END) / count(*) FILTER (WHERE start) AS mean_spell_seconds
 FROM steps GROUP BY channel_id
 """
+
+
+#: Measures that mean something only while the box reports frames, a bitrate or a stream.
+PLAYBACK_RULES = (
+    profiling.Rule("video_errors", "vid_decode_errors", "vid_frames > 0"),
+    profiling.Rule("known_bitrate", "cur_bitrate", "cur_bitrate > 0"),
+    profiling.Rule("av_skew", "av_time_skew", "vid_frames > 0 AND aud_frames > 0"),
+    profiling.Rule("restored", "restored", "restored >= 0"),
+    profiling.Rule("playing_received", "received", "stream_type = 'M'"),
+)
+
+
+def profile_with_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Summaries of measures where they mean something, by :data:`PLAYBACK_RULES`."""
+    return profiling.profile_with_rules(reports(spark, sf_dir), PLAYBACK_RULES)
+
+
+PROFILE_WITH_RULES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{r.name}' AS rule, count(v) AS n, avg(v) AS mean, stddev_pop(v) AS stddev, min(v) AS min_value, "
+    f"max(v) AS max_value FROM (SELECT CAST({r.measure} AS DOUBLE) AS v FROM stb_reports WHERE {r.condition})"
+    for r in PLAYBACK_RULES
+)
+
+
+def region_outage_hours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hours in which far fewer devices of a region reported than expected."""
+    return activity.region_outage_hours(reports(spark, sf_dir))
+
+
+REGION_OUTAGE_HOURS_SQL = """
+WITH s AS (SELECT region_id, date_trunc('hour', event_ts) AS hour, count(DISTINCT mac) AS devices
+           FROM stb_reports WHERE event_ts IS NOT NULL AND region_id >= 0 GROUP BY 1, 2),
+r AS (SELECT region_id, sum(devices)::DOUBLE AS total FROM s GROUP BY 1),
+h AS (SELECT hour, sum(devices)::DOUBLE AS total FROM s GROUP BY 1),
+g AS (SELECT r.region_id, h.hour, coalesce(s.devices, 0) AS devices,
+             h.total * r.total / (SELECT sum(devices) FROM s) AS expected
+      FROM r CROSS JOIN h LEFT JOIN s ON s.region_id = r.region_id AND s.hour = h.hour)
+SELECT *, expected - devices > 3 * sqrt(expected) AS outage FROM g
+"""
+
+
+def device_identity_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which account, address and region each device had, and from when to when."""
+    return activity.device_identity_history(reports(spark, sf_dir))
+
+
+DEVICE_IDENTITY_HISTORY_SQL = """
+WITH o AS (
+  SELECT *, row_number() OVER (PARTITION BY mac ORDER BY event_ts, landed_at NULLS FIRST, service_account_number, stb_ip, region_id) AS pos
+  FROM stb_reports
+  WHERE event_ts IS NOT NULL AND service_account_number IS NOT NULL AND stb_ip IS NOT NULL AND region_id IS NOT NULL),
+c AS (SELECT *, lag((service_account_number, stb_ip, region_id)) OVER (PARTITION BY mac ORDER BY pos)
+                IS DISTINCT FROM (service_account_number, stb_ip, region_id) AS starts FROM o),
+p AS (SELECT *, CAST(sum(starts::INT) OVER (PARTITION BY mac ORDER BY pos) AS INTEGER) AS period FROM c),
+g AS (SELECT mac, period, service_account_number, stb_ip, region_id, min(event_ts) AS valid_from, count(*) AS reports
+      FROM p GROUP BY ALL)
+SELECT mac, period, service_account_number, stb_ip, region_id, valid_from,
+       lead(valid_from) OVER (PARTITION BY mac ORDER BY period) AS valid_to, reports
+FROM g
+"""
+
+
+def channel_audience_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every two channels, how many devices played both."""
+    return activity.channel_audience_overlap(reports(spark, sf_dir))
+
+
+CHANNEL_AUDIENCE_OVERLAP_SQL = """
+WITH p AS (SELECT DISTINCT mac, channel_id FROM stb_reports WHERE stream_type = 'M' AND channel_id >= 0 AND mac IS NOT NULL),
+n AS (SELECT channel_id, count(*) AS devices FROM p GROUP BY 1),
+s AS (SELECT a.channel_id AS channel_a, b.channel_id AS channel_b, count(*) AS shared
+      FROM p a JOIN p b ON a.mac = b.mac AND a.channel_id < b.channel_id GROUP BY 1, 2)
+SELECT channel_a, channel_b, na.devices AS devices_a, nb.devices AS devices_b, shared,
+       shared / (na.devices + nb.devices - shared) AS overlap
+FROM s JOIN n na ON na.channel_id = channel_a JOIN n nb ON nb.channel_id = channel_b
+"""

@@ -13,7 +13,10 @@ from boxlens.plans.logs import VALID_LOG_SQL, read_ingested
 from boxlens.plans.oracle import parsed_log_sql
 from boxlens.session import ensure_utc, run_folder, table_path
 from boxlens.streaming import operators as ops
-from boxlens.streaming.tables import read_changelog, run_until_caught_up, start_append_stream, start_update_stream
+from boxlens.streaming.tables import read_upserted, run_until_caught_up, start_append_stream, start_update_stream
+
+WINDOW_KEYS = ["window_start", "msg_type", "seen_start"]
+COUNT_KEYS = ["mac", "attribute", "value"]
 
 
 def _folders(spark: SparkSession, job: str) -> tuple[str, str]:
@@ -47,7 +50,7 @@ INCREMENTAL_LOG_INGEST_SQL = f"SELECT * FROM {VALID_LOG_SQL}"
 
 
 def run_msg_type_windows(lines: DataFrame, table: str, checkpoint: str) -> None:
-    run_until_caught_up(start_update_stream(ops.msg_type_windows(lines), table, checkpoint))
+    run_until_caught_up(start_update_stream(ops.msg_type_windows(lines), table, checkpoint, WINDOW_KEYS))
 
 
 def stream_msg_type_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -59,7 +62,7 @@ def stream_msg_type_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def read_msg_type_windows(spark: SparkSession, table: str) -> DataFrame:
     """Current counts per (window, message type) of a table kept by :func:`run_msg_type_windows`."""
-    partial = read_changelog(spark, table, ["window_start", "msg_type", "seen_start"])
+    partial = read_upserted(spark, table, WINDOW_KEYS)
     return ops.msg_type_window_totals(partial).select("window_start", "window_end", "msg_type", "n")
 
 
@@ -72,14 +75,14 @@ GROUP BY 1, 2, 3
 
 
 def run_attribute_counts(lines: DataFrame, table: str, checkpoint: str) -> None:
-    run_until_caught_up(start_update_stream(ops.attribute_count_updates(lines), table, checkpoint))
+    run_until_caught_up(start_update_stream(ops.attribute_count_updates(lines), table, checkpoint, COUNT_KEYS))
 
 
 def stream_attribute_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The count table N kept current as log lines stream in."""
     table, checkpoint = _folders(spark, "stream_attribute_counts")
     run_attribute_counts(_log_stream(spark, sf_dir), table, checkpoint)
-    return read_changelog(spark, table, ["mac", "attribute", "value"]).select("mac", "attribute", "value", "n")
+    return read_upserted(spark, table, COUNT_KEYS).select("mac", "attribute", "value", "n")
 
 
 def _stream_counts_sql() -> str:
@@ -92,7 +95,7 @@ STREAM_ATTRIBUTE_COUNTS_SQL = _stream_counts_sql()
 
 
 def run_device_last_state(lines: DataFrame, table: str, checkpoint: str) -> None:
-    run_until_caught_up(start_update_stream(ops.device_last_state(lines), table, checkpoint))
+    run_until_caught_up(start_update_stream(ops.device_last_state(lines), table, checkpoint, ["mac"]))
 
 
 def stream_device_last_state(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -100,7 +103,7 @@ def stream_device_last_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     table, checkpoint = _folders(spark, "stream_device_last_state")
     run_device_last_state(_log_stream(spark, sf_dir), table, checkpoint)
     cols = ["mac", "event_ts", "msg_type", "stream_type", "player_url", "agent_version", "collected_at"]
-    return read_changelog(spark, table, ["mac"]).select(*cols)
+    return read_upserted(spark, table, ["mac"]).select(*cols)
 
 
 STREAM_DEVICE_LAST_STATE_SQL = f"""
@@ -156,14 +159,14 @@ GROUP BY 1, 2, 3
 
 
 def run_parse_error_rate(lines: DataFrame, table: str, checkpoint: str) -> None:
-    run_until_caught_up(start_update_stream(ops.parse_error_rate(lines), table, checkpoint))
+    run_until_caught_up(start_update_stream(ops.parse_error_rate(lines), table, checkpoint, ["hour"]))
 
 
 def stream_parse_error_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lines and malformed lines per hour of collection time, as the log streams in."""
     table, checkpoint = _folders(spark, "stream_parse_error_rate")
     run_parse_error_rate(_log_stream(spark, sf_dir), table, checkpoint)
-    return read_changelog(spark, table, ["hour"]).select("hour", "lines", "malformed")
+    return read_upserted(spark, table, ["hour"]).select("hour", "lines", "malformed")
 
 
 STREAM_PARSE_ERROR_RATE_SQL = f"""

@@ -1,4 +1,4 @@
-"""Writers: plain Parquet tables, date-partitioned tables, atomic commits and report snapshots.
+"""Writers: plain Parquet tables, date-partitioned tables and snapshots.
 
 Nothing here deletes a folder it did not create in the same call. Reports and
 strictly validated tables are replaced as a whole by writing a new snapshot
@@ -39,18 +39,16 @@ def write_date_partitions(df: DataFrame, path: str, date_col: str = "event_date"
     """Write ``df`` partitioned by ``date_col``, replacing only the dates present in ``df``.
 
     Uses Spark's dynamic partition overwrite: every other date folder keeps
-    its files, so reruns and backfills of some dates are safe. Returns the
-    partition folder names (``date_col=value``) this write replaced or added,
-    found by comparing the folders' file lists before and after.
+    its files, so reruns and backfills of some dates are safe. The rows are
+    brought together by date first, so that a date gets a few files of a good
+    size rather than one from every task; a large date still has many tasks.
+    Returns the partition folder names (``date_col=value``) this write replaced
+    or added, found by comparing the folders' file lists before and after.
     """
     spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     before = partition_files(spark, path, date_col)
-    try:
-        df.write.mode("overwrite").partitionBy(date_col).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    writer = df.hint("rebalance", date_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(date_col).parquet(path)
     after = partition_files(spark, path, date_col)
     return sorted(name for name, files in after.items() if before.get(name) != files)
 
@@ -69,56 +67,37 @@ def partition_files(spark: SparkSession, table: str, column: str) -> dict[str, f
     return out
 
 
-def commit_atomically(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Write to a staging folder next to ``path`` and rename it into place only on success.
+def write_whole(df: DataFrame, folder: str) -> str:
+    """Write ``df`` as ``folder``, which appears only when complete, and return it.
 
-    If the write fails (for instance because a row raises an error), ``path``
-    is neither created nor changed; the incomplete staging folder, which this
-    call created, is removed.
+    The rows go to a staging folder beside it first. A failed write (for instance
+    one that raises on a bad row) removes that folder and changes nothing else.
     """
     spark = df.sparkSession
-    if path_exists(spark, path):
-        raise FileExistsError(path)
-    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
+    parent, name = folder.rstrip("/").rsplit("/", 1)
+    staging = f"{parent}.staging-{uuid.uuid4().hex}"
     fs, jstaging = _fs(spark, staging)
     try:
-        write_parquet(df, staging, partition_by)
+        df.write.mode("errorifexists").parquet(staging)
     except Exception:
         if fs.exists(jstaging):
             fs.delete(jstaging, True)
         raise
-    _, jtarget = _fs(spark, path)
-    if not fs.rename(jstaging, jtarget):
-        raise OSError(f"could not move {staging} to {path}")
+    fs.mkdirs(_fs(spark, parent)[1])
+    if not fs.rename(jstaging, _fs(spark, f"{parent}/{name}")[1]):
+        raise OSError(f"could not move {staging} to {parent}/{name}")
+    return f"{parent}/{name}"
 
 
 def write_snapshot(df: DataFrame, location: str) -> str:
     """Write ``df`` as a new snapshot under ``location`` and return its folder.
 
-    The rows are written to a staging folder beside ``location`` and renamed
-    into ``location/snapshot=<time>-<id>`` only when the write succeeded, so
-    a failed write (for instance one that raises on a bad row) creates and
-    changes nothing in ``location``. Snapshot names sort by write time;
-    readers take the newest one, so a report or table is replaced as a whole
-    or not at all, and earlier snapshots are never touched.
+    Snapshot names sort by write time; readers take the newest one, so a report
+    or table is replaced as a whole or not at all, and earlier snapshots are
+    never touched.
     """
-    spark = df.sparkSession
-    root = location.rstrip("/")
     name = f"{SNAPSHOT_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    staging = f"{root}.staging-{uuid.uuid4().hex}"
-    fs, jstaging = _fs(spark, staging)
-    try:
-        df.write.mode("errorifexists").parquet(staging)
-    except Exception:
-        if fs.exists(jstaging):
-            fs.delete(jstaging, True)
-        raise
-    _, jroot = _fs(spark, root)
-    fs.mkdirs(jroot)
-    _, jfinal = _fs(spark, f"{root}/{name}")
-    if not fs.rename(jstaging, jfinal):
-        raise OSError(f"could not move {staging} to {root}/{name}")
-    return f"{root}/{name}"
+    return write_whole(df, f"{location.rstrip('/')}/{name}")
 
 
 def latest_snapshot(spark: SparkSession, location: str) -> str:

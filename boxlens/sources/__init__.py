@@ -2,6 +2,7 @@
 
 from boxlens.sources.tables import (
     read_device_mix,
+    read_log,
     read_log_lines,
     read_log_text,
     read_reports,
@@ -12,6 +13,7 @@ from boxlens.sources.tables import (
 
 __all__ = [
     "read_device_mix",
+    "read_log",
     "read_log_lines",
     "read_log_text",
     "read_reports",

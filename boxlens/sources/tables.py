@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,19 +36,25 @@ def read_log_text(spark: SparkSession, folder: str) -> DataFrame:
     """Every text file under ``folder`` (subfolders included), one record per line.
 
     Returns ``source_file`` (the file's path relative to ``folder``) and
-    ``line``. Spark's line reader ends records at ``\\n``, ``\\r\\n`` or ``\\r``.
+    ``line``. Only ``\\n`` ends a line, so a ``\\r`` before it stays in the text.
     """
     root = spark._jvm.org.apache.hadoop.fs.Path(folder)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     prefix = fs.makeQualified(root).toUri().getPath().rstrip("/") + "/"
     text = spark.read.schema(T.StructType([T.StructField("value", T.StringType())])).option(
         "recursiveFileLookup", "true"
-    ).text(folder)
+    ).text(folder, lineSep="\n")
     path = F.expr("parse_url(_metadata.file_path, 'PATH')")
     relative = F.when(F.startswith(path, F.lit(prefix)), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
     return text.select(F.url_decode(relative).alias("source_file"), F.col("value").alias("line"))
 
 
+def read_log(spark: SparkSession, paths: Sequence[str], log_format: str = "text") -> DataFrame:
+    """The lines of several logs as column ``line``: folders of text files, or ``parquet`` line tables."""
+    readers = {"text": read_log_text, "parquet": read_log_lines}
+    return reduce(DataFrame.unionByName, [readers[log_format](spark, path).select("line") for path in paths])
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -71,7 +71,7 @@ def test_joint_weights_and_scores_by_hand(spark):
 def test_salted_cluster_join_matches_broadcast(spark):
     q, j = _hand_tables(spark)
     small = {tuple(r) for r in clustering.join_by_cluster(q, j, "left").collect()}
-    salted = {tuple(r) for r in clustering.join_by_cluster(q, j, "left", broadcast_rows=0).collect()}
+    salted = {tuple(r) for r in clustering.join_by_cluster(q, j, "left", broadcast_bytes=0).collect()}
     assert small == salted
 
 

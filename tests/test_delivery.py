@@ -52,6 +52,6 @@ def test_dedup_keeps_earliest_delivery(spark):
         ("made-up/retry.log", 1, t0 + dt.timedelta(hours=3), line()),
         ("made-up/a.log", 10, t0, line() + "\r"),
     ]
-    parsed = ingest.parse_lines(spark.createDataFrame(rows, LOG_LINE_SCHEMA))
-    out = {r.line: (r.source_file, r.line_no, r.deliveries) for r in delivery.dedup_lines(parsed.where("reason IS NULL")).collect()}
+    lines = spark.createDataFrame([*rows, ("made-up/a.log", 11, t0, "junk")], LOG_LINE_SCHEMA)
+    out = {r.line: (r.source_file, r.line_no, r.deliveries) for r in delivery.dedup_lines(lines).collect()}
     assert out == {line(): ("made-up/a.log", 9, 3), line() + "\r": ("made-up/a.log", 10, 1)}

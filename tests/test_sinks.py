@@ -15,7 +15,7 @@ def test_strict_write_fails_and_leaves_nothing(spark):
     target = os.path.join(tempfile.mkdtemp(prefix="boxlens-sink-"), "telemetry")
     df = spark.createDataFrame(log_rows([line(), line(t8="X")], source="made-up/strict.log"), LOG_LINE_SCHEMA)
     with pytest.raises(Exception, match="made-up/strict.log:2"):
-        sinks.commit_atomically(ingest.fail_on_malformed(ingest.parse_lines(df)), target)
+        sinks.write_snapshot(ingest.fail_on_malformed(ingest.parse_lines(df)), target)
     assert not os.path.exists(target)
     assert not [p for p in os.listdir(os.path.dirname(target)) if p.startswith("telemetry")]
 
@@ -23,8 +23,8 @@ def test_strict_write_fails_and_leaves_nothing(spark):
 def test_strict_write_commits_valid_input(spark):
     target = os.path.join(tempfile.mkdtemp(prefix="boxlens-sink-"), "telemetry")
     df = spark.createDataFrame(log_rows([line(), line()]), LOG_LINE_SCHEMA)
-    sinks.commit_atomically(ingest.fail_on_malformed(ingest.parse_lines(df)), target)
-    assert spark.read.parquet(target).count() == 2
+    sinks.write_snapshot(ingest.fail_on_malformed(ingest.parse_lines(df)), target)
+    assert sinks.read_snapshot(spark, target).count() == 2
 
 
 def test_snapshot_replaces_report_as_a_whole(spark):

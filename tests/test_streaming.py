@@ -8,7 +8,7 @@ from boxlens import sources
 from boxlens.layout import LOG_LINE_SCHEMA
 from boxlens.plans import streams
 from boxlens.plans.logs import read_ingested, read_quarantine
-from boxlens.streaming.tables import read_changelog
+from boxlens.streaming.tables import keep_upserted, read_upserted
 from tests.lines import line
 
 
@@ -83,10 +83,23 @@ def test_device_last_state_keeps_latest_event(spark):
     # An older report arriving later must not replace the state.
     _write_file(spark, landing, "part2", _rows(9, [line(t4="09:00:00.000", t1="Z")], "made-up/2.log"))
     streams.run_device_last_state(sources.stream_log_lines(spark, landing + "/*"), table, checkpoint)
-    (row,) = read_changelog(spark, table, ["mac"]).collect()
+    (row,) = read_upserted(spark, table, ["mac"]).collect()
     assert row.msg_type == "K"
 
 
+def test_upserted_table_follows_its_keys_and_ignores_replayed_batches(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="boxlens-upsert-"), "table")
+    upsert = keep_upserted(table, ["k"], merge_every=3)
+    for batch in range(12):
+        changed = spark.createDataFrame([(None, batch), (batch % 2, batch)], "k int, n int")
+        upsert(changed, batch)
+        upsert(changed.withColumn("n", changed.n + 100), batch)
+    assert {tuple(r) for r in read_upserted(spark, table, ["k"]).collect()} == {(None, 11), (0, 10), (1, 11)}
+    assert len(os.listdir(table)) <= 2 * 3 + 1
+    keep_upserted(table, ["k"], merge_every=3)(spark.createDataFrame([(0, 12)], "k int, n int"), 12)
+    assert {tuple(r) for r in read_upserted(spark, table, ["k"]).collect()} == {(None, 11), (0, 12), (1, 11)}
+
+
 def test_stream_jobs_match_batch_on_small_tables(spark, small_dir):
     from boxlens.plans import clustering, logs
     from boxlens.operators.clustering import attribute_counts
