@@ -21,10 +21,9 @@ from boxlens.llm.folds import held_out
 from boxlens.llm.shingles import BATCH_BYTES, mix
 from boxlens.llm.tables import stored
 
-#: Confirmed toxic documents used at most, and unlabelled ones that the classifier sees.
+#: Confirmed toxic texts used at most, and unlabelled ones that the classifier sees.
 CONFIRMED, UNLABELLED = 20_000, 20_000
-#: Share of the confirmed documents that must hold a word beginning before it gets a weight,
-#: since the words of one much copied document are no sign of others.
+#: Share of the confirmed texts that must hold a word beginning before it gets a weight.
 SUPPORT_SHARE = 0.03
 #: Standard deviations that counts are moved by, so that a weight is hardly ever due to chance.
 CAUTION = 1.65
@@ -68,7 +67,7 @@ def beginnings(texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, np.nda
 
 
 def _count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """In how many confirmed and how many other documents of a task each beginning stands."""
+    """In how many confirmed and how many other texts of a task each beginning stands."""
     counts = np.zeros((2, NAMES), np.int32)
     for frame in frames:
         confirmed = frame["confirmed"].to_numpy(bool).astype(np.int64)
@@ -122,28 +121,34 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 def fit_toxicity(documents: DataFrame, labels: DataFrame) -> Column:
     """The toxicity score of ``text`` as a column, learned outside the held-out fold.
 
-    Confirmed documents are those labelled 1, at most ``CONFIRMED`` chosen by a hash of
-    their id, one for each distinct text; a sample of all documents outside the fold, about
-    ``UNLABELLED``, counts as unlabelled, whatever their labels. The labelled share of toxic documents is the class prior. The driver gets the
+    A text counts once, however many documents hold it, and is toxic if any of them is labelled
+    1. At most ``CONFIRMED`` toxic texts, chosen by a hash, are confirmed; a sample of all texts
+    outside the fold, about ``UNLABELLED``, counts as unlabelled, whatever their labels. The
+    share of toxic texts among the labelled ones is the class prior. The driver gets the
     weighted word beginnings, at most ``NAMES``, and features of bounded samples. Without
-    confirmed documents every score is 0.
+    confirmed texts every score is 0.
     """
-    known = labels.where(F.col("toxic").isin(0, 1) & ~held_out("doc_id", FOLDS, HELD_FOLD)).select("doc_id", "toxic")
-    prior = known.agg(F.avg("toxic")).first()[0] or 0.0
-    chosen = (
-        known.where("toxic = 1").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(CONFIRMED)
+    known = labels.where(F.col("toxic").isin(0, 1) & ~held_out("doc_id", FOLDS, HELD_FOLD))
+    rows = documents.where(~held_out("doc_id", FOLDS, HELD_FOLD)).select("doc_id", F.col("text").cast("string").alias("text"))
+    named = rows.select("doc_id", F.xxhash64("text").alias("text_name"))
+    labelled = stored(
+        named.join(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id")
+        .groupBy("text_name")
+        .agg(F.max("toxic").alias("toxic")),
+        "toxicity-labelled",
     )
-    texts = documents.where(~held_out("doc_id", FOLDS, HELD_FOLD)).select(
-        "doc_id", F.col("text").cast("string").alias("text")
-    )
-    copies = texts.join(F.broadcast(chosen), "doc_id").groupBy(F.xxhash64("text")).agg(F.min("doc_id").alias("doc_id"))
-    distinct = stored(copies.select("doc_id"), "toxicity-confirmed")
-    texts = (
-        texts.join(F.broadcast(distinct.withColumn("found", F.lit(True))), "doc_id", "left")
-        .withColumn("confirmed", F.coalesce("found", F.lit(False)))
-    )
-    counts = texts.select("confirmed", "text").mapInPandas(_count, "name long, confirmed long, others long")
-    totals = texts.agg(F.count_if("confirmed"), F.count_if(~F.col("confirmed"))).first()
+    prior = labelled.agg(F.avg("toxic")).first()[0] or 0.0
+    chosen = stored(labelled.where("toxic = 1").select("text_name").orderBy("text_name").limit(CONFIRMED), "toxicity-confirmed")
+    found = F.broadcast(chosen.withColumn("found", F.lit(True)))
+
+    def marked(texts: DataFrame) -> DataFrame:
+        with_name = texts.withColumn("text_name", F.xxhash64("text")).join(found, "text_name", "left")
+        return with_name.withColumn("confirmed", F.coalesce("found", F.lit(False)))
+
+    n_confirmed = chosen.count()
+    totals = n_confirmed, named.select("text_name").distinct().count() - n_confirmed
+    distinct = marked(rows.select("text").distinct())
+    counts = distinct.select("confirmed", "text").mapInPandas(_count, "name long, confirmed long, others long")
     confirmed, others = F.col("confirmed"), F.col("others")
     surely = (confirmed - CAUTION * F.sqrt("confirmed")) / (totals[0] + 1)
     ratio = F.log(surely / ((others + CAUTION * F.sqrt("others") + 1) / (totals[1] + 1)))
@@ -163,13 +168,14 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> Column:
     def features(column: pd.Series) -> pd.Series:
         return pd.Series(list(text_features(column.tolist(), held.value)), dtype=object)
 
-    any_text = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, sum(totals) // UNLABELLED))) == 0
-    sample = texts.withColumn("any_text", any_text).where("confirmed or any_text")
-    rows = sample.select("confirmed", "any_text", features("text").alias("features")).toPandas()
-    found, drawn = rows["confirmed"].to_numpy(bool), rows["any_text"].to_numpy(bool)
-    matrix = np.array(rows["features"].tolist()).reshape(-1, WIDTH)
-    if found.any() and drawn.any():
-        model = fit_positive_unlabelled(matrix[found], matrix[drawn], prior)
+    any_text = F.pmod("text_name", F.lit(max(1, sum(totals) // UNLABELLED))) == 0
+    sample = marked(rows.select("text")).withColumn("any_text", any_text).where("confirmed or any_text")
+    sample = sample.select("confirmed", "any_text", "text").distinct()
+    drawn_rows = sample.select("confirmed", "any_text", features("text").alias("features")).toPandas()
+    is_confirmed, drawn = (drawn_rows[name].to_numpy(bool) for name in ("confirmed", "any_text"))
+    matrix = np.array(drawn_rows["features"].tolist()).reshape(-1, WIDTH)
+    if is_confirmed.any() and drawn.any():
+        model = fit_positive_unlabelled(matrix[is_confirmed], matrix[drawn], prior)
     else:
         model = np.array([0.0] * WIDTH + [-60.0])
 
