@@ -1,14 +1,18 @@
 """Toxic documents learned from confirmed examples and unlabelled text.
 
 Word beginnings that are much more frequent in confirmed toxic documents than elsewhere
-get a weight; a document's features say how many of its words carry a weight, how strong
-the strongest is and how large their share is. On these, a linear classifier is trained by
+get a weight, and another one for documents that repeat them, since a rare insult may share
+its beginning with a harmless word. A document's features say how many of its words carry a
+weight, how strong the strongest is and how large their share and sum are. In training, a
+document's own words don't count towards the weights it is seen with, so words that few
+documents hold can be used. On the features, a linear classifier is trained by
 non-negative positive-unlabelled learning: the risk on unlabelled text is corrected by the
 share of toxic documents in it, and is never allowed to count below zero.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -23,8 +27,9 @@ from boxlens.llm.tables import stored
 
 #: Confirmed toxic texts used at most, and unlabelled ones that the classifier sees.
 CONFIRMED, UNLABELLED = 20_000, 20_000
-#: Share of the confirmed texts that must hold a word beginning before it gets a weight.
-SUPPORT_SHARE = 0.03
+#: Confirmed texts that must hold a word beginning before it gets a weight. The number is
+#: fixed, so that the words of a rare language count however many texts other languages have.
+SUPPORT = 4
 #: Standard deviations that counts are moved by, so that a weight is hardly ever due to chance.
 CAUTION = 1.65
 THRESHOLD = 0.3
@@ -33,8 +38,8 @@ FOLDS, HELD_FOLD = 4, 2
 LENGTHS = (4, 5, 6, 8)
 NAMES = 1 << 22
 #: Features count the words whose weight reaches each level.
-LEVELS = (1.0, 1.5, 2.0, 2.5)
-WIDTH = len(LEVELS) + 2
+LEVELS = (1.0, 2.0, 3.0)
+WIDTH = len(LEVELS) + 3
 
 _LETTERS = np.array([0x41 <= b <= 0x5A or 0x61 <= b <= 0x7A or b >= 0x80 for b in range(256)])
 _LOWER = np.array([b + 32 if 0x41 <= b <= 0x5A else b for b in range(256)], np.uint64)
@@ -66,37 +71,66 @@ def beginnings(texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, np.nda
         at += len(held)
 
 
+def _once_a_word(names: np.ndarray) -> np.ndarray:
+    """Marks the names of each word without the repeated ones of a short word."""
+    return np.column_stack([np.ones(len(names), bool), names[:, 1:] != names[:, :-1]])
+
+
 def _count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """In how many confirmed and how many other texts of a task each beginning stands."""
-    counts = np.zeros((2, NAMES), np.int32)
+    """In how many confirmed and how many other texts of a task each beginning stands.
+
+    Those that repeat it are also counted under its name plus ``NAMES``.
+    """
+    counts = np.zeros((2, 2 * NAMES), np.int32)
     for frame in frames:
         confirmed = frame["confirmed"].to_numpy(bool).astype(np.int64)
         for owner, names in beginnings(frame["text"].tolist()):
-            once = np.unique(owner[:, None] * NAMES + names)
-            np.add.at(counts.reshape(-1), confirmed[once // NAMES] * NAMES + once % NAMES, 1)
-    found = np.flatnonzero(counts[1])
-    yield pd.DataFrame({"name": found, "confirmed": counts[1][found], "others": counts[0][found]})
-    rest = np.flatnonzero((counts[1] == 0) & (counts[0] > 0))
-    yield pd.DataFrame({"name": rest, "confirmed": 0, "others": counts[0][rest]})
+            held, times = np.unique((owner[:, None] * NAMES + names)[_once_a_word(names)], return_counts=True)
+            at = confirmed[held // NAMES] * 2 * NAMES + held % NAMES
+            np.add.at(counts.reshape(-1), np.concatenate([at, at[times > 1] + NAMES]), 1)
+    for part in (counts[1] > 0, (counts[1] == 0) & (counts[0] > 0)):
+        found = np.flatnonzero(part)
+        yield pd.DataFrame({"name": found, "confirmed": counts[1][found], "others": counts[0][found]})
+
+
+def beginning_weights(counts: pd.DataFrame, confirmed: int, others: int) -> np.ndarray:
+    """Cautious log-ratios of the shares of confirmed and other texts that hold and repeat each beginning."""
+    inside, outside = (np.maximum(counts[name].to_numpy(float), 0) for name in ("confirmed", "others"))
+    surely = np.maximum(inside - CAUTION * np.sqrt(inside), 1e-9) / (confirmed + 1)
+    ratio = np.log(surely / ((outside + CAUTION * np.sqrt(outside) + 1) / (others + 1)))
+    weights = np.zeros(2 * NAMES, np.float32)
+    weights[counts["name"].to_numpy(np.int64)] = np.where((inside >= SUPPORT) & (ratio >= LEVELS[0]), ratio, 0)
+    weights = weights.reshape(2, NAMES)
+    np.maximum(weights[0], weights[1], out=weights[1])
+    return weights
 
 
 def text_features(texts: Sequence[str | None], weights: np.ndarray) -> np.ndarray:
     out = np.zeros((len(texts), WIDTH))
     for owner, names in beginnings(texts):
         if len(owner):
-            strength = weights[names].max(axis=1)
-            n = np.bincount(owner, minlength=len(texts))
+            word, length = np.nonzero((weights[1][names] > 0) & _once_a_word(names))
+            held, place, times = np.unique(
+                owner[word] * NAMES + names[word, length], return_inverse=True, return_counts=True
+            )
+            strength = np.zeros(len(owner))
+            np.maximum.at(strength, word, weights[(times > 1).astype(int), held % NAMES][place])
+            n = np.maximum(1, np.bincount(owner, minlength=len(texts)))
             for k, level in enumerate(LEVELS):
                 out[:, k] += np.log1p(np.bincount(owner[strength >= level], minlength=len(texts)))
-            np.maximum.at(out[:, -2], owner, strength)
-            out[:, -1] += np.sqrt(np.bincount(owner[strength >= LEVELS[1]], minlength=len(texts)) / np.maximum(1, n))
+            np.maximum.at(out[:, -3], owner, strength)
+            out[:, -2] += np.sqrt(np.bincount(owner[strength >= LEVELS[1]], minlength=len(texts)) / n)
+            out[:, -1] += np.bincount(owner, strength, minlength=len(texts)) / np.sqrt(n)
     return out
 
 
 def fit_positive_unlabelled(
     confirmed: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 1500, rate: float = 0.05
 ) -> np.ndarray:
-    """Weights, the last one constant, of least non-negative risk under the logistic loss."""
+    """Weights, the last one constant, of least non-negative risk under the logistic loss.
+
+    Every feature is a sign of toxicity, so only the constant may be negative.
+    """
     mean, spread = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 1e-2
     p, u = (np.column_stack([(x - mean) / spread, np.ones(len(x))]) for x in (confirmed, unlabelled))
     weights, first, second = np.zeros(p.shape[1]), 0.0, 0.0
@@ -110,6 +144,7 @@ def fit_positive_unlabelled(
         slope = slope + 1e-3 * weights
         first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope**2
         weights -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
+        weights[:-1] = np.maximum(weights[:-1], 0)
     scaled = weights[:-1] / spread
     return np.append(scaled, weights[-1] - scaled @ mean)
 
@@ -149,29 +184,33 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> Column:
     totals = n_confirmed, named.select("text_name").distinct().count() - n_confirmed
     distinct = marked(rows.select("text").distinct())
     counts = distinct.select("confirmed", "text").mapInPandas(_count, "name long, confirmed long, others long")
-    confirmed, others = F.col("confirmed"), F.col("others")
-    surely = (confirmed - CAUTION * F.sqrt("confirmed")) / (totals[0] + 1)
-    ratio = F.log(surely / ((others + CAUTION * F.sqrt("others") + 1) / (totals[1] + 1)))
+    more_frequent = F.col("confirmed") * (totals[1] + 1) >= math.exp(LEVELS[0]) * F.col("others") * (totals[0] + 1)
     strong = (
         counts.groupBy("name")
         .agg(F.sum("confirmed").alias("confirmed"), F.sum("others").alias("others"))
-        .where((confirmed >= SUPPORT_SHARE * totals[0]) & (surely > 0))
-        .select("name", ratio.alias("weight"))
-        .where(F.col("weight") >= LEVELS[0])
+        .where((F.col("confirmed") >= SUPPORT) & more_frequent)
         .toPandas()
     )
-    weights = np.zeros(NAMES, np.float32)
-    weights[strong["name"].to_numpy(np.int64)] = strong["weight"]
-    held = documents.sparkSession.sparkContext.broadcast(weights)
+    held = documents.sparkSession.sparkContext.broadcast(strong)
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def features(column: pd.Series) -> pd.Series:
-        return pd.Series(list(text_features(column.tolist(), held.value)), dtype=object)
+    def features(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        found = held.value
+        without_one = (
+            beginning_weights(found.assign(others=found["others"] - 1), totals[0], totals[1] - 1),
+            beginning_weights(found.assign(confirmed=found["confirmed"] - 1), totals[0] - 1, totals[1]),
+        )
+        for texts, confirmed in batches:
+            out = np.zeros((len(texts), WIDTH))
+            for kind, weights in enumerate(without_one):
+                rows = np.flatnonzero(confirmed.to_numpy(bool) == bool(kind))
+                out[rows] = text_features(texts.iloc[rows].tolist(), weights)
+            yield pd.Series(list(out), dtype=object)
 
     any_text = F.pmod("text_name", F.lit(max(1, sum(totals) // UNLABELLED))) == 0
     sample = marked(rows.select("text")).withColumn("any_text", any_text).where("confirmed or any_text")
-    sample = sample.select("confirmed", "any_text", "text").distinct()
-    drawn_rows = sample.select("confirmed", "any_text", features("text").alias("features")).toPandas()
+    described = sample.select("text_name", "confirmed", "any_text", features("text", "confirmed").alias("features"))
+    drawn_rows = described.dropDuplicates(["text_name"]).toPandas()
     is_confirmed, drawn = (drawn_rows[name].to_numpy(bool) for name in ("confirmed", "any_text"))
     matrix = np.array(drawn_rows["features"].tolist()).reshape(-1, WIDTH)
     if is_confirmed.any() and drawn.any():
@@ -180,9 +219,10 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> Column:
         model = np.array([0.0] * WIDTH + [-60.0])
 
     @F.pandas_udf(T.DoubleType())
-    def score(column: pd.Series) -> pd.Series:
-        rows = text_features(column.tolist(), held.value)
-        return pd.Series(_sigmoid(rows @ model[:-1] + model[-1]))
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        weights = beginning_weights(held.value, *totals)
+        for texts in batches:
+            yield pd.Series(_sigmoid(text_features(texts.tolist(), weights) @ model[:-1] + model[-1]))
 
     return score(F.col("text").cast("string"))
 
