@@ -9,6 +9,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from boxlens.llm import byte_bpe, licenses, minhash, packing, training_order
 from boxlens.llm.tokens import SPLIT_PATTERN, Encoder, read_ranks
 
@@ -140,3 +141,10 @@ def test_empty_tables(spark, job):
 
 def test_empty_table_packs_to_nothing(spark):
     assert packing.pack_documents(spark.createDataFrame([], SCHEMA), _ranks()).count() == 0
+
+
+def test_one_row_of_each_group_of_copies_stays(spark):
+    same, other = " ".join(f"word{i}" for i in range(60)), " ".join(f"term{i}" for i in range(60))
+    rows = [(1, same), (1, same), (2, same), (2, other), (None, same), (None, None)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, same), (2, other), (None, None)], key=str)
