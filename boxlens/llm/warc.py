@@ -43,8 +43,8 @@ def url_key(url: Column) -> Column:
     return F.when(plain == "", "").otherwise(F.concat(F.array_join(labels, ","), F.lit(")"), path))
 
 
-def _record_id(page_id: str) -> str:
-    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'capture:{page_id}').urn}>"
+def _record_id(page_id: str, digest: str) -> str:
+    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'capture:{page_id}:{digest}').urn}>"
 
 
 def warc_record(page_id: str, url: str | None, payload: bytes, digest: str, refers_to: str | None, date: str) -> bytes:
@@ -53,13 +53,13 @@ def warc_record(page_id: str, url: str | None, payload: bytes, digest: str, refe
     block = http if refers_to else http + payload
     headers = {
         "WARC-Type": "revisit" if refers_to else "response",
-        "WARC-Record-ID": _record_id(page_id),
+        "WARC-Record-ID": _record_id(page_id, digest),
         "WARC-Date": date,
         "WARC-Target-URI": "".join((url or "").split()) or "about:blank",
         "WARC-Payload-Digest": f"sha256:{digest}",
     }
     if refers_to:
-        headers |= {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": _record_id(refers_to)}
+        headers |= {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": _record_id(refers_to, digest)}
     headers |= {"Content-Type": "application/http; msgtype=response", "Content-Length": str(len(block))}
     head = "".join(f"{name}: {value}\r\n" for name, value in headers.items())
     return f"WARC/1.1\r\n{head}\r\n".encode() + block + b"\r\n\r\n"
@@ -77,7 +77,8 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:
 
     Takes ``page_id``, ``url`` and ``html``; other columns are ignored and a null html is an
     empty payload. Of equal payloads of at least 100 bytes, the one with the smallest page_id
-    is kept in full and the others refer to it. Archive names are new in each attempt of a
+    is kept in full and the others refer to it. Repeated rows have a record each, and a page_id
+    may have several payloads. Archive names are new in each attempt of a
     task, and only those of finished tasks are in the table.
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit(""))
@@ -88,7 +89,8 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:
     firsts = stored(
         long.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1"), "warc-firsts"
     )
-    revisits = stored(long.join(firsts, "digest").where("page_id > refers_to").select("page_id", "refers_to"), "warc-revisits")
+    later = long.join(firsts, "digest").where("page_id > refers_to")
+    revisits = stored(later.select("page_id", "digest", "refers_to").distinct(), "warc-revisits")
 
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         name, rows = f"archive-{uuid.uuid4().hex}", (row for frame in frames for row in frame.itertuples(index=False))
@@ -128,7 +130,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:
 
     text = [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("page_id", "refers_to", "url")]
     ordered = (
-        captures.join(revisits, "page_id", "left")
+        captures.join(revisits, ["page_id", "digest"], "left")
         .repartitionByRange("key", "page_id")
         .sortWithinPartitions("key", "page_id")
         .select("key", "html", "digest", *text)
