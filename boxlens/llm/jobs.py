@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxlens.llm.byte_bpe import token_digests
+from boxlens.llm.content_lines import content_quality
 from boxlens.llm.licenses import license_notices
 from boxlens.llm.minhash import near_duplicates
 from boxlens.llm.nearest import nearest_neighbours
 from boxlens.llm.packing import pack_documents
 from boxlens.llm.quality import quality_scores
+from boxlens.llm.source_divergence import source_divergence
 from boxlens.llm.toxicity import toxicity_scores
 from boxlens.llm.training_order import training_order
 from boxlens.llm.vector_links import linked_vectors
@@ -80,3 +82,13 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archives = write_archives(pages, archive_folder)
     captures = look_up(archives, archive_folder, pages.select(url_key(F.col("url")).alias("key")))
     return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality rules for every document, with its share of content lines as the last one."""
+    return content_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def source_term_use(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their use of terms, and by which terms."""
+    return source_divergence(_table(spark, folder, "documents"))
