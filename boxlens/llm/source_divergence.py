@@ -25,7 +25,7 @@ LEAST_DOCUMENTS, TOP_TERMS = 30, 50
 #: Occurrences added to each term's count, and the price of all terms together.
 SMOOTHING, SCALE = 5, 1_000_000_000
 #: Terms of a block on average, and counted terms a task holds before it hands them on.
-BLOCK_TERMS, HELD_TERMS = 16_384, 400_000
+BLOCK_TERMS, HELD_TERMS = 16_384, 200_000
 
 #: Bytes of a term: ASCII letters, in lower case, and all bytes of other characters.
 LETTERS = bytes(b + 32 if 0x41 <= b <= 0x5A else b if 0x61 <= b <= 0x7A or b >= 0x80 else 0x20 for b in range(256))

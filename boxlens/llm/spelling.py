@@ -27,7 +27,7 @@ TIMES = 10
 #: Quarters of a word: an edit changes one of them, so a chunk and half of the other stay.
 PARTS = 4
 #: Different words that a task counts before it hands them on.
-HELD_WORDS = 400_000
+HELD_WORDS = 200_000
 
 #: Latin-1 bytes of the letters A-Z, a-z and U+00C0 to U+00FF, A-Z in lower case; others part words.
 LETTERS = bytes(
