@@ -204,23 +204,6 @@ def cluster_value_profile(value_mix: DataFrame, top: int = 5) -> DataFrame:
     return ranked.where(F.col("rank") <= top).select("cluster", "attribute", "rank", "value", "weight")
 
 
-def top_value_per_group(scores: DataFrame, group: Sequence[str], value: str = "value", score: str = "score") -> DataFrame:
-    """The row with the highest score per group, ties going to the smaller value.
-
-    A group holds at most one row per vocabulary value, so the window is
-    bounded by the vocabulary, not by the data volume.
-    """
-    w = Window.partitionBy(*group).orderBy(F.desc(score), F.asc(value))
-    ranked = scores.withColumn("_rank", F.row_number().over(w))
-    return ranked.where(F.col("_rank") == 1).select(*group, value, score)
-
-
-def device_top_values(device_mix: DataFrame, value_mix: DataFrame) -> DataFrame:
-    scores = stored_device_value_scores(device_mix, value_mix)
-    known = scores.where(F.col("score").isNotNull() & F.col("value").isNotNull())
-    return top_value_per_group(known, ["mac", "attribute"])
-
-
 def weight_drift(q: DataFrame, device_mix: DataFrame, k: int = 4) -> DataFrame:
     """Per device in both tables: sum over clusters 1..k of |Q - stored|, and its stored cluster count."""
     stored = device_mix.groupBy("mac", "cluster").agg(F.sum("weight").alias("_s"))
@@ -238,16 +221,3 @@ def weight_drift(q: DataFrame, device_mix: DataFrame, k: int = 4) -> DataFrame:
     )
     drift = F.aggregate(diffs, F.lit(0.0), lambda acc, x: acc + x)
     return both.select("mac", drift.alias("drift"), "clusters")
-
-
-def recommendations(q: DataFrame, shares: DataFrame, known: DataFrame, top: int = 5) -> DataFrame:
-    """Per device, the ``top`` values it lacks that its cluster weights make most likely.
-
-    ``shares`` has each value's share of every cluster (attribute, value, cluster,
-    weight); ``known`` lists the (mac, value) pairs to leave out. Ties go to the
-    smaller value.
-    """
-    expected = device_value_scores(q, shares).join(known, ["mac", "value"], "left_anti")
-    best = Window.partitionBy("mac").orderBy(F.desc("score"), F.asc("value"))
-    ranked = expected.withColumn("rank", F.row_number().over(best).cast("int"))
-    return ranked.where(F.col("rank") <= top).select("mac", "rank", "value", "score")

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from boxlens import sinks
 from boxlens.layout import CLUSTER_ATTRIBUTES
 from boxlens.operators import clustering, fitting
+from boxlens.operators.soft_clusters import fit_together, predictive_scores
+from boxlens.operators.top_values import best_values
 from boxlens.plans.common import device_mix, reports, value_mix
 from boxlens.session import run_folder
 
@@ -223,7 +225,8 @@ WHERE rank <= 5
 
 def device_top_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per device and attribute, the value it scores highest from the stored weights."""
-    return clustering.device_top_values(device_mix(spark, sf_dir), value_mix(spark, sf_dir))
+    best = best_values(device_mix(spark, sf_dir), value_mix(spark, sf_dir), top=1)
+    return best.select("mac", "attribute", "value", "score")
 
 
 DEVICE_TOP_VALUES_SQL = f"""
@@ -301,18 +304,39 @@ def _fit_output(result: fitting.FitResult) -> DataFrame:
     )
 
 
-def fit_soft_clusters(spark: SparkSession, sf_dir: str, max_iterations: int = 60, tolerance: float = 1e-2) -> DataFrame:
+def _drawn_weights(counts: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """Packed random starting weights of the devices and values in ``counts``."""
+    q = fitting.pack(clustering.device_weights(counts, k, SEED), ["mac"], k, "qa")
+    return q, fitting.pack(clustering.value_weights(clustering.vocabulary(counts), k, SEED), ["attribute", "value"], k, "ja")
+
+
+def fit_soft_clusters(spark: SparkSession, sf_dir: str, max_iterations: int = 500, tolerance: float = 1e-4) -> DataFrame:
     """Fit device and value weights from the drawn start; returns device weights.
 
-    Stops when no weight moves by more than ``tolerance``; ``converged`` is false if
+    Stops when an update moves no weight by more than ``tolerance``; ``converged`` is false if
     ``max_iterations`` came first.
     """
-    df = reports(spark, sf_dir)
-    counts = fitting.prepare_counts(clustering.attribute_counts(df, "mac", CLUSTER_ATTRIBUTES))
-    q0 = fitting.pack(clustering.device_weights(counts, K, SEED), ["mac"], K, "qa")
-    j0 = fitting.pack(clustering.value_weights(clustering.vocabulary(counts), K, SEED), ["attribute", "value"], K, "ja")
-    result = fitting.fit(counts, q0, j0, K, max_iterations=max_iterations, tolerance=tolerance)
-    return _fit_output(result)
+    counts = fitting.prepare_counts(clustering.attribute_counts(reports(spark, sf_dir), "mac", CLUSTER_ATTRIBUTES))
+    q0, j0 = _drawn_weights(counts, K)
+    return _fit_output(fit_together(counts, [q0], [j0], [K], max_iterations=max_iterations, tolerance=tolerance)[0])
+
+
+def choose_cluster_count(
+    spark: SparkSession, sf_dir: str, ks: Sequence[int] = (2, 3, 4, 5, 6), cut: str = "2026-03-08 00:00:00"
+) -> DataFrame:
+    """Compare numbers of clusters by how well fits of earlier reports predict later ones.
+
+    All fits run over the reports landed before ``cut`` and share their passes. The score of a
+    number of clusters is the mean log-likelihood of the attribute values that known devices
+    reported later. Returns clusters, tested (values), score and best.
+    """
+    df, before = reports(spark, sf_dir), F.col("landed_at") < F.lit(cut).cast("timestamp")
+    earlier = df.where(before)
+    counts = fitting.prepare_counts(clustering.attribute_counts(earlier, "mac", CLUSTER_ATTRIBUTES))
+    starts = [_drawn_weights(counts, k) for k in ks]
+    fits = fit_together(counts, [q for q, _ in starts], [j for _, j in starts], ks)
+    later = clustering.attribute_counts(df.where(~before), "mac", CLUSTER_ATTRIBUTES)
+    return predictive_scores(dict(zip(ks, fits)), counts, earlier.count(), later)
 
 
 def _same_value(a: DataFrame, b: DataFrame):
@@ -339,8 +363,8 @@ def resume_fit(
     stored_q: DataFrame,
     stored_j: DataFrame,
     output: str,
-    max_iterations: int = 60,
-    tolerance: float = 1e-2,
+    max_iterations: int = 500,
+    tolerance: float = 1e-4,
 ) -> fitting.FitResult:
     """Continue fitting from stored weights, writing ``<output>/round=<i>`` after every round.
 
@@ -351,7 +375,7 @@ def resume_fit(
     """
     counts = fitting.prepare_counts(clustering.attribute_counts(telemetry, "mac", CLUSTER_ATTRIBUTES))
     q0, j0 = _start_weights(counts, stored_q, stored_j)
-    return fitting.fit(counts, q0, j0, K, max_iterations=max_iterations, tolerance=tolerance, rounds_dir=output)
+    return fit_together(counts, [q0], [j0], [K], max_iterations=max_iterations, tolerance=tolerance, rounds_dir=output)[0]
 
 
 def resume_soft_cluster_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -390,8 +414,8 @@ def channel_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
     shares = likelihoods.select("attribute", "value", F.transform("la", lambda x: x * F.col("n")).alias("sa"))
     q = fitting.clean_stored_weights(device_mix(spark, sf_dir), ["mac"], K, "qa")
     q = q.join(df.select("mac").distinct(), "mac", "left_semi")
-    best = clustering.recommendations(
-        fitting.unpack(q, ["mac"], "qa"), fitting.unpack(shares, ["attribute", "value"], "sa"), counts.select("mac", "value")
+    best = best_values(
+        fitting.unpack(q, ["mac"], "qa"), fitting.unpack(shares, ["attribute", "value"], "sa"), 5, counts.select("mac", "value")
     )
     return best.select("mac", "rank", F.col("value").alias("player_url"), F.col("score").alias("share"))
 

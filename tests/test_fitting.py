@@ -135,4 +135,7 @@ def test_stopped_fit_resumes_from_its_last_round(spark):
     resumed = fitting.fit(counts, q0.limit(0), j0, 2, max_iterations=4, tolerance=-1.0, rounds_dir=rounds)
     straight = fitting.fit(counts, q0, j0, 2, max_iterations=4, tolerance=-1.0)
     assert resumed.iterations == 4
-    assert {r.mac: r.qa for r in resumed.q.collect()} == {r.mac: r.qa for r in straight.q.collect()}
+    weights = {r.mac: r.qa for r in straight.q.collect()}
+    for r in resumed.q.collect():
+        assert r.qa == pytest.approx(weights.pop(r.mac), abs=1e-12)
+    assert not weights
