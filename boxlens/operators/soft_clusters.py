@@ -6,8 +6,9 @@ where they lie and shuffles only sums per value. Value weights are held by the d
 sent to the tasks. A larger vocabulary (:data:`MOST_WEIGHTS`) is fitted by joins instead.
 
 Plain updates creep towards the optimum. After every two of them the fit therefore leaps
-ahead along the path they took (squared extrapolation, SQUAREM) and takes the next update
-from there; if the likelihood fell, it goes back to where it leapt from. Each pass writes the
+ahead along the path they took (squared extrapolation, SQUAREM; each device and value by its
+own length) and takes the next update from there; if the likelihood fell, it goes back to
+where it leapt from. Each pass writes the
 devices, the sums and the driver's state as one table in the shared work folder. The next
 pass reads it, and so does a fit that resumes after a stop.
 """
@@ -35,7 +36,7 @@ TASK_COUNTS = 100_000
 #: What a pass does with one clustering. FIRST and SECOND are plain updates, LEAP updates from
 #: an extrapolated point, BACK from the point before a leap that failed; DONE changes nothing.
 FIRST, SECOND, LEAP, BACK, DONE = range(5)
-#: The longest leap grows by this factor each time it is reached, so early ones stay on the plain path.
+#: The longest leap grows by this factor until one fails, so early leaps stay near the plain path.
 LONGER = 4.0
 #: A leap leaves a weight at least this share of its value, so none gets stuck at zero.
 LEAST_SHARE = 0.01
@@ -48,7 +49,9 @@ def _start(past: np.ndarray, phase: int, leap: float) -> np.ndarray:
     if phase != LEAP:
         return past[2]
     moved, bent = past[1] - past[0], past[2] - 2 * past[1] + past[0]
-    ahead = np.maximum(past[0] + 2 * leap * moved + leap**2 * bent, LEAST_SHARE * past[2])
+    length, bend = (np.sqrt((x**2).sum(axis=-1, keepdims=True)) for x in (moved, bent))
+    own = np.clip(length / np.maximum(bend, 1e-300), 1, leap)
+    ahead = np.maximum(past[0] + 2 * own * moved + own**2 * bent, LEAST_SHARE * past[2])
     total = ahead.sum(axis=-1, keepdims=True)
     return np.divide(ahead, total, out=past[2].copy(), where=total > 0)
 
@@ -60,11 +63,6 @@ def _kept(past: np.ndarray, phase: int, start: np.ndarray, new: np.ndarray) -> n
     return np.stack([past[2], start, new] if phase == LEAP else [start, new, new])
 
 
-def _bends(past: np.ndarray) -> tuple[float, float]:
-    """Squared lengths of the first move and of the change between both moves."""
-    return float(((past[1] - past[0]) ** 2).sum()), float(((past[2] - 2 * past[1] + past[0]) ** 2).sum())
-
-
 @dataclass
 class Clustering:
     """The driver's part of one clustering: value weights and how its fit goes on."""
@@ -73,7 +71,7 @@ class Clustering:
     phase: int = FIRST
     leap: float = 1.0
     longest: float = 1.0
-    likelihood: float = -math.inf
+    likelihood: float = -math.inf  # at the start of the last update that counted
     iterations: int = 0
     change: float = math.inf
 
@@ -90,11 +88,11 @@ class Clustering:
         return np.divide(start, own, out=np.zeros_like(start), where=own > 0)
 
     def advance(self, sums: np.ndarray, stats: np.ndarray, tolerance: float, accelerate: bool) -> None:
-        """Take in a pass: ``sums`` of spread counts per value, and likelihood, bends and change of the devices."""
+        """Take in a pass: ``sums`` of spread counts per value, and the devices' likelihood and change."""
         start, total = _start(self.past, self.phase, self.leap), sums.sum(axis=1, keepdims=True)
         new = np.divide(sums, total, out=start.copy(), where=total > 0)
         self.past = _kept(self.past, self.phase, start, new)
-        likelihood, moved, bent, self.change = stats
+        likelihood, self.change = stats
         self.change = max(self.change, float(np.abs(new - start).max(initial=0)))
         self.iterations += 1
         failed = self.phase == LEAP and likelihood < self.likelihood
@@ -105,11 +103,8 @@ class Clustering:
         elif not accelerate:
             self.phase = FIRST
         elif self.phase == SECOND:
-            here, bend = _bends(self.past)
-            leap = math.sqrt((moved + here) / max(bent + bend, 1e-300))
-            self.phase, self.leap = LEAP, min(max(1.0, leap), self.longest)
-            if leap >= self.longest:
-                self.longest *= LONGER
+            self.phase, self.leap = LEAP, self.longest
+            self.longest *= LONGER
         elif self.phase == LEAP:
             self.phase = BACK if failed else FIRST
             if failed:
@@ -140,7 +135,7 @@ SCHEMA = "{entity} string, seen array<int>, n array<double>, past array<double>,
 def _pass(devices: DataFrame, state: State, entity: str) -> DataFrame:
     """One update of every clustering: device rows, rows of sums per value, and one row with ``state``.
 
-    A row of value -1 holds each clustering's likelihood, bends and largest change.
+    A row of value -1 holds each clustering's likelihood and largest change.
     """
     held = devices.sparkSession.sparkContext.broadcast(pickle.dumps(state))
     columns = [entity, "seen", "n", "past"]
@@ -149,7 +144,7 @@ def _pass(devices: DataFrame, state: State, entity: str) -> DataFrame:
         given: State = pickle.loads(held.value)
         n_values, parts = len(given.values), given.clusterings
         shares = [c.shares(given.values["n"].to_numpy(float), given.attributes) for c in parts]
-        sums, stats = np.zeros((n_values, given.width)), np.zeros((len(parts), 4))
+        sums, stats = np.zeros((n_values, given.width)), np.zeros((len(parts), 2))
         for frame in frames:
             if not len(frame):
                 continue
@@ -173,8 +168,8 @@ def _pass(devices: DataFrame, state: State, entity: str) -> DataFrame:
                 out[..., own] = _kept(past[..., own], c.phase, start, new)
                 for cluster in range(c.k):
                     sums[:, own.start + cluster] += np.bincount(seen, spread[:, cluster], minlength=n_values)
-                told[:3] += float(n[known] @ np.log(whole[known])), *_bends(out[..., own])
-                told[3] = max(told[3], np.abs(new - start).max())
+                told[0] += n[known] @ np.log(whole[known])
+                told[1] = max(told[1], np.abs(new - start).max())
             yield frame.assign(past=list(out.transpose(1, 0, 2).reshape(len(frame), -1)), value=None, sums=None, state=None)
         some = np.flatnonzero(sums.any(axis=1))
         rows = pd.DataFrame({"value": [*some.tolist(), -1], "sums": [*sums[some], stats.ravel()]})
@@ -189,7 +184,7 @@ def _pass(devices: DataFrame, state: State, entity: str) -> DataFrame:
 
 def _advance(rows: DataFrame, state: State, tolerance: float, accelerate: bool) -> None:
     """Add up the sums among the ``rows`` of a pass and let every clustering go on."""
-    width = max(state.width, 4 * len(state.clusterings))
+    width = max(state.width, 2 * len(state.clusterings))
     columns = [f(F.get("sums", F.lit(i))) for f in (F.sum, F.max) for i in range(width)]
     found = rows.where("value >= -1").groupBy("value").agg(*(column.alias(f"s{i}") for i, column in enumerate(columns))).toPandas()
     table = found.drop(columns="value").to_numpy(float)
@@ -197,11 +192,11 @@ def _advance(rows: DataFrame, state: State, tolerance: float, accelerate: bool)
     sums = np.zeros((len(state.values), state.width))
     sums[value[value >= 0]] = table[value >= 0, : state.width]
     told = table[value == -1].reshape(-1, 2, width)
-    added, largest = (told[0] if len(told) else np.zeros((2, width)))[:, : 4 * len(state.clusterings)].reshape(2, -1, 4)
+    added, largest = (told[0] if len(told) else np.zeros((2, width)))[:, : 2 * len(state.clusterings)].reshape(2, -1, 2)
     at = 0
     for c, one, most in zip(state.clusterings, added, largest):
         if c.phase != DONE:
-            c.advance(sums[:, at : at + c.k], np.append(one[:3], most[3]), tolerance, accelerate)
+            c.advance(sums[:, at : at + c.k], np.array([one[0], most[1]]), tolerance, accelerate)
         at += c.k
 
 
