@@ -33,8 +33,10 @@ WITH RECURSIVE state(word, pos, id, done) AS (
   SELECT word, pos, id, false FROM bytes_given
   UNION ALL (
     WITH near AS (
-      SELECT word, pos, id, lead(id) OVER beside AS next, lag(pos) OVER beside AS before
-      FROM state WHERE NOT done WINDOW beside AS (PARTITION BY word ORDER BY pos)
+      SELECT word, pos, id,
+        CASE WHEN lead(word) OVER beside = word THEN lead(id) OVER beside END AS next,
+        CASE WHEN lag(word) OVER beside = word THEN lag(pos) OVER beside END AS before
+      FROM state WHERE NOT done WINDOW beside AS (ORDER BY pos)
     ), pairs AS (
       SELECT near.*, merges.id::BIGINT * 4294967296 + pos AS pair
       FROM near LEFT JOIN merges ON merges.first = near.id AND merges.second = near.next
@@ -65,6 +67,7 @@ class BytePairs:
         self._arrow, self._split = pa.table, regex.compile(SPLIT_PATTERN).findall
         self._long = tiktoken.Encoding("ranks", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
         self._bytes = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
+        self.decimals = np.array([str(rank) for rank in range(max(ranks.values()) + 1)], object)
         self._known: dict[str, bytes] = {}
         self._words: dict[str, bytes] = {}
         self._db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
@@ -183,7 +186,7 @@ def token_digests(documents: DataFrame, ranks: str) -> DataFrame:
                     {
                         "doc_id": part["doc_id"].to_numpy(),
                         "n_tokens": [len(sequence) for sequence in ids],
-                        "ids_sha256": [hashlib.sha256(",".join(map(str, s.tolist())).encode()).hexdigest() for s in ids],
+                        "ids_sha256": [hashlib.sha256(",".join(pairs.decimals[s].tolist()).encode()).hexdigest() for s in ids],
                         "decoded_sha256": [hashlib.sha256(text).hexdigest() for text in pairs.decode(ids)],
                     }
                 )
