@@ -2,7 +2,8 @@
 
 Word beginnings that are much more frequent in confirmed toxic documents than elsewhere
 get a weight, and another one for documents that repeat them, since a rare insult may share
-its beginning with a harmless word. A document's features say how many of its words carry a
+its beginning with a harmless word. Long words, and sentences written without spaces, are
+also read from each further character on, so every part of a text counts. A document's features say how many of its words carry a
 weight, how strong the strongest is and how large their share and sum are. In training, a
 document's own words don't count towards the weights it is seen with, so words that few
 documents hold can be used. On the features, a linear classifier is trained by
@@ -37,6 +38,10 @@ FOLDS, HELD_FOLD = 4, 2
 #: Bytes of a word that make a beginning, and hashed names for beginnings.
 LENGTHS = (4, 5, 6, 8)
 NAMES = 1 << 22
+#: Words of more bytes than ``LENGTHS`` reach are also read in overlapping pieces of so many bytes.
+PIECE = 8
+#: Named pieces that a task holds before it adds them up, and different ones before it hands them on.
+HELD, HELD_NAMES = 1_000_000, 500_000
 #: Features count the words whose weight reaches each level.
 LEVELS = (1.0, 2.0, 3.0)
 WIDTH = len(LEVELS) + 3
@@ -45,10 +50,11 @@ _LETTERS = np.array([0x41 <= b <= 0x5A or 0x61 <= b <= 0x7A or b >= 0x80 for b i
 _LOWER = np.array([b + 32 if 0x41 <= b <= 0x5A else b for b in range(256)], np.uint64)
 
 
-def beginnings(texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For runs of texts: the text each word belongs to, and the names of its beginnings.
+def word_pieces(texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For runs of texts: the text each word belongs to, and the word and the name of each piece.
 
-    A beginning longer than its word has the name of the whole word.
+    A beginning longer than its word has the name of the whole word, once. A piece inside a
+    long word has the name of a beginning with the same bytes.
     """
     at = 0
     while at < len(texts):
@@ -59,62 +65,98 @@ def beginnings(texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, np.nda
         raw = np.frombuffer(b"\n".join([*held, bytes(max(LENGTHS))]), np.uint8)
         letters = _LETTERS[raw]
         starts = np.flatnonzero(letters & ~np.concatenate(([False], letters[:-1])))
-        inside, name, names = np.ones(len(starts), bool), np.zeros(len(starts), np.uint64), []
+        ends = np.flatnonzero(letters & ~np.append(letters[1:], False)) + 1
+        words, names, name, before = [], [], np.zeros(len(starts), np.uint64), 0
         for k in range(max(LENGTHS)):
-            here = raw[starts + k]
-            inside &= _LETTERS[here]
-            name = np.where(inside, (name + _LOWER[here] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15), name)
+            name = np.where(starts + k < ends, _longer(name, raw[starts + k]), name)
             if k + 1 in LENGTHS:
-                names.append((mix(name) % np.uint64(NAMES)).astype(np.int64))
-        ends = np.cumsum([len(x) + 1 for x in held])
-        yield at + np.searchsorted(ends, starts, "right"), np.stack(names, axis=1)
+                words.append(np.flatnonzero(ends - starts > before))
+                names.append(name[words[-1]])
+                before = k + 1
+        long = np.flatnonzero(ends - starts > max(LENGTHS))
+        sizes = ends[long] - starts[long] - PIECE
+        word = np.repeat(long, sizes)
+        place = starts[word] + 1 + np.arange(len(word)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        whole = (raw[place] & 0xC0) != 0x80  # characters begin here
+        word, place, name = word[whole], place[whole], np.uint64(0)
+        for k in range(PIECE):
+            name = _longer(name, raw[place + k])
+        names.append(np.broadcast_to(name, len(word)))
+        texts_end = np.cumsum([len(x) + 1 for x in held])
+        named = (mix(np.concatenate(names)) % np.uint64(NAMES)).astype(np.int64)
+        yield at + np.searchsorted(texts_end, starts, "right"), np.concatenate([*words, word]), named
         at += len(held)
 
 
-def _once_a_word(names: np.ndarray) -> np.ndarray:
-    """Marks the names of each word without the repeated ones of a short word."""
-    return np.column_stack([np.ones(len(names), bool), names[:, 1:] != names[:, :-1]])
+def _longer(name: np.ndarray, byte: np.ndarray) -> np.ndarray:
+    """Names with one more byte."""
+    return (name + _LOWER[byte] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
 
 
 def _count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """In how many confirmed and how many other texts of a task each beginning stands.
+    """In how many confirmed and how many other texts of a task each piece stands.
 
     Those that repeat it are also counted under its name plus ``NAMES``.
     """
-    counts = np.zeros((2, 2 * NAMES), np.int32)
+    held: list[np.ndarray] = []
+    keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def added() -> tuple[np.ndarray, np.ndarray]:
+        every, times = np.unique(np.concatenate(held or [keys[:0]]), return_counts=True)
+        both, place = np.unique(np.concatenate([keys, every]), return_inverse=True)
+        return both, np.bincount(place, np.concatenate([counts, times]), len(both)).astype(np.int64)
+
+    def rows() -> pd.DataFrame:
+        kind = keys % 2
+        return pd.DataFrame({"name": keys // 2, "confirmed": counts * kind, "others": counts * (1 - kind)})
+
     for frame in frames:
-        confirmed = frame["confirmed"].to_numpy(bool).astype(np.int64)
-        for owner, names in beginnings(frame["text"].tolist()):
-            held, times = np.unique((owner[:, None] * NAMES + names)[_once_a_word(names)], return_counts=True)
-            at = confirmed[held // NAMES] * 2 * NAMES + held % NAMES
-            np.add.at(counts.reshape(-1), np.concatenate([at, at[times > 1] + NAMES]), 1)
-    for part in (counts[1] > 0, (counts[1] == 0) & (counts[0] > 0)):
-        found = np.flatnonzero(part)
-        yield pd.DataFrame({"name": found, "confirmed": counts[1][found], "others": counts[0][found]})
-
-
-def beginning_weights(counts: pd.DataFrame, confirmed: int, others: int) -> np.ndarray:
-    """Cautious log-ratios of the shares of confirmed and other texts that hold and repeat each beginning."""
-    inside, outside = (np.maximum(counts[name].to_numpy(float), 0) for name in ("confirmed", "others"))
-    surely = np.maximum(inside - CAUTION * np.sqrt(inside), 1e-9) / (confirmed + 1)
-    ratio = np.log(surely / ((outside + CAUTION * np.sqrt(outside) + 1) / (others + 1)))
-    weights = np.zeros(2 * NAMES, np.float32)
-    weights[counts["name"].to_numpy(np.int64)] = np.where((inside >= SUPPORT) & (ratio >= LEVELS[0]), ratio, 0)
-    weights = weights.reshape(2, NAMES)
-    np.maximum(weights[0], weights[1], out=weights[1])
-    return weights
-
-
-def text_features(texts: Sequence[str | None], weights: np.ndarray) -> np.ndarray:
+        confirmed = frame["confirmed"].to_numpy(bool)
+        for owner, word, names in word_pieces(frame["text"].tolist()):
+            found, times = np.unique(owner[word] * NAMES + names, return_counts=True)
+            key = found % NAMES * 2 + confirmed[found // NAMES]
+            held += [key, key[times > 1] + 2 * NAMES]
+            if sum(map(len, held)) >= HELD:
+                keys, counts = added()
+                held = []
+                if len(keys) >= HELD_NAMES:
+                    yield rows()
+                    keys, counts = keys[:0], counts[:0]
+    keys, counts = added()
+    yield rows()
+
+
+class Weights:
+    """Cautious log-ratios of the shares of confirmed and other texts that hold and repeat each piece."""
+
+    def __init__(self, counts: pd.DataFrame, confirmed: int, others: int):
+        inside, outside = (np.maximum(counts[name].to_numpy(float), 0) for name in ("confirmed", "others"))
+        surely = np.maximum(inside - CAUTION * np.sqrt(inside), 1e-9) / (confirmed + 1)
+        ratio = np.log(surely / ((outside + CAUTION * np.sqrt(outside) + 1) / (others + 1)))
+        strong = (inside >= SUPPORT) & (ratio >= LEVELS[0])
+        name, ratio = counts["name"].to_numpy(np.int64)[strong], ratio[strong]
+        self.names = np.append(np.unique(name % NAMES), NAMES)
+        self.held, self.repeated = np.zeros(len(self.names)), np.zeros(len(self.names))
+        for out, chosen in ((self.held, name < NAMES), (self.repeated, name >= NAMES)):
+            out[np.searchsorted(self.names, name[chosen] % NAMES)] = ratio[chosen]
+        self.repeated = np.maximum(self.held, self.repeated)
+
+    def places(self, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the ``names`` have a weight, and where it stands."""
+        at = np.searchsorted(self.names, names)
+        known = np.flatnonzero(self.names[at] == names)
+        return known, at[known]
+
+
+def text_features(texts: Sequence[str | None], weights: Weights) -> np.ndarray:
     out = np.zeros((len(texts), WIDTH))
-    for owner, names in beginnings(texts):
+    for owner, word, names in word_pieces(texts):
         if len(owner):
-            word, length = np.nonzero((weights[1][names] > 0) & _once_a_word(names))
-            held, place, times = np.unique(
-                owner[word] * NAMES + names[word, length], return_inverse=True, return_counts=True
-            )
+            known, at = weights.places(names)
+            word = word[known]
+            _, place, times = np.unique(owner[word] * len(weights.names) + at, return_inverse=True, return_counts=True)
             strength = np.zeros(len(owner))
-            np.maximum.at(strength, word, weights[(times > 1).astype(int), held % NAMES][place])
+            np.maximum.at(strength, word, np.where(times[place] > 1, weights.repeated[at], weights.held[at]))
             n = np.maximum(1, np.bincount(owner, minlength=len(texts)))
             for k, level in enumerate(LEVELS):
                 out[:, k] += np.log1p(np.bincount(owner[strength >= level], minlength=len(texts)))
@@ -157,7 +199,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> Column:
     """The toxicity score of ``text`` as a column, learned outside the held-out fold.
 
     A text counts once, however many documents hold it, and is toxic if any of them is labelled
-    1. At most ``CONFIRMED`` toxic texts, chosen by a hash, are confirmed; a sample of all texts
+    1. At most ``CONFIRMED`` toxic texts, chosen by a hash, are confirmed, and further ones count
+    as neither kind when words are weighed; a sample of all texts
     outside the fold, about ``UNLABELLED``, counts as unlabelled, whatever their labels. The
     share of toxic texts among the labelled ones is the class prior. The driver gets the
     weighted word beginnings, at most ``NAMES``, and features of bounded samples. Without
@@ -180,9 +223,13 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> Column:
         with_name = texts.withColumn("text_name", F.xxhash64("text")).join(found, "text_name", "left")
         return with_name.withColumn("confirmed", F.coalesce("found", F.lit(False)))
 
-    n_confirmed = chosen.count()
-    totals = n_confirmed, named.select("text_name").distinct().count() - n_confirmed
+    n_confirmed, last = chosen.agg(F.count("*"), F.max("text_name")).first()
+    n_toxic = labelled.where("toxic = 1").count()
+    totals = n_confirmed, named.select("text_name").distinct().count() - n_toxic
     distinct = marked(rows.select("text").distinct())
+    if n_toxic > n_confirmed:
+        further = labelled.where((F.col("toxic") == 1) & (F.col("text_name") > last))
+        distinct = distinct.join(further.select("text_name"), "text_name", "left_anti")
     counts = distinct.select("confirmed", "text").mapInPandas(_count, "name long, confirmed long, others long")
     more_frequent = F.col("confirmed") * (totals[1] + 1) >= math.exp(LEVELS[0]) * F.col("others") * (totals[0] + 1)
     strong = (
@@ -197,8 +244,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> Column:
     def features(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         found = held.value
         without_one = (
-            beginning_weights(found.assign(others=found["others"] - 1), totals[0], totals[1] - 1),
-            beginning_weights(found.assign(confirmed=found["confirmed"] - 1), totals[0] - 1, totals[1]),
+            Weights(found.assign(others=found["others"] - 1), totals[0], totals[1] - 1),
+            Weights(found.assign(confirmed=found["confirmed"] - 1), totals[0] - 1, totals[1]),
         )
         for texts, confirmed in batches:
             out = np.zeros((len(texts), WIDTH))
@@ -220,7 +267,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> Column:
 
     @F.pandas_udf(T.DoubleType())
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        weights = beginning_weights(held.value, *totals)
+        weights = Weights(held.value, *totals)
         for texts in batches:
             yield pd.Series(_sigmoid(text_features(texts.tolist(), weights) @ model[:-1] + model[-1]))
 
