@@ -36,15 +36,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows are told apart by a number of their own, so repeated rows, rows that share a doc_id
     and rows without one are treated like any other.
     """
-    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), "corpus-rows")
-    found = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"))
-    grouped = found.select(F.col("doc_id").alias("row"), F.col("component_id").alias("group"))
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text"), "row")
-    placed = stored(rows.select("row", place.alias("place")).join(grouped, "row"), "corpus-groups")
+    row = "row"
+    while row in docs.columns:
+        row += "_"
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "corpus-rows")
+    found = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"))
+    grouped = found.select(F.col("doc_id").alias(row), F.col("component_id").alias("group"))
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text"), F.col(row).alias("row"))
+    placed = stored(rows.select(row, place.alias("place")).join(grouped, row), "corpus-groups")
     firsts = placed.groupBy("group").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
     firsts = stored(firsts.select("group", F.col("first.row").alias("first")), "corpus-firsts")
-    dropped = stored(placed.join(firsts, "group").where("row <> first").select("row"), "corpus-dropped")
-    return rows.join(dropped, "row", "left_anti").drop("row")
+    dropped = stored(placed.join(firsts, "group").where(F.col(row) != F.col("first")).select(row), "corpus-dropped")
+    return rows.join(dropped, row, "left_anti").drop(row)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
