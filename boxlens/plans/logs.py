@@ -19,6 +19,7 @@ from boxlens.layout import (
     TELEMETRY_SCHEMA,
 )
 from boxlens.operators import delivery, devices, ingest
+from boxlens.operators.accounts import accounts_at_report_time
 from boxlens.operators.report import build_report
 from boxlens.plans.clustering import K, SEED, ClusteringTables, build_clustering_tables, joint_weights_sql
 from boxlens.plans.reports import _report_sql
@@ -311,3 +312,22 @@ def ingest_text_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CLUSTERING_INIT_TABLES_SQL = joint_weights_sql(VALID_LOG_SQL)
+
+
+def account_at_report_time(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each valid log line with the account that typed reports last gave its box by then."""
+    lines = log_telemetry(spark, sf_dir).select(
+        "source_file", "line_no", "collected_at", "mac", "event_ts", F.col("service_account_number").alias("reported_account")
+    )
+    return accounts_at_report_time(lines, reports(spark, sf_dir))
+
+
+ACCOUNT_AT_REPORT_TIME_SQL = f"""
+WITH h AS (
+  SELECT translate(mac, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS box, event_ts AS account_ts, service_account_number AS account
+  FROM stb_reports WHERE event_ts IS NOT NULL AND service_account_number NOT IN ('-1', 'N/A')
+  QUALIFY row_number() OVER (PARTITION BY box, event_ts ORDER BY landed_at DESC, service_account_number) = 1),
+l AS (SELECT *, translate(mac, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS box FROM {VALID_LOG_SQL})
+SELECT source_file, line_no, collected_at, mac, event_ts, service_account_number AS reported_account, account, account_ts
+FROM l ASOF LEFT JOIN h ON l.box = h.box AND l.event_ts >= h.account_ts
+"""

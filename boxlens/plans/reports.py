@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from boxlens import sinks
 from boxlens.functions.stats import ALWAYS_VALID_MEASURES, VALID_RULE_MEASURES
-from boxlens.operators import activity, approx, devices, profiling
+from boxlens.operators import activity, approx, devices, intervals, periods, profiling
 from boxlens.operators.report import build_report
 from boxlens.plans.common import reports
 from boxlens.plans.oracle import summary_select, valid_expr
@@ -512,3 +513,35 @@ SELECT channel_a, channel_b, na.devices AS devices_a, nb.devices AS devices_b, s
        shared / (na.devices + nb.devices - shared) AS overlap
 FROM s JOIN n na ON na.channel_id = channel_a JOIN n nb ON nb.channel_id = channel_b
 """
+
+
+def measure_intervals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The mean of each of the 20 measures with its error bars, devices taken as independent."""
+    return intervals.measure_intervals(reports(spark, sf_dir))
+
+
+_READINGS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{m}' AS column_name, mac, {valid_expr(m)} AS v FROM stb_reports" for m in VALID_RULE_MEASURES
+)
+MEASURE_INTERVALS_SQL = f"""
+WITH r AS ({_READINGS_SQL}),
+m AS (SELECT column_name, count(v) AS n, count(DISTINCT mac) FILTER (WHERE v IS NOT NULL) AS devices, avg(v) AS mean FROM r GROUP BY 1),
+d AS (SELECT column_name, mac, count(v) AS k, sum(v) AS s FROM r WHERE v IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT column_name, sum((s - mean * k) ** 2) AS away FROM d JOIN m USING (column_name) GROUP BY 1)
+SELECT column_name, n, devices, mean, mean - e AS low, mean + e AS high
+FROM (SELECT *, CASE WHEN devices > 1 THEN 1.96 * sqrt(devices / (devices - 1.0) * away) / n END AS e FROM m LEFT JOIN t USING (column_name))
+"""
+
+
+def period_report(
+    spark: SparkSession, sf_dir: str, first: str = "2026-03-03", last: str = "2026-03-05", late: str = "2026-03-06 00:00:00"
+) -> DataFrame:
+    """Summaries of the 20 measures over a range of days, from stored daily states.
+
+    Reports that landed from ``late`` on are summarised by a second run, which adds to their own days.
+    """
+    df, table = reports(spark, sf_dir), run_folder(spark, "daily-summaries")
+    on_time = F.col("landed_at") < F.lit(late).cast("timestamp")
+    periods.summarise_days(df.where(on_time), table)
+    periods.summarise_days(df.where(~on_time), table)
+    return periods.report_period(spark, table, first, last)

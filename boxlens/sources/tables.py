@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from boxlens.layout import DEVICE_MIX_SCHEMA, LOG_LINE_SCHEMA, REPORT_SCHEMA, VALUE_MIX_SCHEMA
+from boxlens.session import run_folder
 
 
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -38,6 +39,11 @@ def read_log_text(spark: SparkSession, folder: str) -> DataFrame:
     Returns ``source_file`` (the file's path relative to ``folder``) and
     ``line``. Only ``\\n`` ends a line, so a ``\\r`` before it stays in the text.
     """
+    return _text_files(spark, folder).select("source_file", "line")
+
+
+def _text_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines under ``folder`` with ``_metadata`` of their file and the part of it that a task reads."""
     root = spark._jvm.org.apache.hadoop.fs.Path(folder)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     prefix = fs.makeQualified(root).toUri().getPath().rstrip("/") + "/"
@@ -46,7 +52,47 @@ def read_log_text(spark: SparkSession, folder: str) -> DataFrame:
     ).text(folder, lineSep="\n")
     path = F.expr("parse_url(_metadata.file_path, 'PATH')")
     relative = F.when(F.startswith(path, F.lit(prefix)), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
-    return text.select(F.url_decode(relative).alias("source_file"), F.col("value").alias("line"))
+    name = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))  # a plus in a path is no space
+    return text.select(name.alias("source_file"), F.col("value").alias("line"), "_metadata")
+
+
+def number_log_lines(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Write the lines of all text files under ``folder`` to ``table``, each with its place in its file.
+
+    Returns ``source_file``, ``line_no`` (from 1) and ``line`` without its line end, which is
+    ``\\n`` or ``\\r\\n``. A large file is read in parts by several tasks: lines get numbers that rise
+    within a part, and the line counts of the parts before it give a part its first line's place.
+    """
+    read = _text_files(spark, folder).select(
+        "source_file",
+        F.col("_metadata.file_block_start").alias("part"),
+        F.col("_metadata.file_size").alias("file_size"),
+        F.monotonically_increasing_id().alias("number"),
+        "line",
+    )
+    staged = run_folder(spark, "numbered-lines")
+    read.write.parquet(staged)
+    lines = spark.read.parquet(staged)
+    parts = lines.groupBy("source_file", "part").agg(
+        F.min("number").alias("first"),
+        F.count("*").alias("lines"),
+        F.sum(F.octet_length("line") + 1).alias("bytes"),
+        F.first("file_size").alias("file_size"),
+    )
+    file, before = Window.partitionBy("source_file"), Window.partitionBy("source_file").orderBy("part")
+    placed = parts.select(
+        "source_file",
+        "part",
+        (F.sum("lines").over(before) - F.col("lines") - F.col("first") + 1).alias("shift"),
+        # The last line has no line end if the file is a byte too short for one.
+        F.when(F.sum("bytes").over(file) > F.col("file_size"), F.sum("lines").over(file)).alias("open_line"),
+    )
+    line_no = F.col("number") + F.col("shift")
+    whole = F.col("open_line").isNull() | (line_no != F.col("open_line"))
+    text = F.when(whole & F.endswith("line", F.lit("\r")), F.expr("left(line, length(line) - 1)")).otherwise(F.col("line"))
+    numbered = lines.join(placed, ["source_file", "part"]).select("source_file", line_no.alias("line_no"), text.alias("line"))
+    numbered.write.parquet(table)
+    return spark.read.parquet(table)
 
 
 def read_log(spark: SparkSession, paths: Sequence[str], log_format: str = "text") -> DataFrame:
