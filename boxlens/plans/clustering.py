@@ -344,7 +344,7 @@ def _same_value(a: DataFrame, b: DataFrame):
     return (a["attribute"] == b["attribute"]) & a["value"].eqNullSafe(b["value"])
 
 
-def _start_weights(counts: DataFrame, stored_q: DataFrame, stored_j: DataFrame):
+def start_weights(counts: DataFrame, stored_q: DataFrame, stored_j: DataFrame):
     """Packed start weights: cleaned stored rows, drawn weights for keys the store lacks."""
     devices = counts.select("mac").distinct()
     vocab = clustering.vocabulary(counts)
@@ -374,7 +374,7 @@ def resume_fit(
     rounds (an earlier run stopped), fitting resumes from the newest one.
     """
     counts = fitting.prepare_counts(clustering.attribute_counts(telemetry, "mac", CLUSTER_ATTRIBUTES))
-    q0, j0 = _start_weights(counts, stored_q, stored_j)
+    q0, j0 = start_weights(counts, stored_q, stored_j)
     return fit_together(counts, [q0], [j0], [K], max_iterations=max_iterations, tolerance=tolerance, rounds_dir=output)[0]
 
 

@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from boxlens import sources
+from boxlens.plans.clustering import K, start_weights
 from boxlens.plans.logs import VALID_LOG_SQL, read_ingested
 from boxlens.plans.oracle import parsed_log_sql
 from boxlens.session import ensure_utc, run_folder, table_path
 from boxlens.streaming import operators as ops
+from boxlens.streaming.soft_clusters import advance_clusters, clustered_reports
 from boxlens.streaming.tables import read_upserted, run_until_caught_up, start_append_stream, start_update_stream
 
 WINDOW_KEYS = ["window_start", "msg_type", "seen_start"]
@@ -173,3 +175,21 @@ STREAM_PARSE_ERROR_RATE_SQL = f"""
 SELECT date_trunc('hour', collected_at) AS hour, count(*) AS lines, count(reason) AS malformed
 FROM {parsed_log_sql()} GROUP BY 1
 """
+
+
+def run_soft_clusters(reports: DataFrame, table: str, checkpoint: str) -> DataFrame:
+    """Take in a stream of reports and return the device weights after its last landing date."""
+    stream = clustered_reports(reports)
+    run_until_caught_up(start_append_stream(stream, f"{table}/reports", checkpoint, ("day",)))
+    spark = reports.sparkSession
+    landed = spark.read.schema(stream.schema).parquet(f"{table}/reports")
+    last = advance_clusters(landed, f"{table}/states", start_weights, K)
+    if last is None:
+        return spark.createDataFrame([], "mac string, cluster int, weight double")
+    return spark.read.parquet(f"{last}/devices")
+
+
+def stream_soft_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cluster weights of all devices, kept current as typed reports stream in, older ones fading."""
+    table, checkpoint = _folders(spark, "stream_soft_clusters")
+    return run_soft_clusters(_report_stream(spark, sf_dir), table, checkpoint)
