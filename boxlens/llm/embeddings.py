@@ -8,13 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def usable_vectors(embeddings: DataFrame) -> DataFrame:
-    """``vec_id`` and ``vector`` of rows that can be compared: every component is a
-    finite number and some component is not zero. Vectors are arrays of doubles."""
-    vector = F.col("embedding").cast("array<double>")
+def checked_vectors(embeddings: DataFrame) -> DataFrame:
+    """``vec_id`` and ``vector`` of every row; the vector is null where the row can't be compared.
+
+    It can if it has a vec_id, every component is a finite number and some component is
+    not zero. Arrays of floats stay such, as they take half the room; others become doubles.
+    """
+    held = embeddings.schema["embedding"].dataType.simpleString()
+    vector = F.col("embedding").cast(held if held == "array<float>" else "array<double>")
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    usable = F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda x: x != 0)
     rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), vector.alias("vector"))
-    return rows.where("vec_id is not null").where(finite & F.exists("vector", lambda x: x != 0))
+    return rows.select("vec_id", F.when(usable, F.col("vector")).alias("vector"))
+
+
+def usable_vectors(embeddings: DataFrame) -> DataFrame:
+    """The rows of :func:`checked_vectors` that can be compared."""
+    return checked_vectors(embeddings).where("vector is not null")
 
 
 def matrix(column: pd.Series) -> np.ndarray:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -90,18 +91,24 @@ def _search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for doc_id, text in zip(frame["doc_id"], frame["text"]):
             words = words_only(text)
-            base = [(words.count(b" ", 0, at), label) for phrase, label in exact.items() for at in places(phrase, words)]
+            spaces = np.flatnonzero(np.frombuffer(words, np.uint8) == 0x20)
+            base = [
+                (int(first), label)
+                for phrase, label in exact.items()
+                for first in np.searchsorted(spaces, np.fromiter(places(phrase, words), int))
+            ]
             spans, score = [], 0.0
             for notice in notices:
-                for (begin, end), edits in notice.find(words).items():
-                    first = words.count(b" ", 0, begin) - 1
+                found = notice.find(words)
+                firsts = np.searchsorted(spaces, [begin for begin, _ in found]) - 1
+                for first, ((begin, end), edits) in zip(firsts.tolist(), found.items()):
                     spans.append((notice.label, first, words.count(b" ", begin, end) + 1, edits))
                     score = max(score, 1 - edits / len(notice.phrase))
             labels = {label for _, label in base}
             rows.append(
                 (
                     doc_id,
-                    words.count(b" ") - 1,
+                    len(spaces) - 1,
                     len(base),
                     min(base)[0] if base else None,
                     max(base)[0] if base else None,

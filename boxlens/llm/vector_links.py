@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxlens.llm.components import connected_components
-from boxlens.llm.embeddings import matrix, usable_vectors
+from boxlens.llm.embeddings import checked_vectors, matrix
 from boxlens.llm.tables import groups, stored
 
 LEAST_COSINE = 0.95
@@ -101,14 +101,15 @@ def linked_vectors(embeddings: DataFrame) -> DataFrame:
     vec_id reachable over links, itself included) and ``kept`` (true for one vector of each
     group). Vectors that are null, zero or hold null or non-finite components link with
     nothing, as do rows without vec_id, which are kept. Shorter vectors count as ending in
-    zeros.
+    zeros. A repeated row comes back as often as it was given and counts as another vector.
 
     Equal vectors are merged first and count with their number. Keys shared by many vectors
     are compared in blocks, one pair of blocks to a task, which returns counts and at most
     one link for each vector.
     """
     name = F.sha2(F.array_join(F.col("vector").cast("array<string>"), ","), 256).alias("name")
-    named = stored(usable_vectors(embeddings).select("vec_id", "vector", name), "links-vectors")
+    rows = stored(checked_vectors(embeddings).select("vec_id", "vector", name), "links-vectors")
+    named = rows.where("vector is not null")
     classes = stored(
         named.groupBy("name").agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies"), F.first("vector").alias("vector")),
         "links-classes",
@@ -127,13 +128,12 @@ def linked_vectors(embeddings: DataFrame) -> DataFrame:
         "links-groups",
     )
     known = named.select("vec_id", "name").join(groups_found, "name").drop("name")
-    rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"))
-    component = F.coalesce("component_id", "vec_id")
-    return rows.join(known, "vec_id", "left").select(
+    alone = rows.where("vector is null").select("vec_id", F.lit(0).alias("n_links"), F.col("vec_id").alias("component_id"))
+    return known.unionByName(alone).select(
         "vec_id",
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        component.alias("component_id"),
-        F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept"),
+        F.col("n_links").cast("long").alias("n_links"),
+        "component_id",
+        F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)).alias("kept"),
     )
 
 
@@ -159,7 +159,7 @@ def _links(classes: DataFrame) -> DataFrame:
 
     indexed = stored(
         classes.select(F.col("rep").alias("vec_id"), "copies", "vector").mapInPandas(
-            index, "vec_id long, copies long, vector array<double>, keys array<long>"
+            index, f"vec_id long, copies long, vector {classes.schema['vector'].dataType.simpleString()}, keys array<long>"
         ),
         "links-keys",
     )

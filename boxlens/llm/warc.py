@@ -159,12 +159,14 @@ def look_up(archives: DataFrame, folder: str, keys: DataFrame) -> DataFrame:
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         index, records = Ranges(folder), Ranges(folder)
         for rows in groups(frames, "archive"):
-            name, wanted, blocks = rows["archive"].iloc[0], set(rows["key"]), list(rows["block_keys"].iloc[0])
+            name, wanted = rows["archive"].iloc[0], set(rows["key"].dropna())
+            directory = rows[rows["key"].isna()].iloc[0]
+            blocks = list(directory["block_keys"])
             touched = {
                 at for key in wanted for at in range(max(0, bisect_left(blocks, key) - 1), bisect_right(blocks, key))
             }
             for at in sorted(touched):
-                block = index.read(f"{name}.cdx.gz", int(rows["block_offsets"].iloc[0][at]), int(rows["block_lengths"].iloc[0][at]))
+                block = index.read(f"{name}.cdx.gz", int(directory["block_offsets"][at]), int(directory["block_lengths"][at]))
                 found = []
                 for key, page_id, offset, length, size, refers_to in map(json.loads, gzip.decompress(block).split(b"\n")):
                     if key in wanted:
@@ -183,7 +185,8 @@ def look_up(archives: DataFrame, folder: str, keys: DataFrame) -> DataFrame:
         "key string, page_id string, payload_bytes long, payload_digest string, record_type string, "
         "refers_to string, payload binary"
     )
-    wanted = keys.select("key").distinct().mapInPandas(find, "archive string, key string")
-    held = wanted.join(archives, "archive").repartition("archive").sortWithinPartitions("archive")
+    wanted = keys.select("key").where("key is not null").distinct().mapInPandas(find, "archive string, key string")
+    directories = archives.select("archive", "block_keys", "block_offsets", "block_lengths")
+    held = wanted.unionByName(directories, allowMissingColumns=True).repartition("archive").sortWithinPartitions("archive")
     ids = {name: F.col(name).try_cast("long") for name in ("page_id", "refers_to")}
-    return held.select("archive", "key", "block_keys", "block_offsets", "block_lengths").mapInPandas(read, schema).withColumns(ids)
+    return held.mapInPandas(read, schema).withColumns(ids)

@@ -4,7 +4,9 @@ import hashlib
 import os
 import random
 import re
+import time
 
+import pandas as pd
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -134,6 +136,30 @@ def test_license_notices(spark):
     assert got[4]["labels"] == "" and (got[5]["n_words"], got[5]["labels"], got[5]["score"]) == (0, "", 0.0)
 
 
+def test_license_places_match_brute_force():
+    draw = random.Random(8)
+    words = ["gnu", "General", "public", "license", "MIT", "apache", "cc", "by", "é", "-", "\n"]
+    texts = [" ".join(draw.choices(words, k=draw.randint(0, 300))) for _ in range(60)]
+    found = next(licenses._search(iter([pd.DataFrame({"doc_id": range(60), "text": texts})])))
+    for text, row in zip(texts, found.itertuples()):
+        held = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+        starts = [i for i in range(len(held)) for phrase in licenses.PHRASES if held[i : i + phrase.count(" ") + 1] == phrase.split()]
+        assert (row.n_words, row.n_base) == (len(held), len(starts))
+        if starts:
+            assert (row.first_word, row.last_word) == (min(starts), max(starts))
+
+
+def test_license_search_takes_time_in_proportion_to_the_notices():
+    def seconds(notices):
+        began = time.process_time()
+        found = next(licenses._search(iter([pd.DataFrame({"doc_id": ["1"], "text": ["mit license " * notices]})])))
+        assert (found["n_base"][0], found["last_word"][0]) == (notices, 2 * notices - 2)
+        return time.process_time() - began
+
+    seconds(100)
+    assert seconds(40_000) < 10 * seconds(10_000)
+
+
 @pytest.mark.parametrize("job", [minhash.near_duplicates, licenses.license_notices])
 def test_empty_tables(spark, job):
     assert job(spark.createDataFrame([], SCHEMA)).count() == 0
