@@ -9,19 +9,23 @@ from boxlens.layout import TELEMETRY_COLUMNS
 from boxlens.operators import ingest
 
 
-def dedup_lines(lines: DataFrame) -> DataFrame:
-    """One typed row per distinct valid line text, with its earliest delivery and the delivery count.
+def parse_distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each distinct line text parsed once, with its earliest delivery and the delivery count.
 
     Earliest = smallest (collected_at, source_file, line_no). Copies are merged
     as plain text, on each task before the shuffle, and only one of them is typed.
     """
-    origin = ("source_file", "line_no", "collected_at")
     merged = lines.groupBy("line").agg(
         F.min(F.struct("collected_at", "source_file", "line_no")).alias("_first"), F.count(F.lit(1)).alias("deliveries")
     )
+    origin = ("source_file", "line_no", "collected_at")
     parsed = ingest.parse_lines(merged.select("line", "_first.*", "deliveries"))
-    valid = parsed.where(F.col(ingest.REASON).isNull())
-    return valid.select("line", *TELEMETRY_COLUMNS, *origin, "deliveries")
+    return parsed.select("line", *TELEMETRY_COLUMNS, *origin, "deliveries", ingest.REASON)
+
+
+def dedup_lines(lines: DataFrame) -> DataFrame:
+    """The valid rows of :func:`parse_distinct_lines`."""
+    return parse_distinct_lines(lines).where(F.col(ingest.REASON).isNull()).drop(ingest.REASON)
 
 
 def duplicate_delivery_report(lines: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from boxlens import sinks
 from boxlens.functions.stats import ALWAYS_VALID_MEASURES, VALID_RULE_MEASURES
-from boxlens.operators import activity, approx, devices, intervals, periods, profiling
+from boxlens.operators import activity, approx, devices, faults, intervals, periods, profiling
 from boxlens.operators.report import build_report
 from boxlens.plans.common import reports
 from boxlens.plans.oracle import summary_select, valid_expr
@@ -342,6 +342,23 @@ FROM stb_reports WHERE stream_type = 'M' AND channel_id >= 0 GROUP BY 1
 """
 
 
+def faulty_boxes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per box: reports with decoding errors beside those other boxes' reports on its channels suggest."""
+    return faults.faulty_boxes(reports(spark, sf_dir))
+
+
+FAULTY_BOXES_SQL = """
+WITH r AS (SELECT mac, channel_id, CAST(vid_decode_errors > 0 AS INT) AS bad FROM stb_reports
+           WHERE stream_type = 'M' AND channel_id >= 0 AND vid_frames > 0 AND vid_decode_errors IS NOT NULL),
+own AS (SELECT mac, channel_id, count(*) AS n, sum(bad) AS bad FROM r GROUP BY ALL),
+others AS (SELECT a.mac, a.channel_id, any_value(a.n) AS n, any_value(a.bad) AS bad, sum(b.bad) / sum(b.n) AS rate
+           FROM own a JOIN own b ON a.channel_id = b.channel_id AND a.mac <> b.mac GROUP BY ALL)
+SELECT mac, CAST(sum(n) AS BIGINT) AS reports, CAST(sum(bad) AS BIGINT) AS bad, sum(n * rate) AS expected,
+       sum(bad) - sum(n * rate) > 3 * sqrt(greatest(sum(n * rate), 1)) AS faulty
+FROM others GROUP BY mac
+"""
+
+
 def late_arrival_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per day of device time: reports, reports landing over an hour late, longest delay."""
     return activity.late_arrival_profile(reports(spark, sf_dir))

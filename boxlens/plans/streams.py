@@ -14,6 +14,7 @@ from boxlens.plans.logs import VALID_LOG_SQL, read_ingested
 from boxlens.plans.oracle import parsed_log_sql
 from boxlens.session import ensure_utc, run_folder, table_path
 from boxlens.streaming import operators as ops
+from boxlens.streaming.silent_boxes import keep_alerts, read_alerts, signs_of_life
 from boxlens.streaming.soft_clusters import advance_clusters, clustered_reports
 from boxlens.streaming.tables import read_upserted, run_until_caught_up, start_append_stream, start_update_stream
 
@@ -177,6 +178,29 @@ FROM {parsed_log_sql()} GROUP BY 1
 """
 
 
+def run_silent_boxes(lines: DataFrame, table: str, checkpoint: str) -> None:
+    """Append an alert to ``table`` for each box that fell silent; ``lines`` come in order of collection."""
+    writer = signs_of_life(lines).writeStream.foreachBatch(keep_alerts(table)).option("checkpointLocation", checkpoint)
+    run_until_caught_up(writer.trigger(availableNow=True).start())
+
+
+def stream_silent_boxes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One alert for each time a box was silent for an hour, as the log streams in."""
+    table, checkpoint = _folders(spark, "stream_silent_boxes")
+    run_silent_boxes(_log_stream(spark, sf_dir), table, checkpoint)
+    return read_alerts(spark, table)
+
+
+STREAM_SILENT_BOXES_SQL = f"""
+WITH s AS (SELECT translate(mac, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS mac,
+                  least(event_ts, collected_at) AS heard, min(collected_at) AS first_seen FROM {VALID_LOG_SQL} GROUP BY ALL)
+SELECT mac, heard AS last_heard, heard + INTERVAL 1 HOUR AS alert_at FROM s
+WHERE first_seen <= heard + INTERVAL 1 HOUR AND heard + INTERVAL 1 HOUR < (SELECT max(collected_at) FROM stb_log_lines)
+  AND NOT EXISTS (SELECT 1 FROM s later WHERE later.mac = s.mac AND later.heard > s.heard
+                  AND later.first_seen <= s.heard + INTERVAL 1 HOUR)
+"""
+
+
 def run_soft_clusters(reports: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Take in a stream of reports and return the device weights after its last landing date."""
     stream = clustered_reports(reports)
