@@ -187,6 +187,8 @@ def look_up(archives: DataFrame, folder: str, keys: DataFrame) -> DataFrame:
     )
     wanted = keys.select("key").where("key is not null").distinct().mapInPandas(find, "archive string, key string")
     directories = archives.select("archive", "block_keys", "block_offsets", "block_lengths")
-    held = wanted.unionByName(directories, allowMissingColumns=True).repartition("archive").sortWithinPartitions("archive")
+    held = wanted.unionByName(directories, allowMissingColumns=True)
+    # A task for each archive: the rows are few, but the payloads read for them are not.
+    held = held.repartition(max(1, len(names)), "archive").sortWithinPartitions("archive")
     ids = {name: F.col(name).try_cast("long") for name in ("page_id", "refers_to")}
     return held.mapInPandas(read, schema).withColumns(ids)
