@@ -2,9 +2,10 @@
 
 A rotation is learned on a bounded sample so that the signs of the rotated components
 make balanced codes that lose as little of the angles as possible. Every vector's code is
-then cut into several short keys, one table each; vectors that share a key are compared
-by the cosine of their original components. Codes are not centred, since links depend on
-the angle at the origin.
+then cut into several short keys, one table each. Tables hold codes alone: of the vectors
+that share a key, those within a Hamming distance of another are retrieved, and only they
+are compared by the cosine of their original components. Codes are not centred, since links
+depend on the angle at the origin.
 """
 
 from __future__ import annotations
@@ -27,8 +28,10 @@ SAMPLE, STEPS = 10_000, 40
 MOST_BITS = 64
 #: Vectors that share a key on average, and the largest block compared in one piece.
 BUCKET, BLOCK = 256, 1024
-#: Chance that a pair at the least cosine shares no key.
-MISSED = 0.005
+#: Chance that a pair at the least cosine shares no key, and that its codes differ by more than the limit.
+MISSED, TOO_FAR = 0.005, 0.0001
+#: Chance that such a pair differs in one bit.
+FLIP = math.acos(LEAST_COSINE) / math.pi
 
 
 def directions(vectors: np.ndarray) -> np.ndarray:
@@ -49,34 +52,60 @@ def fit_rotation(sample: np.ndarray, seed: int = 7) -> np.ndarray:
     return axes @ rotation
 
 
-def key_bits(bits: int, n_vectors: int, seed: int = 11) -> list[np.ndarray]:
+def key_masks(bits: int, n_vectors: int, seed: int = 11) -> list[int]:
     """The code bits of each table's key: disjoint parts of the code, again for more shuffles of it."""
     size = min(bits, max(6, math.ceil(math.log2(max(1, n_vectors) / BUCKET))))
-    agree = (1 - math.acos(LEAST_COSINE) / math.pi) ** size
-    tables, random = math.ceil(math.log(MISSED) / math.log(1 - agree)), np.random.default_rng(seed)
-    parts: list[np.ndarray] = []
-    while len(parts) < tables:
+    tables = math.ceil(math.log(MISSED) / math.log(1 - (1 - FLIP) ** size))
+    random, masks = np.random.default_rng(seed), []
+    while len(masks) < tables:
         order = random.permutation(bits)
-        parts += [order[at : at + size] for at in range(0, bits - size + 1, size)]
-    return parts[:tables]
+        masks += [int(_packed(np.isin(np.arange(bits), order[at : at + size]))) for at in range(0, bits - size + 1, size)]
+    return masks[:tables]
 
 
-def _compare(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
-    """Count each vector's links that no earlier table has, and join what is linked."""
-    vectors, keys = directions(matrix(rows["vector"])), np.array(rows["keys"].tolist())
-    ids, copies, side = rows["vec_id"].to_numpy(), rows["copies"].to_numpy(), rows["own"].to_numpy()
-    linked = vectors @ vectors.T >= LEAST_COSINE
+def hamming_limit(bits: int) -> int:
+    """The distance that codes of a pair at the least cosine exceed with chance ``TOO_FAR`` at most."""
+    limit, beyond = 0, 1 - (1 - FLIP) ** bits
+    while beyond > TOO_FAR:
+        limit += 1
+        beyond -= math.comb(bits, limit) * FLIP**limit * (1 - FLIP) ** (bits - limit)
+    return limit
+
+
+def _packed(signs: np.ndarray) -> np.ndarray:
+    """Rows of up to 64 signs as integers, the first sign in the lowest bit."""
+    return signs.astype(np.int64) @ (np.int64(1) << np.arange(signs.shape[-1]))
+
+
+def _new_pairs(linked: np.ndarray, rows: pd.DataFrame, masks: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The marked pairs of two different rows that no other cell or earlier table holds."""
+    side, codes = rows["own"].to_numpy(), rows["code"].to_numpy()
     if side.min() != side.max():
         linked &= side[:, None] != side
     np.fill_diagonal(linked, False)
     a, b = np.nonzero(linked)
+    for mask in masks[: rows["table"].iloc[0]]:
+        new = (codes[a] ^ codes[b]) & mask != 0
+        a, b = a[new], b[new]
+    return a, b
+
+
+def _retrieve(rows: pd.DataFrame, bits: int, masks: list[int]) -> pd.DataFrame:
+    """The rows whose code lies within the Hamming limit of another one's."""
+    signs = np.where(rows["code"].to_numpy()[:, None] >> np.arange(bits) & 1, np.float32(1), np.float32(-1))
+    a, _ = _new_pairs(signs @ signs.T >= bits - 2 * hamming_limit(bits), rows, masks)
+    return rows.iloc[np.unique(a)]
+
+
+def _compare(rows: pd.DataFrame, masks: list[int]) -> Iterator[pd.DataFrame]:
+    """Count each vector's links that no earlier table has, and join what is linked."""
+    vectors = directions(matrix(rows["vector"]))
+    ids, copies = rows["vec_id"].to_numpy(), rows["copies"].to_numpy()
+    a, b = _new_pairs(vectors @ vectors.T >= LEAST_COSINE, rows, masks)
     if not len(a):
         return
-    table = rows["table"].iloc[0]
-    earlier = np.zeros(len(a), bool)
-    for t in range(table):
-        earlier |= keys[a, t] == keys[b, t]
-    linked[a[earlier], b[earlier]] = False
+    linked = np.zeros((len(ids), len(ids)), bool)
+    linked[a, b] = True
     counts = linked @ copies
     some = np.flatnonzero(counts)
     yield pd.DataFrame({"vec_id": ids[some], "n_links": counts[some]})
@@ -147,23 +176,19 @@ def _links(classes: DataFrame) -> DataFrame:
     width = classes.agg(F.max(F.size("vector"))).first()[0]
     fitted = matrix(sample["vector"])
     rotation = fit_rotation(directions(np.pad(fitted, ((0, 0), (0, width - fitted.shape[1])))))
-    parts = key_bits(rotation.shape[1], n)
+    bits = rotation.shape[1]
+    masks = key_masks(bits, n)
 
-    def index(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             if len(frame):
                 vectors = matrix(frame["vector"])
-                signs = directions(vectors) @ rotation[: vectors.shape[1]] > 0
-                keys = np.stack([signs[:, part] @ (1 << np.arange(len(part))) for part in parts], axis=1)
-                yield frame.assign(keys=list(keys.astype(np.int64)))
+                codes = _packed(directions(vectors) @ rotation[: vectors.shape[1]] > 0)
+                yield pd.DataFrame({"vec_id": frame["rep"], "code": codes})
 
-    indexed = stored(
-        classes.select(F.col("rep").alias("vec_id"), "copies", "vector").mapInPandas(
-            index, f"vec_id long, copies long, vector {classes.schema['vector'].dataType.simpleString()}, keys array<long>"
-        ),
-        "links-keys",
-    )
-    tables = indexed.select("*", F.posexplode("keys").alias("table", "key"))
+    codes = stored(classes.select("rep", "vector").mapInPandas(encode, "vec_id long, code long"), "links-codes")
+    keys = F.array(*(F.col("code").bitwiseAND(F.lit(mask).cast("long")) for mask in masks))
+    tables = codes.select("*", F.posexplode(keys).alias("table", "key"))
     blocks = stored(
         tables.groupBy("table", "key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")), "links-blocks"
     )
@@ -172,13 +197,20 @@ def _links(classes: DataFrame) -> DataFrame:
         .withColumn("own", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
         .withColumn("pair", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("cell", F.xxhash64("table", "key", F.least("own", "pair"), F.greatest("own", "pair")))
-        .select("cell", "table", "own", "vec_id", "copies", "vector", "keys")
+        .select("cell", "table", "own", "vec_id", "code")
     )
 
+    def retrieve(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in groups(frames, "cell"):
+            yield _retrieve(rows, bits, masks)
+
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in groups(frames, "cell"):
-            for found in _compare(rows):
+            for found in _compare(rows, masks):
                 yield found.reindex(columns=["vec_id", "n_links", "other"]).astype("Int64")
 
-    compared = cells.repartition("cell").sortWithinPartitions("cell")
+    by_cell = cells.repartition("cell").sortWithinPartitions("cell")
+    near = stored(by_cell.mapInPandas(retrieve, cells.schema), "links-near")
+    vectors = classes.select(F.col("rep").alias("vec_id"), "copies", "vector")
+    compared = near.join(vectors, "vec_id").repartition("cell").sortWithinPartitions("cell")
     return stored(compared.mapInPandas(compare, "vec_id long, n_links long, other long"), "links-found")
