@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxlens.functions.stats import (
@@ -95,17 +95,11 @@ def capped_frequencies(df: DataFrame, columns: Sequence[str], cap: int = 30) ->
     """The ``cap`` most frequent values per column with their rank, and whether more exist.
 
     Ranking runs per column over the already aggregated counts (one row per
-    distinct value), ties broken by value ascending with NULL last.
+    distinct value), ties broken by value ascending with NULL last. Every task
+    first keeps its own best ``cap + 1``; the one beyond the cap tells that more exist.
     """
-    counts = frequencies(df, columns)
-    from pyspark.sql import Window
-
     by_column = Window.partitionBy("column_name")
-    ranked = counts.select(
-        "column_name",
-        "value",
-        "n",
-        F.row_number().over(by_column.orderBy(F.desc("n"), F.asc_nulls_last("value"))).alias("rank"),
-        (F.count(F.lit(1)).over(by_column) > cap).alias("has_more"),
-    )
-    return ranked.where(F.col("rank") <= cap).select("column_name", "value", "n", "rank", "has_more")
+    rank = F.row_number().over(by_column.orderBy(F.desc("n"), F.asc_nulls_last("value")))
+    best = frequencies(df, columns).withColumn("rank", rank).where(F.col("rank") <= cap + 1)
+    flagged = best.withColumn("has_more", F.max("rank").over(by_column) > cap)
+    return flagged.where(F.col("rank") <= cap).select("column_name", "value", "n", "rank", "has_more")

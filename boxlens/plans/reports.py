@@ -132,8 +132,7 @@ SELECT column_name, value, n, rank, has_more FROM ranked WHERE rank <= 30
 def statistics_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the full report for the typed reports as a new snapshot and return it."""
     location = run_folder(spark, "statistics_report")
-    report = build_report(reports(spark, sf_dir)).coalesce(1)
-    sinks.write_snapshot(report, location)
+    sinks.write_snapshot(build_report(reports(spark, sf_dir)), location)
     return sinks.read_snapshot(spark, location)
 
 
@@ -186,6 +185,14 @@ FROM (SELECT mac, count(*) AS n FROM stb_reports GROUP BY mac ORDER BY n DESC, m
 """
 
 
+def busiest_devices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rows of ``top_devices`` for fleets too large to shuffle a count for every device."""
+    return devices.top_entities_bounded(reports(spark, sf_dir), "mac", 10)
+
+
+BUSIEST_DEVICES_SQL = TOP_DEVICES_SQL
+
+
 def top_device_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All rows of the ten busiest devices, written to Parquet and read back."""
     df = reports(spark, sf_dir)
