@@ -47,7 +47,9 @@ def top_entities_bounded(df: DataFrame, entity: str = "mac", k: int = 10) -> Dat
         .agg(F.expr(f"approx_top_k_accumulate(item, {TRACKED})").alias("summary"), F.count(F.lit(1)).alias("n"))
     )
     merged = F.expr(f"approx_top_k_estimate(approx_top_k_combine(summary, {TRACKED}), {NAMED})")
-    named, n = summaries.agg(merged, F.sum("n")).first() if items.take(1) else ([], 0)
+    # Grouped by a constant, since combining fails on a partition that has no summary.
+    summary = summaries.groupBy(F.lit("all")).agg(merged.alias("named"), F.sum("n").alias("n")).select("named", "n").first()
+    named, n = summary or ([], 0)
     likely = df.sparkSession.createDataFrame([(row["item"],) for row in named], items.schema).toDF("likely")
     counted = top_entities(items.join(F.broadcast(likely), item.eqNullSafe(F.col("likely")), "left_semi"), "item", k)
     top = counted.collect()

@@ -22,3 +22,12 @@ def test_bounded_search_finds_the_busiest(spark, item):
 
 def test_no_rows_have_no_busiest(spark):
     assert devices.top_entities_bounded(spark.createDataFrame([], "mac string"), "mac", 10).collect() == []
+
+
+def test_summaries_merge_beside_partitions_without_rows(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = spark.range(0, 5000, 1, 2).select(F.expr("concat('d', CAST(sqrt(id) AS INT))").alias("mac"))
+        assert [row["n"] for row in devices.top_entities_bounded(df, "mac", 2).collect()] == [139, 137]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
