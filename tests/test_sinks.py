@@ -1,8 +1,10 @@
 import datetime as dt
 import os
 import tempfile
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from boxlens import sinks
 from boxlens.layout import LOG_LINE_SCHEMA
@@ -75,3 +77,13 @@ def test_strict_ingest_keeps_previous_table_on_failure(spark):
     assert sinks.read_snapshot(spark, table).count() == 2
     replaced = spark.createDataFrame(log_rows([line(t0="9")], source="made-up/new.log"), LOG_LINE_SCHEMA)
     assert [r.counter for r in ingest_log_strictly(replaced, table).collect()] == [9]
+
+
+def test_long_repeated_urls_are_stored_once(spark, tmp_path):
+    # Made-up URLs of 2,000 random characters, which do not compress.
+    urls = spark.range(800).select(F.concat_ws("", *(F.sha2(F.concat_ws("-", "id", F.lit(i)), 512) for i in range(16))).alias("url"))
+    rows = spark.range(50).coalesce(1).crossJoin(F.broadcast(urls.coalesce(1)))
+    sinks.write_parquet(rows, str(tmp_path / "table"))
+    folder = sinks.write_snapshot(rows, str(tmp_path / "snapshots"))
+    for written in (str(tmp_path / "table"), folder):
+        assert sum(file.stat().st_size for file in Path(written).glob("*.parquet")) < 3_000_000
