@@ -65,25 +65,40 @@ def _salt_count(df: DataFrame) -> int:
     return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
 
 
+def _task_count(df: DataFrame) -> int:
+    """Tasks for rows that a join multiplies; they are too few for Spark to spread them by their size."""
+    return 2 * df.sparkSession.sparkContext.defaultParallelism
+
+
+def _measured(small: DataFrame) -> tuple[DataFrame, int]:
+    """The stored rows of ``small`` and about how many bytes they take."""
+    work_dir(small.sparkSession)
+    small = small.checkpoint()
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in small.dtypes if kind == "string"]
+    lists = [F.lit(24) * F.size(name) for name, kind in small.dtypes if kind.startswith("array")]
+    row_bytes = sum(texts + lists, F.lit(16 * len(small.columns)))
+    return small, small.agg(F.sum(row_bytes)).first()[0] or 0
+
+
 def join_by_cluster(
     big: DataFrame, small: DataFrame, how: str = "inner", broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """Join on ``cluster`` without hashing all rows of a cluster into one task.
 
     The small side is stored and measured first; when it fits it is broadcast (the join
-    is stated in SQL over the two frames, with a broadcast hint), otherwise
+    is stated in SQL over the two frames, with a broadcast hint) and the big rows are dealt
+    to all tasks, otherwise
     each big row gets one of S salts and the small side is repeated once per
     salt, so the join runs as K·S shuffle partitions. ``how`` is ``inner`` or
     ``left``.
     """
-    work_dir(small.sparkSession)
-    small = small.checkpoint()
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in small.dtypes if kind == "string"]
-    row_bytes = sum(texts, F.lit(16 * len(small.columns)))
-    if (small.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes:
+    small, size = _measured(small)
+    if size <= broadcast_bytes:
         kind = {"inner": "INNER", "left": "LEFT OUTER"}[how]
         return big.sparkSession.sql(
-            f"SELECT /*+ BROADCAST(s) */ * FROM {{big}} b {kind} JOIN {{small}} s USING (cluster)", big=big, small=small
+            f"SELECT /*+ BROADCAST(s) */ * FROM {{big}} b {kind} JOIN {{small}} s USING (cluster)",
+            big=big.repartition(_task_count(big)),
+            small=small,
         )
     salts = _salt_count(big)
     salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*big.columns), F.lit(salts)))
@@ -99,16 +114,33 @@ def joint_weights(q: DataFrame, j: DataFrame, entity: str = "mac") -> DataFrame:
     return joined.select(entity, "cluster", "attribute", "value", (F.col("_qw") * F.col("_jw")).alias("weight"))
 
 
-def device_value_scores(q: DataFrame, j: DataFrame, entity: str = "mac") -> DataFrame:
+def _weights_by_cluster(weights: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """One row per key with an array ``name`` of its clusters and their summed weights (NULL if none is known)."""
+    summed = weights.where("cluster is not null").groupBy(*keys, "cluster").agg(F.sum("weight").alias("weight"))
+    return summed.groupBy(*keys).agg(F.collect_list(F.struct("cluster", "weight")).alias(name))
+
+
+def device_value_scores(
+    q: DataFrame, j: DataFrame, entity: str = "mac", broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
     """entity, attribute, value, score = sum over clusters of Q weight * J weight.
 
-    Q is first hash-partitioned by entity; the broadcast join keeps that
-    partitioning, so the sum over clusters needs no second shuffle of the
-    D·V·K joined rows.
+    Each device and each value is one row with its weights of all clusters, so a pair's score is
+    done as soon as the two meet: no task holds or sorts the D·V pairs. Repeated rows add up,
+    products with a NULL weight count for nothing, and pairs without a common cluster have no row.
     """
-    by_entity = q.repartition(entity)
-    h = joint_weights(by_entity, j, entity)
-    return h.groupBy(entity, "attribute", "value").agg(F.sum("weight").alias("score"))
+    devices = _weights_by_cluster(q.repartition(_task_count(q), entity), [entity], "_q")
+    devices = devices.select(entity, F.map_from_entries("_q").alias("_q"))
+    values, size = _measured(_weights_by_cluster(j, ["attribute", "value"], "_j"))
+    values = F.broadcast(values) if size <= broadcast_bytes else values.hint("shuffle_replicate_nl")
+    common = F.exists("_j", lambda x: F.map_contains_key("_q", x["cluster"]))
+
+    def add(total, x):
+        product = F.element_at("_q", x["cluster"]) * x["weight"]
+        return F.coalesce(total + product, total, product)
+
+    score = F.aggregate("_j", F.lit(None).cast("double"), add)
+    return devices.join(values, common).select(entity, "attribute", "value", score.alias("score"))
 
 
 def weight_totals(weights: DataFrame, key_cols: Sequence[str]) -> DataFrame:

@@ -121,3 +121,32 @@ def test_sum_check_raises_with_examples(spark):
     bad = good.where("NOT (mac = 'b' AND cluster = 2)")
     with pytest.raises(ValueError, match="other"):
         clustering.assert_weights_sum_to_one([("device", keys, good, ["mac"]), ("other", keys, bad, ["mac"])])
+
+
+@pytest.mark.parametrize("broadcast_bytes", [clustering.BROADCAST_BYTES, 0])
+def test_scores_add_repeats_and_skip_unknown_weights(spark, broadcast_bytes):
+    q = spark.createDataFrame(
+        [("a", 1, 0.25), ("a", 1, 0.5), ("a", 2, None), ("b", 2, 0.5), ("b", None, 1.0), ("c", 3, 1.0)],
+        "mac string, cluster int, weight double",
+    )
+    j = spark.createDataFrame(
+        [("x", None, 1, 0.5), ("x", None, 1, 0.25), ("x", None, 2, 0.5), ("y", "y", 2, 1.0), ("y", "y", None, 1.0)],
+        "attribute string, value string, cluster int, weight double",
+    )
+    got = {(r.mac, r.value): r.score for r in clustering.device_value_scores(q, j, broadcast_bytes=broadcast_bytes).collect()}
+    assert got == {("a", None): 0.5625, ("a", "y"): None, ("b", None): 0.25, ("b", "y"): 0.5}
+
+
+def test_scores_are_neither_shuffled_nor_grouped_by_pair(spark):
+    q, j = _hand_tables(spark)
+    scores = clustering.device_value_scores(q, j)
+    scores.collect()
+    plan = scores._jdf.queryExecution().executedPlan().toString()
+    above_the_join = plan[: plan.index("BroadcastNestedLoopJoin")]
+    assert "Exchange" not in above_the_join and "Aggregate" not in above_the_join
+    assert scores.rdd.getNumPartitions() > 1
+
+
+def test_joint_weights_are_made_by_many_tasks(spark):
+    q, j = _hand_tables(spark)
+    assert clustering.joint_weights(q.coalesce(1), j).rdd.getNumPartitions() > 1
