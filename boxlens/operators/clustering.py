@@ -205,9 +205,7 @@ def stored_joint_weights(device_mix: DataFrame, value_mix: DataFrame) -> DataFra
 
 def stored_device_value_scores(device_mix: DataFrame, value_mix: DataFrame) -> DataFrame:
     """mac, attribute, value, score: the stored weights' product summed over clusters."""
-    h = stored_joint_weights(device_mix.repartition("mac"), value_mix)
-    with_attr = h.where(F.col("attribute").isNotNull())
-    return with_attr.groupBy("mac", "attribute", "value").agg(F.sum("weight").alias("score"))
+    return device_value_scores(device_mix, value_mix.where(F.col("attribute").isNotNull()))
 
 
 def cluster_assignment(device_mix: DataFrame) -> DataFrame:
