@@ -169,3 +169,16 @@ def test_toxic_documents_are_found_in_every_language(spark):
     rows = scored.join(documents.select("doc_id", "lang"), "doc_id").groupBy("lang", "toxic").agg(F.avg("predicted")).collect()
     found = {(lang, toxic): share for lang, toxic, share in rows if toxic is not None}
     assert all(share >= 0.85 if toxic else share <= 0.15 for (_, toxic), share in found.items()), found
+
+
+def test_quality_weights_fit_all_pairs_and_cut_off_the_bad_share(spark):
+    random = np.random.default_rng(5)
+    good = random.random(300) < 0.7
+    rows = random.standard_normal((300, 3)) + good[:, None] * [1.0, 0.5, 0.0]
+    labelled = spark.createDataFrame([(int(g), bytearray(x.tobytes())) for g, x in zip(good, rows)], "quality int, features binary")
+    model = quality.PairwiseRanking(labelled.repartition(3))
+    x = model._scaled(rows)
+    apart = (x[good][:, None] - x[~good]).reshape(-1, 3)
+    slope = (apart / (1 + np.exp(apart @ model.weights))[:, None]).mean(axis=0) - quality.PENALTY * model.weights
+    assert np.abs(slope).max() < 1e-3
+    assert (x @ model.weights < model.cut).sum() == (~good).sum()
