@@ -10,7 +10,8 @@ ahead along the path they took (squared extrapolation, SQUAREM; each device and
 own length) and takes the next update from there; if the likelihood fell, it goes back to
 where it leapt from. Each pass writes the
 devices, the sums and the driver's state as one table in the shared work folder. The next
-pass reads it, and so does a fit that resumes after a stop.
+pass reads it, and so does a fit that resumes after a stop. Device weights of a finished
+clustering stay in the table of its last update and are not carried through later passes.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,6 +76,9 @@ class Clustering:
     likelihood: float = -math.inf  # at the start of the last update that counted
     iterations: int = 0
     change: float = math.inf
+    carried: bool = True  # whether the device rows that the next pass reads hold its weights
+    folder: str = ""  # name of the pass that made its last update
+    begin: int = 0  # place of its weights among those of a point in that pass
 
     @property
     def k(self) -> int:
@@ -128,6 +133,15 @@ class State:
     def width(self) -> int:
         return sum(c.k for c in self.clusterings)
 
+    def wrote(self, folder: str) -> None:
+        """Note what the device rows in ``folder`` hold: the clusterings that its pass updated."""
+        at = 0
+        for c in self.clusterings:
+            c.carried = c.phase != DONE
+            if c.carried:
+                c.folder, c.begin = folder.rsplit("/", 1)[-1], at
+                at += c.k
+
 
 SCHEMA = "{entity} string, seen array<int>, n array<double>, past array<double>, value int, sums array<double>, state binary"
 
@@ -139,47 +153,56 @@ def _pass(devices: DataFrame, state: State, entity: str) -> DataFrame:
     """
     held = devices.sparkSession.sparkContext.broadcast(pickle.dumps(state))
     columns = [entity, "seen", "n", "past"]
+    kinds = [pa.string(), pa.list_(pa.int32()), *[pa.list_(pa.float64())] * 2, pa.int32(), pa.list_(pa.float64()), pa.binary()]
+    schema = pa.schema(list(zip([*columns, "value", "sums", "state"], kinds)))
 
-    def update(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         given: State = pickle.loads(held.value)
         n_values, parts = len(given.values), given.clusterings
         shares = [c.shares(given.values["n"].to_numpy(float), given.attributes) for c in parts]
         sums, stats = np.zeros((n_values, given.width)), np.zeros((len(parts), 2))
-        for frame in frames:
-            if not len(frame):
+        for batch in batches:
+            rows = batch.num_rows
+            if not rows:
                 continue
-            sizes = frame["seen"].map(len).to_numpy()
-            seen, n = (np.concatenate(frame[name].to_list()) for name in ("seen", "n"))
-            device, first = np.repeat(np.arange(len(frame)), sizes), np.cumsum(sizes) - sizes
+            sizes = batch["seen"].value_lengths().to_numpy()
+            seen, n, past = (batch[name].flatten().to_numpy() for name in ("seen", "n", "past"))
+            first = np.cumsum(sizes) - sizes
             total = np.add.reduceat(n, first)
-            past = np.array(frame["past"].to_list()).reshape(len(frame), 3, given.width).transpose(1, 0, 2)
-            at, out = 0, past.copy()
+            past = past.reshape(rows, 3, -1).transpose(1, 0, 2)
+            at, place, out = 0, 0, []
             for c, share, told in zip(parts, shares, stats):
-                own = slice(at, at + c.k)
-                at += c.k
+                own, places = slice(at, at + c.k), range(place, place + c.k)
+                at, place = at + c.k * c.carried, place + c.k
                 if c.phase == DONE:
                     continue
                 start = _start(past[..., own], c.phase, c.leap)
-                chance = start[device] * share[seen]
-                whole = chance.sum(axis=1)
+                spread = np.repeat(start, sizes, axis=0)
+                spread *= share.take(seen, axis=0)
+                whole = spread.sum(axis=1)
                 known = whole > 0
-                spread = np.where(known[:, None], chance / np.where(known, whole, 1)[:, None], start[device]) * n[:, None]
+                spread /= np.where(known, whole, 1)[:, None]
+                if not known.all():
+                    spread[~known] = np.repeat(start, sizes, axis=0)[~known]
+                spread *= n[:, None]
                 new = np.add.reduceat(spread, first) / total[:, None]
-                out[..., own] = _kept(past[..., own], c.phase, start, new)
-                for cluster in range(c.k):
-                    sums[:, own.start + cluster] += np.bincount(seen, spread[:, cluster], minlength=n_values)
+                out.append(_kept(past[..., own], c.phase, start, new))
+                for cluster, its_place in enumerate(places):
+                    sums[:, its_place] += np.bincount(seen, spread[:, cluster], minlength=n_values)
                 told[0] += n[known] @ np.log(whole[known])
                 told[1] = max(told[1], np.abs(new - start).max())
-            yield frame.assign(past=list(out.transpose(1, 0, 2).reshape(len(frame), -1)), value=None, sums=None, state=None)
+            points = np.concatenate(out, axis=2).transpose(1, 0, 2).reshape(rows, -1)
+            ends = np.arange(rows + 1, dtype=np.int32) * points.shape[1]
+            weights = pa.ListArray.from_arrays(ends, points.ravel())
+            empty = [pa.nulls(rows, kind) for kind in kinds[len(columns) :]]
+            yield pa.RecordBatch.from_arrays([*(batch[name] for name in columns[:3]), weights, *empty], schema=schema)
         some = np.flatnonzero(sums.any(axis=1))
-        rows = pd.DataFrame({"value": [*some.tolist(), -1], "sums": [*sums[some], stats.ravel()]})
+        told_rows = [{"value": value, "sums": sums[value]} for value in some.tolist()] + [{"value": -1, "sums": stats.ravel()}]
         if TaskContext.get().partitionId() == 0:
-            rows = pd.concat([rows, pd.DataFrame({"value": [-2], "state": [held.value]})])
-        yield rows.reindex(columns=[*columns, "value", "sums", "state"]).astype({"value": "Int32"}).astype(object).where(
-            lambda x: x.notna(), None
-        )
+            told_rows.append({"value": -2, "state": held.value})
+        yield pa.RecordBatch.from_pylist(told_rows, schema=schema)
 
-    return devices.select(*columns).mapInPandas(update, SCHEMA.format(entity=entity))
+    return devices.select(*columns).mapInArrow(update, SCHEMA.format(entity=entity))
 
 
 def _advance(rows: DataFrame, state: State, tolerance: float, accelerate: bool) -> None:
@@ -257,6 +280,7 @@ def fit_together(
     if folder:
         rows = stored.parquet(folder)
         state = pickle.loads(bytes(rows.where("value = -2").select("state").first()[0]))
+        state.wrote(folder)
         _advance(rows, state, tolerance, accelerate)
         devices = rows.where("value is null")
     else:
@@ -273,24 +297,25 @@ def fit_together(
         folder = round_folder(rounds_dir, done)
         _pass(devices, state, entity).write.mode("errorifexists").parquet(folder)
         rows = stored.parquet(folder)
+        state.wrote(folder)
         _advance(rows, state, tolerance, accelerate)
         devices = rows.where("value is null")
-    results, at = [], 2 * state.width
+    results = []
     for c in state.clusterings:
         # A leap that failed last is not the result: the point before it is.
-        begin = at - 2 * state.width if c.phase == BACK else at
-        weights = c.past[0 if c.phase == BACK else 2]
-        rows = [(*key, ja) for key, ja in zip(zip(state.values["attribute"], state.values["value"]), weights.tolist())]
+        point = 0 if c.phase == BACK else 2
+        own = stored.parquet(f"{rounds_dir.rstrip('/')}/{c.folder}").where("value is null") if c.folder else devices
+        begin = F.lit(point) * (F.size("past") / 3).cast("int") + c.begin + 1
+        rows = [(*key, ja) for key, ja in zip(zip(state.values["attribute"], state.values["value"]), c.past[point].tolist())]
         results.append(
             FitResult(
-                q=devices.select(entity, F.slice("past", begin + 1, c.k).alias("qa")),
+                q=own.select(entity, F.slice("past", begin, c.k).alias("qa")),
                 j=spark.createDataFrame(rows, "attribute string, value string, ja array<double>"),
                 iterations=c.iterations,
                 converged=c.phase == DONE,
                 last_change=c.change,
             )
         )
-        at += c.k
     return results
 
 

@@ -66,6 +66,23 @@ def test_a_stopped_fit_goes_on_from_its_newest_pass(spark):
         _assert_close(got, expected, 1e-9)
 
 
+def test_later_passes_leave_out_finished_clusterings(spark):
+    counts, ks = _counts(spark), (2, 3)
+    starts = [_starts(counts, k) for k in ks]
+    alone = [fit_together(counts, [q], [j], [k])[0] for (q, j), k in zip(starts, ks)]
+    (first, _), (last, k) = sorted((result.iterations, k) for result, k in zip(alone, ks))
+    assert first + 1 < last
+    folder = tempfile.mkdtemp(prefix="boxlens-passes-")
+    for stop in (first + 1, last):  # stopped once one clustering is done, then continued
+        together = fit_together(counts, *zip(*starts), ks, max_iterations=stop, rounds_dir=folder)
+    newest = spark.read.parquet(fitting.latest_round(spark, folder)[1]).where("value is null")
+    assert {len(r.past) for r in newest.select("past").collect()} == {3 * k}
+    for result, expected in zip(together, alone):
+        assert result.converged and result.iterations == expected.iterations
+        for got, weights in zip(_weights(result), _weights(expected)):
+            _assert_close(got, weights, 1e-9)
+
+
 def test_large_vocabularies_are_fitted_by_joins(spark, monkeypatch):
     counts = _counts(spark, 9)
     q, j = _starts(counts, 2)
